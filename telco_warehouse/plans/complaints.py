@@ -329,11 +329,14 @@ FROM v GROUP BY cmp_id
 """
 
 REPEAT_COMPLAINERS_SQL = """
-WITH c AS (SELECT sid, sys_cre_date AS t FROM complaint WHERE sid IS NOT NULL AND sys_cre_date IS NOT NULL),
+WITH c AS (
+  SELECT sid, sys_cre_date AS t, row_number() OVER () AS id
+  FROM complaint WHERE sid IS NOT NULL AND sys_cre_date IS NOT NULL
+),
 b AS (
   SELECT a.sid, count(*) AS burst
   FROM c a JOIN c m ON a.sid = m.sid AND m.t >= a.t AND m.t <= a.t + INTERVAL 30 DAY
-  GROUP BY a.sid, a.t, a.rowid
+  GROUP BY a.sid, a.id
 )
 SELECT sid, max(burst) AS max_in_30_days FROM b GROUP BY sid HAVING max(burst) >= 3
 """

@@ -6,9 +6,9 @@ address, city, country and both plans; ``complaint_details`` gives one
 
 Plan: the four lookups (city, country and both plan tables) have a fixed size
 and are broadcast after a size check, city and country pre-joined into one
-geography lookup that is in turn joined to addresses.  The only join between
-two growing tables, subscriber to address, is a shuffle join on ``add_id``;
-adaptive execution splits a hot address (or the NULL key) across tasks.
+small geography lookup.  The only join between two growing tables,
+subscriber to address, is a shuffle join on ``add_id``; adaptive execution
+splits a hot address (or the NULL key) across tasks.
 Complaint details join complaints to the subscriber ``(sid, name)`` pairs.
 """
 
@@ -21,22 +21,17 @@ from ..operators.joins import BROADCAST_MAX_ROWS, row_counts_upto
 from ..schemas import COMPLAINT_DETAILS, SUBSCRIBER_DETAILS
 
 
-def geography(address: DataFrame, city: DataFrame, country: DataFrame, *, small: bool = False) -> DataFrame:
-    """``(add_id, street, ct_name, cn_name)`` per address row; a NULL or
-    unmatched link makes its value and every later one NULL.
+def places(city: DataFrame, country: DataFrame, *, small: bool = False) -> DataFrame:
+    """``(ct_id, ct_name, cn_name)`` per city; an unmatched country is NULL.
 
     ``small`` says city and country were proven small (see
     :func:`checked_lookups`); their pairs, at most cities x countries rows,
-    are then broadcast to the address side.
+    are then broadcast.
     """
-    places = city.select("ct_id", "ct_name", "cn_id").join(
+    out = city.select("ct_id", "ct_name", "cn_id").join(
         country.select("cn_id", "cn_name"), on="cn_id", how="left"
-    )
-    if small:
-        places = F.broadcast(places)
-    return address.select("add_id", "street", "ct_id").join(places, on="ct_id", how="left").select(
-        "add_id", "street", "ct_name", "cn_name"
-    )
+    ).select("ct_id", "ct_name", "cn_name")
+    return F.broadcast(out) if small else out
 
 
 def checked_lookups(
@@ -44,30 +39,32 @@ def checked_lookups(
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, bool]:
     """The four lookups, each marked for broadcast if proven small (one Spark
     job), and whether city and country both were."""
-    counts = row_counts_upto([city, country, plan_prepaid, plan_postpaid], BROADCAST_MAX_ROWS)
-    marked = [F.broadcast(df) if n <= BROADCAST_MAX_ROWS else df for df, n in zip(
-        [city, country, plan_prepaid, plan_postpaid], counts, strict=True)]
+    frames = [city, country, plan_prepaid, plan_postpaid]
+    counts = row_counts_upto(frames, BROADCAST_MAX_ROWS)
+    marked = [F.broadcast(df) if n <= BROADCAST_MAX_ROWS else df for df, n in zip(frames, counts, strict=True)]
     geo_small = counts[0] <= BROADCAST_MAX_ROWS and counts[1] <= BROADCAST_MAX_ROWS
     return marked[0], marked[1], marked[2], marked[3], geo_small
 
 
-def subscriber_details(
-    subscriber: DataFrame,
-    address: DataFrame,
+def attach_address(subscriber: DataFrame, address: DataFrame) -> DataFrame:
+    """Subscriber rows with ``street`` and ``ct_id`` of their address; a
+    subscriber matching k address rows yields k rows, none gives NULLs."""
+    return subscriber.join(address.select("add_id", "street", "ct_id"), on="add_id", how="left")
+
+
+def finish_subscriber_details(
+    rows: DataFrame,
     city: DataFrame,
     country: DataFrame,
     plan_prepaid: DataFrame,
     plan_postpaid: DataFrame,
     *,
     plan_flags: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One enriched row per subscriber row, active or not.
-
-    Keys match by exact text: 'null', 'pr_1' or ' PR_2' match no plan and give
-    NULL plan columns, while the row stays.  With ``plan_flags`` two extra
-    boolean columns, ``has_prepaid`` and ``has_postpaid``, say whether a plan
-    id matched at all.
-    """
+    """Subscriber rows that already carry ``street`` and ``ct_id`` become
+    14-column detail rows: city and country from the city id, both plans
+    from the plan ids.  ``keep`` names extra input columns to carry along."""
     city, country, pre, post, geo_small = checked_lookups(city, country, plan_prepaid, plan_postpaid)
     pre = pre.select(
         F.col("plan_id").alias("__pre_id"),
@@ -79,8 +76,7 @@ def subscriber_details(
         F.col("plan_desc").alias("postpaid_desc"),
         F.col("amount").alias("pos_amount"),
     )
-    geo = geography(address, city, country, small=geo_small)
-    s = subscriber.join(geo, on="add_id", how="left")
+    s = rows.join(places(city, country, small=geo_small), on="ct_id", how="left")
     s = s.join(pre, s["prepaid_plan_id"] == pre["__pre_id"], "left")
     s = s.join(post, s["postpaid_plan_id"] == post["__pos_id"], "left")
     cols = [
@@ -104,7 +100,31 @@ def subscriber_details(
             F.col("__pre_id").isNotNull().alias("has_prepaid"),
             F.col("__pos_id").isNotNull().alias("has_postpaid"),
         ]
-    return s.select(*cols)
+    return s.select(*cols, *keep)
+
+
+def subscriber_details(
+    subscriber: DataFrame,
+    address: DataFrame,
+    city: DataFrame,
+    country: DataFrame,
+    plan_prepaid: DataFrame,
+    plan_postpaid: DataFrame,
+    *,
+    plan_flags: bool = False,
+) -> DataFrame:
+    """One enriched row per subscriber row, active or not.
+
+    Geography follows add_id to address, ct_id to city and cn_id to country;
+    a NULL or unmatched link makes its value and every later one NULL.  Keys
+    match by exact text: 'null', 'pr_1' or ' PR_2' match no plan and give
+    NULL plan columns, while the row stays.  With ``plan_flags`` two extra
+    boolean columns, ``has_prepaid`` and ``has_postpaid``, say whether a plan
+    id matched at all.
+    """
+    return finish_subscriber_details(
+        attach_address(subscriber, address), city, country, plan_prepaid, plan_postpaid, plan_flags=plan_flags
+    )
 
 
 def complaint_details(complaint: DataFrame, subscriber: DataFrame) -> DataFrame:

@@ -248,6 +248,13 @@ def subscriber_version_history(subscriber: DataFrame, subscriber_delta: DataFram
 
 
 # Reference SQL (DuckDB).
+def sql_fits(spec: TableSpec, alias: str = "") -> str:
+    """SQL predicate: no text value of the row exceeds its declared length."""
+    a = f"{alias}." if alias else ""
+    checks = [f"coalesce(length({a}{c}), 0) <= {n}" for c, n in spec.lengths.items()]
+    return " AND ".join(checks) if checks else "TRUE"
+
+
 def _order_desc(cols: list[str]) -> str:
     return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
 
@@ -336,9 +343,10 @@ GROUP BY d.batch_date
 
 
 def _redelivered_sql(feed: str) -> str:
+    cols = ", ".join(base_columns(schemas.FEEDS[feed]))
     return f"""
 SELECT '{feed}' AS feed, batch_date, count(*) AS rows, count(*) FILTER (WHERE rn > 1) AS repeated_rows
-FROM (SELECT batch_date, row_number() OVER (PARTITION BY COLUMNS(* EXCLUDE (batch_date)) ORDER BY batch_date) AS rn FROM {feed})
+FROM (SELECT batch_date, row_number() OVER (PARTITION BY {cols} ORDER BY batch_date) AS rn FROM {feed})
 GROUP BY batch_date
 """
 
