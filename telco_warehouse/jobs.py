@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,61 +31,77 @@ from .warehouse import Warehouse
 STAGING_SUFFIX = "_staging"
 
 
-@dataclass(frozen=True)
-class LoadResult:
-    table_name: str
-    rows_read: int
-    key_violations: int
-    length_violations: int
-    rows_landed: int
-
-
 LOAD_REPORT_SCHEMA = (
     "table_name string, rows_read bigint, key_violations bigint, length_violations bigint, rows_landed bigint"
 )
 
 
-def check_source(df: DataFrame, spec: TableSpec) -> tuple[int, int, int]:
-    """Rows read, rows whose key is NULL or shared, and rows with an over-long
-    value, in one pass (keys are counted by a partial aggregation)."""
+def _check_frame(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row: rows read, rows whose key is NULL or shared, and rows with an
+    over-long value (keys are counted by a partial aggregation)."""
     flagged = df.select(F.col(spec.key).alias("k"), any_over_length(spec.lengths).alias("long"))
     per_key = flagged.groupBy("k").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("long"), 1)).alias("long_rows")
     )
-    row = per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("k").isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("bad_keys"),
-        F.coalesce(F.sum("long_rows"), F.lit(0)).alias("long"),
-    ).first()
-    return int(row["rows"]), int(row["bad_keys"]), int(row["long"])
+    return per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("k").isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0))
+        .cast("bigint")
+        .alias("bad_keys"),
+        F.coalesce(F.sum("long_rows"), F.lit(0)).cast("bigint").alias("long"),
+    ).select(F.lit(spec.name).alias("table_name"), "rows", "bad_keys", "long")
 
 
-def land_table(wh: Warehouse, source: DataFrame, spec: TableSpec) -> LoadResult:
-    """Land one source table into its keyed landing table.
+def check_sources(frames: dict[str, DataFrame]) -> dict[str, tuple[int, int, int]]:
+    """(rows, bad keys, over-long rows) per source table, in one Spark job."""
+    parts = [_check_frame(df, schemas.SOURCES[n]) for n, df in frames.items()]
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    return {r["table_name"]: (int(r["rows"]), int(r["bad_keys"]), int(r["long"])) for r in rows}
 
-    A table with a NULL or repeated key is refused whole; otherwise rows with
-    an over-long value are set aside (into ``<name>_rejected``) and the rest
-    upsert into landing by key.
-    """
-    df = cast_to_schema(source, spec)
-    rows, bad_keys, long_rows = check_source(df, spec)
-    if bad_keys == 0:
-        too_long = any_over_length(spec.lengths)
-        accepted = df.where(~too_long)
-        if long_rows:
-            wh.write(spec.name + "_rejected", df.where(too_long))
-        landed = keyed_upsert(wh.read(spec.name), accepted, spec.key) if wh.has(spec.name) else accepted
-        wh.write(spec.name, landed)
-    elif not wh.has(spec.name):
-        wh.write(spec.name, df.sparkSession.createDataFrame([], spec.schema))
-    rows_landed = wh.read(spec.name).count()
-    return LoadResult(spec.name, rows, bad_keys, long_rows, rows_landed)
+
+def check_source(df: DataFrame, spec: TableSpec) -> tuple[int, int, int]:
+    """(rows, bad keys, over-long rows) of one table."""
+    r = _check_frame(df, spec).first()
+    return int(r["rows"]), int(r["bad_keys"]), int(r["long"])
 
 
 def load_tables(wh: Warehouse, sources: dict[str, DataFrame], specs: tuple[TableSpec, ...]) -> DataFrame:
-    """Land several source tables; one report row per table."""
-    results = [land_table(wh, sources[s.name], s) for s in specs]
-    return wh.spark.createDataFrame([tuple(r.__dict__.values()) for r in results], LOAD_REPORT_SCHEMA)
+    """Land several source tables into keyed landing tables, one report row each.
+
+    All checks run first, in one job, before anything is written.  A table
+    with a NULL or repeated key is refused whole; otherwise rows with an
+    over-long value are set aside (into ``<name>_rejected``) and the rest
+    upsert into landing by key.  The landing tables are written side by side
+    and published in one commit.
+    """
+    frames = {s.name: cast_to_schema(sources[s.name], s) for s in specs}
+    checks = check_sources(frames)
+    staged: dict[str, DataFrame] = {}
+    known_counts: dict[str, int] = {}
+    for spec in specs:
+        df = frames[spec.name]
+        rows, bad_keys, long_rows = checks[spec.name]
+        if bad_keys == 0:
+            too_long = any_over_length(spec.lengths)
+            if long_rows:
+                staged[spec.name + "_rejected"] = df.where(too_long)
+            if wh.has(spec.name):
+                staged[spec.name] = keyed_upsert(wh.read(spec.name), df.where(~too_long), spec.key)
+            else:
+                staged[spec.name] = df.where(~too_long)
+                known_counts[spec.name] = rows - long_rows
+        elif not wh.has(spec.name):
+            staged[spec.name] = df.sparkSession.createDataFrame([], spec.schema)
+            known_counts[spec.name] = 0
+    wh.commit(wh.stage_many(staged))
+    results = []
+    for spec in specs:
+        rows, bad_keys, long_rows = checks[spec.name]
+        landed = known_counts.get(spec.name)
+        if landed is None:
+            landed = wh.read(spec.name).count()
+        results.append((spec.name, rows, bad_keys, long_rows, landed))
+    return wh.spark.createDataFrame(results, LOAD_REPORT_SCHEMA)
 
 
 def load_lookup_tables(wh: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
@@ -119,22 +135,35 @@ def build_complaint_staging(wh: Warehouse) -> DataFrame:
     return wh.write(schemas.COMPLAINT_DETAILS.name + STAGING_SUFFIX, landed_complaint_details(wh))
 
 
-def compact_into_final(wh: Warehouse, spec: TableSpec, final_unique: bool = True) -> DataFrame:
-    """Merge a detail table's staging rows into its final table and publish.
+def _empty(wh: Warehouse, spec: TableSpec) -> DataFrame:
+    return wh.spark.createDataFrame([], spec.schema)
 
-    The new final table is written as a new version and committed before
-    anything else changes; the staging table is emptied only after that
-    commit.  A failure before the commit leaves the old final table and the
-    staging rows as they were, so the job can simply run again.
+
+def compact_many(wh: Warehouse, specs: tuple[TableSpec, ...], final_unique: bool = True) -> None:
+    """Merge each detail table's staging rows into its final table and publish.
+
+    New final tables are written as new versions and committed together
+    before anything else changes; staging is emptied only in a later commit.
+    A failure before the first commit leaves the old final tables and the
+    staging rows as they were, so the job can simply run again; a failure
+    between the two commits leaves staging rows that compact again to the
+    same result, since compaction is idempotent.
     """
-    staging_name = spec.name + STAGING_SUFFIX
-    spark = wh.spark
-    final = wh.read(spec.name) if wh.has(spec.name) else spark.createDataFrame([], spec.schema)
-    staging = wh.read(staging_name) if wh.has(staging_name) else spark.createDataFrame([], spec.schema)
-    merged = compact(final, staging, spec.key, spec.version, final_unique=final_unique)
-    wh.commit({spec.name: wh.stage(spec.name, merged)})
-    if wh.has(staging_name):
-        wh.truncate(staging_name)
+    merged = {}
+    for spec in specs:
+        staging_name = spec.name + STAGING_SUFFIX
+        final = wh.read(spec.name) if wh.has(spec.name) else _empty(wh, spec)
+        staging = wh.read(staging_name) if wh.has(staging_name) else _empty(wh, spec)
+        merged[spec.name] = compact(final, staging, spec.key, spec.version, final_unique=final_unique)
+    wh.commit(wh.stage_many(merged))
+    emptied = {s.name + STAGING_SUFFIX: _empty(wh, s) for s in specs if wh.has(s.name + STAGING_SUFFIX)}
+    if emptied:
+        wh.commit(wh.stage_many(emptied))
+
+
+def compact_into_final(wh: Warehouse, spec: TableSpec, final_unique: bool = True) -> DataFrame:
+    """Compact one detail table (see :func:`compact_many`); returns the final table."""
+    compact_many(wh, (spec,), final_unique=final_unique)
     return wh.read(spec.name)
 
 
@@ -142,12 +171,17 @@ def initial_warehouse_build(wh: Warehouse, sources: dict[str, DataFrame]) -> Dat
     """First full run: land the eight source tables, build both staging
     tables from the landed rows, compact them into the (empty) final tables
     and empty staging.  Returns the final subscriber details."""
-    load_lookup_tables(wh, sources)
-    load_history_tables(wh, sources)
-    build_subscriber_staging(wh)
-    build_complaint_staging(wh)
-    compact_into_final(wh, schemas.COMPLAINT_DETAILS)
-    return compact_into_final(wh, schemas.SUBSCRIBER_DETAILS)
+    load_tables(wh, sources, schemas.LOOKUPS + schemas.HISTORY)
+    wh.commit(
+        wh.stage_many(
+            {
+                schemas.SUBSCRIBER_DETAILS.name + STAGING_SUFFIX: landed_subscriber_details(wh),
+                schemas.COMPLAINT_DETAILS.name + STAGING_SUFFIX: landed_complaint_details(wh),
+            }
+        )
+    )
+    compact_many(wh, (schemas.SUBSCRIBER_DETAILS, schemas.COMPLAINT_DETAILS))
+    return wh.read(schemas.SUBSCRIBER_DETAILS.name)
 
 
 def source_frames(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
@@ -220,34 +254,27 @@ def run_daily(
         chunk = pending[i : i + size]
         part = {n: f.where(F.col("batch_date").isin(chunk)) for n, f in feeds.items()}
         replay = FolderReplay(warehouse_state(wh), part)
-        versions: dict[str, tuple[str, str]] = {}
-        for name in ("subscriber", "address", "complaint", "staff"):
-            versions[name] = wh.stage(name, replay.landing(name))
-            step(f"landing:{name}")
+        frames: dict[str, DataFrame] = {name: replay.landing(name) for name in ("subscriber", "address", "complaint", "staff")}
         for feed_name in schemas.FEEDS:
-            q_name = feed_name + "_quarantine"
             rejected = replay.tagged(feed_name).where(F.col("reason") != F.lit(ACCEPTED))
-            if wh.has(q_name):
-                rejected = wh.read(q_name).unionByName(rejected)
-            versions[q_name] = wh.stage(q_name, rejected)
-        step("quarantine")
-        versions[schemas.SUBSCRIBER_DETAILS.name] = wh.stage(
-            schemas.SUBSCRIBER_DETAILS.name, replay.final_subscriber_details()
-        )
-        step("final:subscriber_details")
-        versions[schemas.COMPLAINT_DETAILS.name] = wh.stage(
-            schemas.COMPLAINT_DETAILS.name, replay.final_complaint_details()
-        )
-        step("final:complaint_details")
-        snapshots = replay.revenue_snapshots(chunk)
-        versions["revenue_snapshots"] = wh.stage("revenue_snapshots", snapshots)
-        step("revenue_snapshots")
+            q_name = feed_name + "_quarantine"
+            frames[q_name] = wh.read(q_name).unionByName(rejected) if wh.has(q_name) else rejected
+        frames[schemas.SUBSCRIBER_DETAILS.name] = replay.final_subscriber_details()
+        frames[schemas.COMPLAINT_DETAILS.name] = replay.final_complaint_details()
+        frames["revenue_snapshots"] = replay.revenue_snapshots(chunk)
+        versions = wh.stage_many(frames)
+        step("staged")
         if reports_root is not None:
             stored = wh.spark.read.parquet(versions["revenue_snapshots"][0])
-            for d in chunk:
+
+            def export(d: _dt.date) -> None:
                 day = stored.where(F.col("batch_date") == F.lit(d)).drop("batch_date")
                 export_report(day, reports_root, d, mode="overwrite")
-                step(f"export:{d.isoformat()}")
+
+            with ThreadPoolExecutor(max_workers=8) as pool:
+                for d, fut in [(d, pool.submit(export, d)) for d in chunk]:
+                    fut.result()
+                    step(f"export:{d.isoformat()}")
         wh.commit(versions, folders={d.isoformat() for d in chunk})
         step("commit")
     return wh.read(schemas.SUBSCRIBER_DETAILS.name)

@@ -397,7 +397,7 @@ def _replay(spark: SparkSession, root: str) -> tuple[replay.FolderReplay, list]:
 
 def _refused(sources: dict[str, DataFrame]) -> set[str]:
     """Source tables the initial build refuses for NULL or repeated keys."""
-    return {n for n, df in sources.items() if jobs.check_source(df, schemas.SOURCES[n])[1] > 0}
+    return {n for n, (_, bad_keys, _) in jobs.check_sources(sources).items() if bad_keys > 0}
 
 
 def daily_delta_run(spark: SparkSession, root: str) -> DataFrame:
@@ -411,8 +411,9 @@ class StopRequested(RuntimeError):
     """Raised by a step hook to stop a run part-way."""
 
 
-def resume_delta_run_after_stop(spark: SparkSession, root: str, stops: tuple[str, ...] = (
-    "landing:address", "final:subscriber_details", "commit", "export:", "landing:subscriber")) -> DataFrame:
+def resume_delta_run_after_stop(
+    spark: SparkSession, root: str, stops: tuple[str, ...] = ("staged", "export:", "commit", "staged")
+) -> DataFrame:
     """The daily job stopped at several points and restarted each time from
     what is durably committed; ends with the final subscriber details."""
     wh = Warehouse.fresh(spark, "resume")

@@ -25,6 +25,7 @@ import json
 import re
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -130,6 +131,19 @@ class Warehouse:
         df.write.parquet(path)
         return path, df.schema.json()
 
+    def stage_many(self, frames: dict[str, DataFrame], parallelism: int = 8) -> dict[str, tuple[str, str]]:
+        """Stage several independent tables at once.
+
+        Each write is its own Spark job; submitting them from a few threads
+        lets the scheduler run small writes side by side instead of leaving
+        most cores idle between them.
+        """
+        if not frames:
+            return {}
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(frames))) as pool:
+            futures = {name: pool.submit(self.stage, name, df) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def commit(self, versions: dict[str, tuple[str, str]], folders: set[str] | None = None) -> None:
         """Make staged versions (and processed folders) visible at once."""
         tables = {**self._tables, **versions}
