@@ -1,0 +1,67 @@
+"""Bounded-memory summaries for very large inputs.
+
+``heavy_hitters`` finds the values that make up at least a given share of a
+column in one pass, keeping at most ``k`` counters per task (a Misra-Gries
+summary).  Summaries of different tasks are merged by summing per value,
+which keeps the guarantee: every estimate undercounts by at most N / k, where
+N is the number of rows.  Only the summaries - at most k rows per task - are
+shuffled, so a value holding a third of all rows costs nothing extra.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..warehouse import shared_dir
+
+
+def heavy_hitters(df: DataFrame, col: str, share: float, k: int = 4000) -> DataFrame:
+    """Values of an integer column whose count may reach ``share`` of the
+    non-NULL rows: ``(value, estimate)`` with ``estimate`` undercounting by at
+    most N / ``k``.
+
+    Every value with at least ``share`` of the rows is returned (its estimate
+    is at least ``share * N - N / k``); values below ``share - 1/k`` are not.
+    """
+    if not 0 < share < 1:
+        raise ValueError("share must lie strictly between 0 and 1")
+    schema = T.StructType(
+        [T.StructField("v", T.LongType()), T.StructField("c", T.LongType()), T.StructField("is_total", T.BooleanType())]
+    )
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Misra-Gries over one task's batches (defined here so that it ships
+        # to executors by value): the counters, plus the number of rows seen
+        # as a row flagged is_total.
+        counts = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            values = batch["v"]
+            seen += len(values)
+            merged = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(merged) > k:
+                # Subtract the (k+1)-th largest count from every counter and
+                # drop those that reach zero: the batched form of the summary.
+                cut = merged.nlargest(k + 1).iloc[-1]
+                merged = merged[merged > cut] - cut
+            counts = merged
+        out = pd.DataFrame({"v": counts.index.astype("int64"), "c": counts.values.astype("int64"), "is_total": False})
+        total = pd.DataFrame({"v": [0], "c": [seen], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("long").alias("v"))
+    summaries = values.mapInPandas(summarize, schema)
+    # The merged summaries are at most k rows per task; materialising them in
+    # the shared checkpoint folder keeps this a single pass over the input.
+    shared_dir(df.sparkSession)
+    merged = summaries.groupBy("is_total", "v").agg(F.sum("c").alias("c")).checkpoint(eager=True)
+    n = merged.where(F.col("is_total")).agg(F.sum("c")).first()[0] or 0
+    return (
+        merged.where(~F.col("is_total") & (F.col("c") >= F.lit((share - 1.0 / k) * n)))
+        .select(F.col("v").alias(col), F.col("c").cast("double").alias("estimate"))
+    )

@@ -364,3 +364,24 @@ SELECT category,
        max(h) FILTER (WHERE rn = (n * 99 + 99) // 100) AS p99
 FROM r GROUP BY category
 """
+
+
+def approx_distinct_complainants_by_country(complaint: DataFrame, details: DataFrame, rsd: float = 0.003) -> DataFrame:
+    """Approximate distinct complaining subscribers per subscriber country.
+
+    Complaints are first reduced to their distinct subscriber ids (a partial
+    aggregation), joined to countries, and counted with HyperLogLog++
+    (relative standard deviation ``rsd``), whose per-task sketches have a
+    fixed size however large a country is.
+    """
+    complainants = complaint.where(F.col("sid").isNotNull()).select("sid").distinct()
+    joined = complainants.join(subscriber_countries(details), on="sid", how="inner")
+    return joined.groupBy("country").agg(F.approx_count_distinct("sid", rsd).cast("double").alias("approx_subscribers"))
+
+
+def approx_heavy_complainers(complaint: DataFrame, share: float = 0.01, k: int = 4000) -> DataFrame:
+    """Subscriber ids filing at least ``share`` of all complaints, found in one
+    pass with at most ``k`` counters per task (see ``operators.sketches``)."""
+    from ..operators.sketches import heavy_hitters
+
+    return heavy_hitters(complaint, "sid", share, k).select("sid", F.col("estimate").alias("approx_complaints"))

@@ -516,3 +516,27 @@ SELECT 'complaint', (SELECT count(*) FROM complaint),
           FROM ({details.COMPLAINT_DETAILS_SQL})),
        (SELECT count(*) FROM complaint) - (SELECT count(*) FROM ({details.COMPLAINT_DETAILS_SQL}))
 """
+
+
+# -- approximate and sampled views -------------------------------------------------
+def approx_distinct_complainants_by_country(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return complaints.approx_distinct_complainants_by_country(src.complaint, _details(src))
+
+
+def approx_heavy_complainers(spark: SparkSession, root: str) -> DataFrame:
+    return complaints.approx_heavy_complainers(_src(spark, root).complaint)
+
+
+def stratified_subscriber_sample(spark: SparkSession, root: str) -> DataFrame:
+    """One percent of the active subscribers of every country, drawn at random."""
+    from .plans import households
+
+    return households.stratified_subscriber_sample(_details(_src(spark, root)))
+
+
+def household_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers grouped into households by shared address, phone or e-mail."""
+    from .plans import households
+
+    return households.household_groups(_src(spark, root).subscriber)
