@@ -540,3 +540,29 @@ def household_groups(spark: SparkSession, root: str) -> DataFrame:
     from .plans import households
 
     return households.household_groups(_src(spark, root).subscriber)
+
+
+# -- models --------------------------------------------------------------------------
+def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Deactivation risk of each active subscriber, learnt from the quarter's feed."""
+    from .plans import models
+
+    src = _src(spark, root)
+    latest = feeds.latest_subscriber_change(src.subscriber_delta)
+    return models.churn_risk_scores(src.subscriber, _details(src), src.complaint, latest)
+
+
+def complaint_topic_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted category for every distinct complaint description in the feed."""
+    from .plans import models
+
+    src = _src(spark, root)
+    return models.complaint_topic_classifier(src.complaint, src.complaint_delta)
+
+
+def complaint_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected daily new complaints per category for the next four weeks."""
+    from .plans import models
+
+    src = _src(spark, root)
+    return models.complaint_volume_forecast(src.complaint, src.complaint_delta)
