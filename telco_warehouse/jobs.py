@@ -249,6 +249,11 @@ def run_daily(
     step = on_step or (lambda name: None)
     done = wh.processed_folders
     pending = [d for d in feed_folders(feeds) if d.isoformat() not in done]
+    if pending and done and pending[0].isoformat() < max(done):
+        raise ValueError(
+            f"folder {pending[0].isoformat()} arrived after the later folder {max(done)} was processed; "
+            "folders must be processed in date order"
+        )
     size = folders_per_commit or max(len(pending), 1)
     for i in range(0, len(pending), size):
         chunk = pending[i : i + size]
@@ -275,6 +280,9 @@ def run_daily(
                 for d, fut in [(d, pool.submit(export, d)) for d in chunk]:
                     fut.result()
                     step(f"export:{d.isoformat()}")
+        # The running report: as it stands after the last folder of the commit.
+        latest = wh.spark.read.parquet(versions["revenue_snapshots"][0]).where(F.col("batch_date") == F.lit(chunk[-1]))
+        versions["revenue_report"] = wh.stage("revenue_report", latest.drop("batch_date"))
         wh.commit(versions, folders={d.isoformat() for d in chunk})
         step("commit")
     return wh.read(schemas.SUBSCRIBER_DETAILS.name)
