@@ -14,6 +14,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,7 +155,9 @@ def compact_many(wh: Warehouse, specs: tuple[TableSpec, ...], final_unique: bool
         staging_name = spec.name + STAGING_SUFFIX
         final = wh.read(spec.name) if wh.has(spec.name) else _empty(wh, spec)
         staging = wh.read(staging_name) if wh.has(staging_name) else _empty(wh, spec)
-        merged[spec.name] = compact(final, staging, spec.key, spec.version, final_unique=final_unique)
+        merged[spec.name] = compact(
+            final, staging, spec.key, spec.version, final_unique=final_unique, final_empty=not wh.has(spec.name)
+        )
     wh.commit(wh.stage_many(merged))
     emptied = {s.name + STAGING_SUFFIX: _empty(wh, s) for s in specs if wh.has(s.name + STAGING_SUFFIX)}
     if emptied:
@@ -259,6 +262,13 @@ def run_daily(
         chunk = pending[i : i + size]
         part = {n: f.where(F.col("batch_date").isin(chunk)) for n, f in feeds.items()}
         replay = FolderReplay(warehouse_state(wh), part)
+        # The enriched subscriber changes feed two outputs and the rebuilt
+        # complaints are both size-checked and written; keep them in executor
+        # memory (spilling to disk) for this commit only.
+        cached = [
+            replay.subscriber_candidates.persist(StorageLevel.MEMORY_AND_DISK),
+            replay.complaint_candidates.persist(StorageLevel.MEMORY_AND_DISK),
+        ]
         frames: dict[str, DataFrame] = {name: replay.landing(name) for name in ("subscriber", "address", "complaint", "staff")}
         for feed_name in schemas.FEEDS:
             rejected = replay.tagged(feed_name).where(F.col("reason") != F.lit(ACCEPTED))
@@ -284,6 +294,8 @@ def run_daily(
         latest = wh.spark.read.parquet(versions["revenue_snapshots"][0]).where(F.col("batch_date") == F.lit(chunk[-1]))
         versions["revenue_report"] = wh.stage("revenue_report", latest.drop("batch_date"))
         wh.commit(versions, folders={d.isoformat() for d in chunk})
+        for df in cached:
+            df.unpersist()
         step("commit")
     return wh.read(schemas.SUBSCRIBER_DETAILS.name)
 

@@ -57,17 +57,25 @@ def newest_version_order(df: DataFrame, key: str, version: str, after: Sequence[
 
 
 def keyed_upsert(
-    current: DataFrame, incoming: DataFrame, key: str, max_broadcast_keys: int = BROADCAST_MAX_ROWS
+    current: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    max_broadcast_keys: int = BROADCAST_MAX_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Insert new keys, replace matching ones, keep the rest.
 
     ``incoming`` must hold one row per key.  When the incoming keys are few
-    (checked), they are broadcast, so the large current table is filtered on
-    the map side and never shuffles.
+    they are broadcast, so the large current table is filtered on the map
+    side and never shuffles.  ``small`` passes in a size proof the caller
+    already has (for example a count of the raw feed, an upper bound of the
+    keys); without one the keys are counted.
     """
     incoming = incoming.select(*current.columns)
     keys = incoming.select(key)
-    if is_bounded(keys, max_broadcast_keys):
+    if small is None:
+        small = is_bounded(keys, max_broadcast_keys)
+    if small:
         keys = F.broadcast(keys)
     kept = current.join(keys, on=key, how="left_anti")
     return kept.unionByName(incoming)
@@ -80,6 +88,7 @@ def compact(
     version: str,
     *,
     final_unique: bool = True,
+    final_empty: bool = False,
     max_broadcast_keys: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Merge staged versions into a final table, keeping the newest per key.
@@ -92,13 +101,16 @@ def compact(
     When the final table is already unique per key and the staged keys are
     few (checked), only final rows whose key was staged take part in the
     window; the rest pass straight through a broadcast anti-join, so the big
-    final table is read once and never shuffled.
+    final table is read once and never shuffled.  ``final_empty`` (a first
+    build) skips straight to the newest staged row per key.
     """
     cols = final.columns
     f = final.withColumn(version, epoch_if_null(version))
     s = staging.select(*cols).withColumn(version, epoch_if_null(version))
     order = [F.col(version).desc(), F.col(_STAGE).desc()] + greatest_first(f, exclude=(key, version))
 
+    if final_empty:
+        return latest_per_key(s.withColumn(_STAGE, F.lit(1)), key, order).drop(_STAGE)
     staged_keys = s.select(key).distinct()
     if final_unique and is_bounded(staged_keys, max_broadcast_keys):
         keys = F.broadcast(staged_keys)

@@ -39,10 +39,12 @@ def base_columns(spec: TableSpec) -> list[str]:
     return [c for c in spec.names if c != "batch_date"]
 
 
-def with_reason(feed: DataFrame, spec: TableSpec) -> DataFrame:
+def with_reason(feed: DataFrame, spec: TableSpec, small: bool | None = None) -> DataFrame:
     """Every feed row with the first reason that sets it aside, or 'accepted':
     'null_key', 'too_long' and, for addresses, 'conflict' (a key whose
-    remaining rows in the folder are not all identical; all of them get it)."""
+    remaining rows in the folder are not all identical; all of them get it).
+    ``small`` says the feed is known to be small enough to broadcast its
+    conflicting keys (they are never more than its rows)."""
     first = (
         F.when(F.col(spec.key).isNull(), F.lit("null_key"))
         .when(any_over_length(spec.lengths), F.lit("too_long"))
@@ -52,7 +54,9 @@ def with_reason(feed: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.name != schemas.ADDRESS_FEED.name:
         return tagged
     conflicts = conflicting_keys(tagged.where(F.col("reason") == ACCEPTED))
-    if is_bounded(conflicts, BROADCAST_MAX_ROWS):
+    if small is None:
+        small = is_bounded(conflicts, BROADCAST_MAX_ROWS)
+    if small:
         conflicts = F.broadcast(conflicts)
     j = tagged.join(conflicts, on=["batch_date", "add_id"], how="left")
     return j.select(
@@ -111,10 +115,12 @@ def latest_folder_rows(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return latest_per_key(rows, spec.key, order)
 
 
-def apply_feed(landing: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """The landing table after applying every folder in ascending order."""
+def apply_feed(landing: DataFrame, feed: DataFrame, spec: TableSpec, small: bool | None = None) -> DataFrame:
+    """The landing table after applying every folder in ascending order.
+
+    ``small`` says the feed is small enough to broadcast its keys."""
     winners = latest_folder_rows(feed, spec).select(*base_columns(spec))
-    return keyed_upsert(landing, winners, spec.key)
+    return keyed_upsert(landing, winners, spec.key, small=small)
 
 
 def refused_address_keys(address_delta: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import earning_amount, epoch_if_null, is_active
-from ..operators.joins import BROADCAST_MAX_ROWS, is_bounded
+from ..operators.joins import BROADCAST_MAX_ROWS, is_bounded, row_counts_upto
 from ..operators.versions import latest_per_key
 from . import details
 from .feeds import apply_feed, folder_rows, valid_rows, with_reason
@@ -74,16 +74,24 @@ def version_struct(df: DataFrame, key: str, version: str, rank: str = "batch_dat
 
 
 def merge_newest(
-    final: DataFrame, candidates: DataFrame, key: str, version: str, max_broadcast_keys: int = BROADCAST_MAX_ROWS
+    final: DataFrame,
+    candidates: DataFrame,
+    key: str,
+    version: str,
+    max_broadcast_keys: int = BROADCAST_MAX_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
     """The greatest ``(version, batch_date, other columns)`` row per key among
     a final table (unique per key, no ``batch_date``) and candidates (with a
-    ``batch_date``).  NULL versions are stored as the epoch."""
+    ``batch_date``).  NULL versions are stored as the epoch.  ``small`` passes
+    in a proof that the candidate keys are few enough to broadcast."""
     cols = final.columns
     f = final.withColumn(version, epoch_if_null(version)).withColumn("batch_date", F.lit(None).cast("date"))
     c = candidates.select(*cols, "batch_date").withColumn(version, epoch_if_null(version))
     keys = c.select(key).distinct()
-    if is_bounded(keys, max_broadcast_keys):
+    if small is None:
+        small = is_bounded(keys, max_broadcast_keys)
+    if small:
         keys = F.broadcast(keys)
         cond = f[key].eqNullSafe(keys[key])
         untouched = f.join(keys, cond, "left_anti").select(*cols)
@@ -149,12 +157,23 @@ class FolderReplay:
         self.state = state
         self.feeds = feeds
 
+    @cached_property
+    def small(self) -> dict[str, bool]:
+        """Whether each feed has at most ``BROADCAST_MAX_ROWS`` rows, counted
+        once on the raw feeds.  Keys derived from a feed (its winners, its
+        conflicts, the subscribers it touches) are never more than its rows,
+        so this proves them small without running the plans that make them."""
+        names = sorted(self.feeds)
+        counts = row_counts_upto([self.feeds[n] for n in names], BROADCAST_MAX_ROWS)
+        return {n: c <= BROADCAST_MAX_ROWS for n, c in zip(names, counts, strict=True)}
+
     # -- landing ---------------------------------------------------------------
     def landing(self, name: str) -> DataFrame:
-        return apply_feed(getattr(self.state, name), self.feeds[name + "_delta"], schemas.FEEDS[name + "_delta"])
+        feed = name + "_delta"
+        return apply_feed(getattr(self.state, name), self.feeds[feed], schemas.FEEDS[feed], small=self.small[feed])
 
     def tagged(self, feed_name: str) -> DataFrame:
-        return with_reason(self.feeds[feed_name], schemas.FEEDS[feed_name])
+        return with_reason(self.feeds[feed_name], schemas.FEEDS[feed_name], small=self.small[feed_name])
 
     # -- subscriber details ------------------------------------------------------
     @cached_property
@@ -169,7 +188,13 @@ class FolderReplay:
         )
 
     def final_subscriber_details(self) -> DataFrame:
-        return merge_newest(self.state.final_subscriber, self.subscriber_candidates, SD.key, SD.version)
+        return merge_newest(
+            self.state.final_subscriber,
+            self.subscriber_candidates,
+            SD.key,
+            SD.version,
+            small=self.small["subscriber_delta"],
+        )
 
     @cached_property
     def subscriber_timeline(self) -> DataFrame:
@@ -185,7 +210,7 @@ class FolderReplay:
         order = [F.col(ver).desc()] + [F.col(c).desc_nulls_last() for c in _detail_struct_fields()]
         best = latest_per_key(cand, [key, "batch_date"], order)
         touched = best.select(key).distinct()
-        if is_bounded(touched, BROADCAST_MAX_ROWS):
+        if self.small["subscriber_delta"]:
             touched = F.broadcast(touched)
         init = (
             self.state.final_subscriber.join(touched, on=key, how="left_semi")
@@ -287,6 +312,7 @@ class FolderReplay:
         )
 
     # -- complaint details ------------------------------------------------------------
+    @cached_property
     def complaint_candidates(self) -> DataFrame:
         """Rebuilt complaint detail rows at the folders where they can change."""
         s = self.state
@@ -304,7 +330,7 @@ class FolderReplay:
             cf.select(*cols, F.col("batch_date").alias("__f"))
         )
         changed_subs = sf.select("sid", F.col("batch_date"), F.col("name").alias("subscribername"))
-        if is_bounded(changed_subs, BROADCAST_MAX_ROWS):
+        if self.small["subscriber_delta"]:
             changed_subs = F.broadcast(changed_subs)
         cand = versions.where(F.col("sid").isNotNull()).join(changed_subs, on="sid", how="inner").where(
             F.col("__f").isNull() | (F.col("__f") <= F.col("batch_date"))
@@ -331,7 +357,7 @@ class FolderReplay:
         return build(a).unionByName(build(b))
 
     def final_complaint_details(self) -> DataFrame:
-        return merge_newest(self.state.final_complaint, self.complaint_candidates(), CD.key, CD.version)
+        return merge_newest(self.state.final_complaint, self.complaint_candidates, CD.key, CD.version)
 
 
 def initial_state(sources: dict[str, DataFrame], refused: set[str] = frozenset()) -> WarehouseState:

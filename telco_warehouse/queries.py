@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from . import jobs, schemas
 from .functions import dash_joined
+from .operators.joins import is_bounded
 from .plans import changes, complaints, details, feeds, quality, replay, reports
 from .sources import SourceSet
 from .sources import files
@@ -229,13 +230,18 @@ def _apply(spark: SparkSession, root: str, name: str) -> DataFrame:
     src = _src(spark, root)
     feed_name = name + "_delta"
     wh = Warehouse.fresh(spark, "apply_" + name)
+    spec = schemas.FEEDS[feed_name]
+    small = is_bounded(src.table(feed_name))
     wh.write(name, src.table(name))
-    tagged = feeds.with_reason(src.table(feed_name), schemas.FEEDS[feed_name])
-    wh.write(feed_name + "_quarantine", tagged.where(F.col("reason") != F.lit(feeds.ACCEPTED)))
+    tagged = feeds.with_reason(src.table(feed_name), spec, small=small)
+    staged = {
+        feed_name + "_quarantine": tagged.where(F.col("reason") != F.lit(feeds.ACCEPTED)),
+        name: feeds.apply_feed(wh.read(name), src.table(feed_name), spec, small=small),
+    }
     if name == "address":
-        wh.write("address_delta_refused", feeds.refused_address_keys(src.table(feed_name)))
-    landed = feeds.apply_feed(wh.read(name), src.table(feed_name), schemas.FEEDS[feed_name])
-    return wh.write(name, landed)
+        staged["address_delta_refused"] = feeds.refused_address_keys(src.table(feed_name))
+    wh.commit(wh.stage_many(staged))
+    return wh.read(name)
 
 
 def apply_subscriber_delta(spark: SparkSession, root: str) -> DataFrame:
@@ -326,8 +332,10 @@ def compact_subscriber_details(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot details as final, feed enrichment as staging, compacted and published."""
     src = _src(spark, root)
     wh = Warehouse.fresh(spark, "compact_subscribers")
-    wh.write("subscriber_details", _details(src))
-    wh.write("subscriber_details_staging", _enriched_delta(src, src.address_delta))
+    wh.commit(wh.stage_many({
+        "subscriber_details": _details(src),
+        "subscriber_details_staging": _enriched_delta(src, src.address_delta),
+    }))
     return jobs.compact_into_final(wh, schemas.SUBSCRIBER_DETAILS)
 
 
@@ -335,9 +343,11 @@ def compact_complaint_details(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot complaint details as final, feed complaint details as staging, compacted."""
     src = _src(spark, root)
     wh = Warehouse.fresh(spark, "compact_complaints")
-    wh.write("complaint_details", details.complaint_details(src.complaint, src.subscriber))
     delta = src.complaint_delta.select(*schemas.COMPLAINT.names)
-    wh.write("complaint_details_staging", details.complaint_details(delta, src.subscriber))
+    wh.commit(wh.stage_many({
+        "complaint_details": details.complaint_details(src.complaint, src.subscriber),
+        "complaint_details_staging": details.complaint_details(delta, src.subscriber),
+    }))
     return jobs.compact_into_final(wh, schemas.COMPLAINT_DETAILS)
 
 
