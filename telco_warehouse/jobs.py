@@ -195,6 +195,16 @@ def source_frames(spark: SparkSession, root: str, names=None) -> dict[str, DataF
     return {n: src.table(n) for n in (names or schemas.SOURCES)}
 
 
+def load_from_database(wh: Warehouse, url: str, properties: dict[str, str], num_partitions: int = 8) -> DataFrame:
+    """Land all eight source tables straight from the operational database
+    (parallel range reads on integer keys), with the usual key and length
+    checks; one report row per table."""
+    from .sources import read_database_tables
+
+    frames = read_database_tables(wh.spark, url, properties, num_partitions=num_partitions)
+    return load_tables(wh, frames, schemas.LOOKUPS + schemas.HISTORY)
+
+
 def feed_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four change feeds under a snapshot root, with their folder dates."""
     from .sources import SourceSet

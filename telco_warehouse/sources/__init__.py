@@ -4,7 +4,9 @@ from .tables import (
     CSV_OPTIONS,
     SourceSet,
     cast_to_schema,
+    key_bounds,
     read_csv_folder,
+    read_database_tables,
     read_feed_folders,
     read_jdbc_table,
     read_parquet_table,
@@ -14,7 +16,9 @@ __all__ = [
     "CSV_OPTIONS",
     "SourceSet",
     "cast_to_schema",
+    "key_bounds",
     "read_csv_folder",
+    "read_database_tables",
     "read_feed_folders",
     "read_jdbc_table",
     "read_parquet_table",

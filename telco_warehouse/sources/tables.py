@@ -128,3 +128,48 @@ def read_jdbc_table(
         lowered = df.toDF(*[c.lower() for c in df.columns])
         df = cast_to_schema(lowered, spec)
     return df
+
+
+def key_bounds(
+    spark: SparkSession, url: str, table: str, key: str, properties: dict[str, str], quote: str = '"'
+) -> tuple:
+    """Smallest and largest key of a database table (one tiny query).
+
+    The key is quoted with ``quote`` (ANSI double quotes by default), as
+    Spark quotes column names when it creates tables."""
+    query = f"(SELECT MIN({quote}{key}{quote}) AS lo, MAX({quote}{key}{quote}) AS hi FROM {table}) bounds"
+    row = spark.read.jdbc(url, query, properties=properties).first()
+    return row[0], row[1]
+
+
+def read_database_tables(
+    spark: SparkSession,
+    url: str,
+    properties: dict[str, str],
+    specs=None,
+    num_partitions: int = 8,
+    table_names: dict[str, str] | None = None,
+) -> dict[str, DataFrame]:
+    """Every source table read whole over JDBC, cast to its declared types.
+
+    Tables with an integer key are read as ``num_partitions`` parallel range
+    reads between the key's bounds; the others in one read (they are the
+    fixed-size lookups and text-keyed addresses, which can be split with
+    explicit predicates through :func:`read_jdbc_table` where needed).
+    """
+    specs = specs or list(schemas.SOURCES.values())
+    names = table_names or {}
+    out = {}
+    for spec in specs:
+        table = names.get(spec.name, spec.name)
+        first = spec.columns[0]
+        if isinstance(first.dtype, type(schemas.BIGINT)) and num_partitions > 1:
+            lo, hi = key_bounds(spark, url, table, spec.key, properties)
+            if lo is not None and hi is not None and hi > lo:
+                out[spec.name] = read_jdbc_table(
+                    spark, url, table, properties, spec, partition_column=spec.key,
+                    lower_bound=int(lo), upper_bound=int(hi) + 1, num_partitions=num_partitions,
+                )
+                continue
+        out[spec.name] = read_jdbc_table(spark, url, table, properties, spec)
+    return out
