@@ -40,3 +40,17 @@ def broadcast_checked(frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROW
     """Mark each frame for broadcast if it has at most ``max_rows`` rows."""
     counts = row_counts_upto(frames, max_rows)
     return [F.broadcast(df) if n <= max_rows else df for df, n in zip(frames, counts, strict=True)]
+
+
+def restrict_to_keys(big: DataFrame, keys: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """``big`` limited to the ``key`` values present in ``keys``, and whether
+    that happened.
+
+    When the keys are proven few they are broadcast and the large table is
+    filtered on the map side (a broadcast semi-join), so only its matching
+    rows ever reach a shuffle; otherwise ``big`` comes back unchanged.
+    """
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    if is_bounded(distinct, max_rows):
+        return big.join(F.broadcast(distinct), on=key, how="left_semi"), True
+    return big, False

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import category, epoch_if_null, hours_between, is_active, status_is
+from ..operators.joins import restrict_to_keys
 from .details import COMPLAINT_DETAILS_SQL, SUBSCRIBER_DETAILS_SQL
 
 
@@ -141,8 +142,14 @@ def complaints_per_plan(details: DataFrame, complaint: DataFrame) -> DataFrame:
 
 def daily_new_complaints(complaint: DataFrame, complaint_delta: DataFrame) -> DataFrame:
     """Per feed folder: new complaints first delivered there, rows changing
-    known complaints, and the remaining rows."""
-    known = complaint.select(F.col("cmp_id").alias("__known")).distinct()
+    known complaints, and the remaining rows.
+
+    Only snapshot complaints whose id appears in the feed are looked up: with
+    few feed ids the big complaint table is filtered on the map side."""
+    known, small = restrict_to_keys(complaint.select("cmp_id"), complaint_delta, "cmp_id")
+    known = known.select(F.col("cmp_id").alias("__known")).distinct()
+    if small:
+        known = F.broadcast(known)
     tagged = complaint_delta.join(known, complaint_delta["cmp_id"] == known["__known"], "left").select(
         "batch_date", "cmp_id", F.col("__known").isNotNull().alias("is_change")
     )

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import any_over_length, epoch_if_null
-from ..operators.joins import BROADCAST_MAX_ROWS, is_bounded
+from ..operators.joins import BROADCAST_MAX_ROWS, is_bounded, restrict_to_keys
 from ..operators.versions import greatest_first, keyed_upsert, latest_per_key, least_first
 from ..schemas import TableSpec
 from .details import subscriber_details
@@ -155,7 +155,10 @@ def enrich_subscriber_rows(
 def delta_freshness_by_folder(subscriber: DataFrame, subscriber_delta: DataFrame) -> DataFrame:
     """Per folder: feed rows with a NULL key, a new key, or a version newer
     than, tied with or older than the snapshot row (NULL as the epoch)."""
-    snap = subscriber.select("sid", epoch_if_null("sys_upd_date").alias("__snap"), F.lit(True).alias("__known"))
+    sub, small = restrict_to_keys(subscriber, subscriber_delta, "sid")
+    snap = sub.select("sid", epoch_if_null("sys_upd_date").alias("__snap"), F.lit(True).alias("__known"))
+    if small:
+        snap = F.broadcast(snap)
     j = subscriber_delta.select("batch_date", "sid", epoch_if_null("sys_upd_date").alias("__upd")).join(
         snap, on="sid", how="left"
     )

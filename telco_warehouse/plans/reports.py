@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import earning_amount, earning_plan_desc, is_active, plan_type
+from ..operators.joins import broadcast_checked
 from .details import SUBSCRIBER_DETAILS_SQL
 
 
@@ -111,8 +112,12 @@ def top_cities_by_active_subscribers(by_city: DataFrame, n: int = 20) -> DataFra
 
 def subscribers_without_plan(subscriber: DataFrame, plan_prepaid: DataFrame, plan_postpaid: DataFrame) -> DataFrame:
     """Subscriber rows whose plan ids match neither plan table (exact text)."""
-    pre = F.broadcast(plan_prepaid.select(F.col("plan_id").alias("prepaid_plan_id")).distinct())
-    post = F.broadcast(plan_postpaid.select(F.col("plan_id").alias("postpaid_plan_id")).distinct())
+    pre, post = broadcast_checked(
+        [
+            plan_prepaid.select(F.col("plan_id").alias("prepaid_plan_id")).distinct(),
+            plan_postpaid.select(F.col("plan_id").alias("postpaid_plan_id")).distinct(),
+        ]
+    )
     return (
         subscriber.join(pre, "prepaid_plan_id", "left_anti")
         .join(post, "postpaid_plan_id", "left_anti")

@@ -17,6 +17,26 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes.  Input splits and
+# shuffle partitions target about 256 MB, so a task's data fits executor
+# memory with room to spare; adaptive execution starts from many shuffle
+# partitions and merges the small ones, and splits a partition five times the
+# median (and over 512 MB) when a hot key lands in it.  Broadcasts stay small
+# enough for every executor to hold.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "telco_warehouse",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings (for local runs and tests)."""

@@ -258,3 +258,22 @@ def test_csv_export_refuses_an_existing_folder(spark, tmp_path):
     with pytest.raises(Exception):
         files.write_csv_folder(df, path)
     assert sorted(os.listdir(path)) == before
+
+
+def test_sql_form_equals_dataframe_form(spark, sf0001):
+    """The detail tables and the report, written as SQL over named frames,
+    give the same rows as the DataFrame plans."""
+    from telco_warehouse import queries
+    from telco_warehouse.sources import SourceSet
+
+    src = SourceSet(spark, sf0001)
+    frames = {n: src.table(n) for n in schemas.SOURCES}
+    sql_details = spark.sql(details.SUBSCRIBER_DETAILS_SQL.replace("FROM subscriber s", "FROM {subscriber} s")
+                            .replace("JOIN address a", "JOIN {address} a").replace("JOIN city ct", "JOIN {city} ct")
+                            .replace("JOIN country cn", "JOIN {country} cn")
+                            .replace("JOIN plan_prepaid pr", "JOIN {plan_prepaid} pr")
+                            .replace("JOIN plan_postpaid po", "JOIN {plan_postpaid} po"), **frames)
+    assert spark_rows(sql_details) == spark_rows(queries._details(src))
+    sql_complaints = spark.sql(details.COMPLAINT_DETAILS_SQL.replace("FROM complaint c", "FROM {complaint} c")
+                               .replace("JOIN subscriber s", "JOIN {subscriber} s"), **frames)
+    assert spark_rows(sql_complaints) == spark_rows(details.complaint_details(src.complaint, src.subscriber))
