@@ -224,6 +224,11 @@ class FolderReplay:
         t = t.withColumn("before", F.lag("after").over(w))
         return t.where(F.col("batch_date").isNotNull())
 
+    def materialize(self) -> None:
+        """Checkpoint the per-key timeline (eagerly, to the shared folder),
+        so that several reports over it compute it once."""
+        self.__dict__["subscriber_timeline"] = self.subscriber_timeline.checkpoint(eager=True)
+
     def touched_before_after(self) -> DataFrame:
         """Per key some folder offered a row for: its final row before the run
         (NULL for a new key) and after it, as structs of detail columns.

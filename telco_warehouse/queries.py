@@ -20,7 +20,7 @@ from .operators.joins import is_bounded
 from .plans import changes, complaints, details, feeds, quality, replay, reports
 from .sources import SourceSet
 from .sources import files
-from .warehouse import Warehouse
+from .warehouse import Warehouse, shared_dir
 
 # Country whose subscribers and complaints the per-country table holds by
 # default (matched upper-cased; edge spaces still matter).
@@ -397,12 +397,26 @@ def stage_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return wide.withColumn("unmatched_rows", F.col("source_rows") - F.col("staging_rows"))
 
 
+# Tables whose landed rows decide the subscriber details.
+_DETAIL_SOURCES = ("subscriber", "address", "city", "country", "plan_prepaid", "plan_postpaid")
+
+
 def _replay(spark: SparkSession, root: str) -> tuple[replay.FolderReplay, list]:
+    """The quarter's folders replayed over the initial build, as plans.
+
+    The initial final details and the per-key timeline each feed several
+    outputs; they are checkpointed to the shared folder once, so the large
+    subscriber-address join is not run again for every consumer.
+    """
     src = _src(spark, root)
     sources = {n: src.table(n) for n in schemas.SOURCES}
-    state = replay.initial_state(sources, refused=_refused(sources))
+    state = replay.initial_state(sources, refused=_refused({n: sources[n] for n in _DETAIL_SOURCES}))
+    shared_dir(spark)
+    state.final_subscriber = state.final_subscriber.checkpoint(eager=True)
     fds = _all_feeds(src)
-    return replay.FolderReplay(state, fds), jobs.feed_folders(fds)
+    r = replay.FolderReplay(state, fds)
+    r.materialize()
+    return r, jobs.feed_folders(fds)
 
 
 def _refused(sources: dict[str, DataFrame]) -> set[str]:
