@@ -148,7 +148,9 @@ class Warehouse:
         """Make staged versions (and processed folders) visible at once."""
         tables = {**self._tables, **versions}
         done = self._folders | set(folders or ())
-        rows = [("table", n, p, s) for n, (p, s) in sorted(tables.items())]
+        # The "commit" row keeps a record non-empty even with no tables left.
+        rows = [("commit", None, None, None)]
+        rows += [("table", n, p, s) for n, (p, s) in sorted(tables.items())]
         rows += [("folder", f, None, None) for f in sorted(done)]
         seq = self._seq + 1
         record = self.spark.createDataFrame(rows, _LOG_SCHEMA)
@@ -175,6 +177,30 @@ class Warehouse:
         schema = self.read(name).schema
         self.write(name, self.spark.createDataFrame([], schema))
 
+    def create(self, name: str, schema: T.StructType) -> DataFrame:
+        """Declare an empty table with the given columns and types."""
+        return self.write(name, self.spark.createDataFrame([], schema))
+
+    def insert_overwrite(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a table's rows, matched to its columns by position and cast
+        to its types, keeping its definition."""
+        target = self.read(name).schema
+        if len(df.columns) != len(target):
+            raise ValueError(f"{name} has {len(target)} columns, the rows have {len(df.columns)}")
+        rows = df.select(*[df[df.columns[i]].cast(f.dataType).alias(f.name) for i, f in enumerate(target)])
+        return self.write(name, rows)
+
+    def drop(self, name: str) -> None:
+        """Remove a table from the warehouse (and its view).  Its files stay,
+        so a reader that already opened it can finish."""
+        if name not in self._tables:
+            return
+        tables = {n: v for n, v in self._tables.items() if n != name}
+        self._tables = {}
+        self.commit(tables)
+        if self.database:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.view_name(name)}")
+
     # -- catalog -------------------------------------------------------------
     def _point_view(self, name: str) -> None:
         if not self.database:

@@ -277,3 +277,31 @@ def test_sql_form_equals_dataframe_form(spark, sf0001):
     sql_complaints = spark.sql(details.COMPLAINT_DETAILS_SQL.replace("FROM complaint c", "FROM {complaint} c")
                                .replace("JOIN subscriber s", "JOIN {subscriber} s"), **frames)
     assert spark_rows(sql_complaints) == spark_rows(details.complaint_details(src.complaint, src.subscriber))
+
+
+def test_table_operations(spark):
+    wh = Warehouse.fresh(spark, "table_ops")
+    wh.create("country", schemas.COUNTRY.schema)
+    assert wh.read("country").count() == 0
+    assert spark.table(wh.view_name("country")).schema == schemas.COUNTRY.schema
+    rows = spark.createDataFrame([("CN1", "Alpha")], "a string, b string")
+    assert spark_rows(wh.insert_overwrite("country", rows)) == [("CN1", "Alpha")]
+    assert wh.read("country").columns == ["cn_id", "cn_name"]
+    wh.append("country", spark.createDataFrame([("CN2", "Beta")], "x string, y string"))
+    assert spark_rows(wh.read("country")) == [("CN1", "Alpha"), ("CN2", "Beta")]
+    wh.drop("country")
+    assert not wh.has("country")
+    assert not Warehouse(spark, wh.root, wh.database).has("country")
+
+
+def test_feed_folders_read_back_from_csv(spark, sf0001, tmp_path):
+    from telco_warehouse.sources import SourceSet, read_feed_folders
+
+    src = SourceSet(spark, sf0001)
+    root = str(tmp_path / "delivery")
+    for name, spec in schemas.FEEDS.items():
+        feed = src.table(name)
+        feed.write.partitionBy("batch_date").options(**files.write_options(",")).csv(f"{root}/{name}")
+        back = read_feed_folders(spark, root, spec)
+        assert back.schema == spec.schema
+        assert spark_rows(back) == spark_rows(feed)
