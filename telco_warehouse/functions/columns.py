@@ -24,8 +24,13 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no time zone ever shifts it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def epoch_literal() -> Column:
-    return F.lit(EPOCH).cast("timestamp_ntz")
+    return ntz_literal(EPOCH)
 
 
 def epoch_if_null(c: str | Column) -> Column:

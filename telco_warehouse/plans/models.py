@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import category, earning_amount, epoch_if_null, is_active, status_is
+from ..functions.columns import ntz_literal
 
 # The categories complaints are filed under, after trimming and lower-casing.
 CATEGORIES = ("balance", "recharge", "network", "billing", "roaming")
@@ -27,7 +28,7 @@ def _days_between(start, end):
 
 def churn_features(subscriber: DataFrame, details: DataFrame, complaint: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Per active subscriber: numeric features from the snapshot only."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of)
     active = subscriber.where(is_active("active_flag")).select("sid", "sys_cre_date", "sys_upd_date", "mob", "email")
     d = details.select(
         F.col("subscriberid").alias("sid"),
