@@ -223,15 +223,20 @@ def repeat_complainers(complaint: DataFrame, span_days: int = 30, at_least: int
     """Subscribers with at least ``at_least`` complaints created within some
     ``span_days``-day span, and their largest such burst.
 
-    Time is cut into buckets ``span_days`` long.  A complaint's window
-    [t, t + span] reaches at most into the next bucket, so each (sid, bucket)
-    group holds its own complaints as anchors plus the next bucket's as
-    extra members; a hot subscriber is thereby split over its buckets instead
-    of sorting all of its complaints in one task.
+    Complaints are first counted per (sid, creation time) - a partial
+    aggregation, so repeated times collapse on the map side.  Time is then
+    cut into buckets ``span_days`` long: the window [t, t + span] of an
+    anchor in bucket b reaches at most into bucket b + 1, so each (sid, b)
+    group holds its own distinct times as anchors plus bucket b + 1's as
+    extra members.  A group therefore holds at most two buckets' worth of
+    distinct timestamps of one subscriber, however many complaints it files.
     """
     span_us = span_days * 86_400_000_000
-    base = complaint.where(F.col("sid").isNotNull() & F.col("sys_cre_date").isNotNull()).select(
-        "sid", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("sys_cre_date")).alias("t")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    base = (
+        complaint.where(F.col("sid").isNotNull() & F.col("sys_cre_date").isNotNull())
+        .groupBy("sid", F.timestamp_diff("MICROSECOND", epoch, F.col("sys_cre_date")).alias("t"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     bucketed = base.withColumn("bucket", F.floor(F.col("t") / F.lit(span_us)))
     anchors = bucketed.withColumn("anchor", F.lit(True))
@@ -239,10 +244,10 @@ def repeat_complainers(complaint: DataFrame, span_days: int = 30, at_least: int
     w = Window.partitionBy("sid", "bucket").orderBy("t").rangeBetween(0, span_us)
     bursts = (
         anchors.unionByName(spill)
-        .withColumn("burst", F.count(F.lit(1)).over(w))
+        .withColumn("burst", F.sum("n").over(w))
         .where(F.col("anchor"))
         .groupBy("sid")
-        .agg(F.max("burst").alias("max_in_30_days"))
+        .agg(F.max("burst").cast("bigint").alias("max_in_30_days"))
     )
     return bursts.where(F.col("max_in_30_days") >= at_least)
 
