@@ -57,3 +57,43 @@ def test_exported_report_per_folder(both, spark):
     last = max(r[0] for r in reports)
     got = files.read_report(spark, f"{wh.root}/reports/{last.isoformat()}")
     assert spark_rows(got) == normalized([r[1:] for r in reports if r[0] == last])
+
+
+class Stop(RuntimeError):
+    pass
+
+
+def test_resumed_run_equals_uninterrupted_run(spark, odd, both):
+    import os
+
+    if both[0] != odd:
+        pytest.skip("checked once, on the odd copy")
+    _, straight, _ = both
+    wh = Warehouse.fresh(spark, "resume_test")
+    jobs.initial_warehouse_build(wh, jobs.source_frames(spark, odd))
+    fds = jobs.feed_frames(spark, odd)
+    stops = ["staged", "export:", "commit", "export:", "staged"]
+    reports = f"{wh.root}/reports"
+
+    def hook(step):
+        if stops and step.startswith(stops[0]):
+            stops.pop(0)
+            raise Stop(step)
+
+    attempts = 0
+    while True:
+        attempts += 1
+        current = Warehouse(spark, wh.root, wh.database)
+        try:
+            jobs.run_daily(current, fds, reports, folders_per_commit=25, on_step=hook)
+            break
+        except Stop:
+            continue
+    assert attempts == 6
+    done = Warehouse(spark, wh.root, wh.database)
+    for name in ("subscriber", "address", "complaint", "staff", "subscriber_details", "complaint_details",
+                 "revenue_report"):
+        assert spark_rows(done.read(name)) == spark_rows(straight.read(name)), name
+    for folder in os.listdir(reports):
+        assert len([f for f in os.listdir(os.path.join(reports, folder)) if f.endswith(".csv")]) == 1
+    assert done.processed_folders == straight.processed_folders
