@@ -397,3 +397,36 @@ def approx_heavy_complainers(complaint: DataFrame, share: float = 0.01, k: int =
     from ..operators.sketches import heavy_hitters
 
     return heavy_hitters(complaint, "sid", share, k).select("sid", F.col("estimate").alias("approx_complaints"))
+
+
+# Statuses that leave a complaint waiting on the operator (trimmed, lower-cased).
+OPEN_STATUSES = ("open", "checking", "reopened")
+
+
+def open_complaint_backlog(landing_complaint: DataFrame, as_of: F.Column) -> DataFrame:
+    """Per category: complaints still waiting (open, checking or reopened,
+    ignoring case and edge spaces), their mean age in days at ``as_of`` (a
+    date column or literal) and the oldest creation time among them."""
+    waiting = landing_complaint.where(F.lower(F.trim("status")).isin(*OPEN_STATUSES))
+    return waiting.groupBy(category().alias("category")).agg(
+        F.count(F.lit(1)).alias("open_complaints"),
+        F.avg(F.datediff(as_of, F.to_date("sys_cre_date")).cast("double")).alias("avg_age_days"),
+        F.min("sys_cre_date").alias("oldest_created"),
+    )
+
+
+def _backlog_sql() -> str:
+    from .feeds import APPLY_COMPLAINT_DELTA_SQL
+
+    statuses = ", ".join(f"'{s}'" for s in OPEN_STATUSES)
+    return f"""
+SELECT lower(trim(regarding)) AS category, count(*) AS open_complaints,
+       avg(CAST(date_diff('day', CAST(sys_cre_date AS DATE), (SELECT max(batch_date) FROM complaint_delta)) AS DOUBLE))
+         AS avg_age_days,
+       min(sys_cre_date) AS oldest_created
+FROM ({APPLY_COMPLAINT_DELTA_SQL}) WHERE lower(trim(status)) IN ({statuses})
+GROUP BY 1
+"""
+
+
+OPEN_COMPLAINT_BACKLOG_SQL = _backlog_sql()

@@ -590,3 +590,12 @@ def complaint_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     src = _src(spark, root)
     return models.complaint_volume_forecast(src.complaint, src.complaint_delta)
+
+
+def open_complaint_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Complaints still waiting on the operator after the quarter's feed has
+    landed, per category, with their mean age at the last folder's date."""
+    src = _src(spark, root)
+    landing = feeds.apply_feed(src.complaint, src.complaint_delta, schemas.COMPLAINT_FEED)
+    last = src.complaint_delta.agg(F.max("batch_date")).first()[0]
+    return complaints.open_complaint_backlog(landing, F.lit(last))
