@@ -149,19 +149,25 @@ def read_database_tables(
     specs=None,
     num_partitions: int = 8,
     table_names: dict[str, str] | None = None,
+    predicates: dict[str, list[str]] | None = None,
 ) -> dict[str, DataFrame]:
     """Every source table read whole over JDBC, cast to its declared types.
 
     Tables with an integer key are read as ``num_partitions`` parallel range
-    reads between the key's bounds; the others in one read (they are the
-    fixed-size lookups and text-keyed addresses, which can be split with
-    explicit predicates through :func:`read_jdbc_table` where needed).
+    reads between the key's bounds.  A text-keyed table that grows (address)
+    is split with ``predicates[name]``, one read per predicate (for example
+    ranges of the key, which the predicates together must cover exactly
+    once); without predicates it is one read, as are the fixed-size lookups.
     """
     specs = specs or list(schemas.SOURCES.values())
     names = table_names or {}
+    splits = predicates or {}
     out = {}
     for spec in specs:
         table = names.get(spec.name, spec.name)
+        if splits.get(spec.name):
+            out[spec.name] = read_jdbc_table(spark, url, table, properties, spec, predicates=splits[spec.name])
+            continue
         first = spec.columns[0]
         if isinstance(first.dtype, type(schemas.BIGINT)) and num_partitions > 1:
             lo, hi = key_bounds(spark, url, table, spec.key, properties)

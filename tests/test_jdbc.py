@@ -17,8 +17,12 @@ def test_database_tables_land_like_the_snapshot(spark, sf0001, tmp_path):
     src = SourceSet(spark, sf0001)
     for name in schemas.SOURCES:
         src.table(name).write.jdbc(url, name, mode="overwrite", properties=PROPS)
-    frames = read_database_tables(spark, url, PROPS, num_partitions=4)
+    # Derby keeps Spark's strings as CLOB, which compares only after a cast.
+    key = 'CAST("add_id" AS VARCHAR(10))'
+    ranges = [f"{key} < 'AD00500000'", f"{key} >= 'AD00500000'"]
+    frames = read_database_tables(spark, url, PROPS, num_partitions=4, predicates={"address": ranges})
     assert frames["complaint"].rdd.getNumPartitions() == 4
+    assert frames["address"].rdd.getNumPartitions() == 2
     for name in schemas.SOURCES:
         assert frames[name].schema == schemas.SOURCES[name].schema
         assert spark_rows(frames[name]) == spark_rows(src.table(name))
