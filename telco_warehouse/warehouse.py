@@ -72,8 +72,7 @@ class Warehouse:
         self._seq, self._tables, self._folders = self._load()
         if self.database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)}")
-            for name in self._tables:
-                self._point_view(name)
+            self._point_views(list(self._tables))
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Warehouse":
@@ -156,8 +155,7 @@ class Warehouse:
         record = self.spark.createDataFrame(rows, _LOG_SCHEMA)
         record.coalesce(1).write.json(f"{self.root}/_log/seq={seq}")
         self._seq, self._tables, self._folders = seq, tables, done
-        for name in versions:
-            self._point_view(name)
+        self._point_views(list(versions))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table's rows and definition; returns the stored table."""
@@ -202,6 +200,17 @@ class Warehouse:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.view_name(name)}")
 
     # -- catalog -------------------------------------------------------------
+    def _point_views(self, names: list[str]) -> None:
+        """Repoint several views; each resolves its own files, so they run side by side."""
+        if not self.database or not names:
+            return
+        if len(names) == 1:
+            self._point_view(names[0])
+            return
+        with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
+            for f in [pool.submit(self._point_view, n) for n in names]:
+                f.result()
+
     def _point_view(self, name: str) -> None:
         if not self.database:
             return
