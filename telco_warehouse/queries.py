@@ -444,7 +444,7 @@ def resume_delta_run_after_stop(
     jobs.initial_warehouse_build(wh, jobs.source_frames(spark, root))
     fds = jobs.feed_frames(spark, root)
     folders = jobs.feed_folders(fds)
-    per_commit = max(1, len(folders) // 4)
+    per_commit = max(1, -(-len(folders) // 2))
     remaining = list(stops)
 
     def hook(step: str) -> None:
