@@ -111,7 +111,9 @@ def compact(
 
     if final_empty:
         return latest_per_key(s.withColumn(_STAGE, F.lit(1)), key, order).drop(_STAGE)
-    staged_keys = s.select(key).distinct()
+    # Semi and anti joins never multiply rows, so repeated staged keys need no
+    # de-duplication (and no shuffle for one); the size proof counts them all.
+    staged_keys = s.select(key)
     if final_unique and is_bounded(staged_keys, max_broadcast_keys):
         keys = F.broadcast(staged_keys)
         cond = f[key].eqNullSafe(keys[key])

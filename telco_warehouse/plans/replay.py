@@ -88,7 +88,7 @@ def merge_newest(
     cols = final.columns
     f = final.withColumn(version, epoch_if_null(version)).withColumn("batch_date", F.lit(None).cast("date"))
     c = candidates.select(*cols, "batch_date").withColumn(version, epoch_if_null(version))
-    keys = c.select(key).distinct()
+    keys = c.select(key)
     if small is None:
         small = is_bounded(keys, max_broadcast_keys)
     if small:
@@ -209,7 +209,7 @@ class FolderReplay:
         cand = self.subscriber_candidates.withColumn(ver, epoch_if_null(ver))
         order = [F.col(ver).desc()] + [F.col(c).desc_nulls_last() for c in _detail_struct_fields()]
         best = latest_per_key(cand, [key, "batch_date"], order)
-        touched = best.select(key).distinct()
+        touched = best.select(key)
         if self.small["subscriber_delta"]:
             touched = F.broadcast(touched)
         init = (

@@ -47,3 +47,17 @@ def test_no_python_in_detail_tables(spark, sf001):
         plan = plan_text(df)
         assert "Python" not in plan
         assert df.columns == (schemas.SUBSCRIBER_DETAILS.names if len(df.columns) == 14 else schemas.COMPLAINT_DETAILS.names)
+
+
+def test_compaction_shuffles_once(spark, tmp_path):
+    from telco_warehouse.operators.versions import compact
+
+    rows = [(1, "n", k, "Balance", "d", None, None, "Open") for k in range(50)]
+    final_path, staging_path = str(tmp_path / "final"), str(tmp_path / "staging")
+    spark.createDataFrame(rows, schemas.COMPLAINT_DETAILS.schema).write.parquet(final_path)
+    spark.createDataFrame(rows[:5], schemas.COMPLAINT_DETAILS.schema).write.parquet(staging_path)
+    final = spark.read.parquet(final_path)
+    staging = spark.read.parquet(staging_path)
+    plan = plan_text(compact(final, staging, "complaintid", "com_upd_date"))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "LeftAnti" in plan and "WindowGroupLimit" in plan
