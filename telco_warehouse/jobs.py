@@ -249,7 +249,9 @@ def run_daily(
     rows aside into ``<feed>_quarantine``, compacts the enriched subscriber
     changes into final subscriber details and the rebuilt complaints into
     final complaint details, and exports each folder's revenue report under
-    its date.  All of it becomes visible in one commit that also records the
+    its date.  Landing and final tables receive only their changed rows, as
+    change versions merged on read; every ``max_deltas`` runs (or when the
+    changes grow large) a run writes them whole again, folding the changes.  All of it becomes visible in one commit that also records the
     folders as processed, so a run stopped anywhere can simply be started
     again: it resumes at the first unprocessed folder, a half-done commit is
     redone from the unchanged previous state, and a report folder is
@@ -279,15 +281,31 @@ def run_daily(
             replay.subscriber_candidates.persist(StorageLevel.MEMORY_AND_DISK),
             replay.complaint_candidates.persist(StorageLevel.MEMORY_AND_DISK),
         ]
-        frames: dict[str, DataFrame] = {name: replay.landing(name) for name in ("subscriber", "address", "complaint", "staff")}
+        frames: dict[str, DataFrame] = {}
+        changed: dict[str, tuple[DataFrame, str]] = {}
+        for name in ("subscriber", "address", "complaint", "staff"):
+            if wh.needs_folding(name):
+                frames[name] = replay.landing(name)
+            else:
+                changed[name] = (replay.landing_changes(name), schemas.SOURCES[name].key)
         for feed_name in schemas.FEEDS:
             rejected = replay.tagged(feed_name).where(F.col("reason") != F.lit(ACCEPTED))
             q_name = feed_name + "_quarantine"
             frames[q_name] = wh.read(q_name).unionByName(rejected) if wh.has(q_name) else rejected
-        frames[schemas.SUBSCRIBER_DETAILS.name] = replay.final_subscriber_details()
-        frames[schemas.COMPLAINT_DETAILS.name] = replay.final_complaint_details()
+        sd, cd = schemas.SUBSCRIBER_DETAILS, schemas.COMPLAINT_DETAILS
+        if wh.needs_folding(sd.name):
+            frames[sd.name] = replay.final_subscriber_details()
+        else:
+            changed[sd.name] = (replay.final_subscriber_changes(), sd.key)
+        if wh.needs_folding(cd.name):
+            frames[cd.name] = replay.final_complaint_details()
+        else:
+            changed[cd.name] = (replay.final_complaint_changes(), cd.key)
         frames["revenue_snapshots"] = replay.revenue_snapshots(chunk)
-        versions = wh.stage_many(frames)
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            change_jobs = {n: pool.submit(wh.stage_change, n, df, key) for n, (df, key) in changed.items()}
+            versions = wh.stage_many(frames)
+            changes = {n: f.result() for n, f in change_jobs.items()}
         step("staged")
         if reports_root is not None:
             stored = wh.spark.read.parquet(versions["revenue_snapshots"][0])
@@ -303,7 +321,7 @@ def run_daily(
         # The running report: as it stands after the last folder of the commit.
         latest = wh.spark.read.parquet(versions["revenue_snapshots"][0]).where(F.col("batch_date") == F.lit(chunk[-1]))
         versions["revenue_report"] = wh.stage("revenue_report", latest.drop("batch_date"))
-        wh.commit(versions, folders={d.isoformat() for d in chunk})
+        wh.commit(versions, folders={d.isoformat() for d in chunk}, changes=changes)
         for df in cached:
             df.unpersist()
         step("commit")

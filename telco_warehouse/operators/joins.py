@@ -52,5 +52,5 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, key: str, max_rows: int =
     """
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
     if is_bounded(distinct, max_rows):
-        return big.join(F.broadcast(distinct), on=key, how="left_semi"), True
+        return big.join(F.broadcast(distinct), on=key, how="left_semi").select(*big.columns), True
     return big, False

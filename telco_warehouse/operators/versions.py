@@ -77,7 +77,7 @@ def keyed_upsert(
         small = is_bounded(keys, max_broadcast_keys)
     if small:
         keys = F.broadcast(keys)
-    kept = current.join(keys, on=key, how="left_anti")
+    kept = current.join(keys, on=key, how="left_anti").select(*current.columns)
     return kept.unionByName(incoming)
 
 

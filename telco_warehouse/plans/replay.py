@@ -73,7 +73,7 @@ def version_struct(df: DataFrame, key: str, version: str, rank: str = "batch_dat
     return F.struct(F.col(version).alias(version), F.col(rank).alias(rank), *[F.col(c) for c in others])
 
 
-def merge_newest(
+def newest_for_touched(
     final: DataFrame,
     candidates: DataFrame,
     key: str,
@@ -81,10 +81,11 @@ def merge_newest(
     max_broadcast_keys: int = BROADCAST_MAX_ROWS,
     small: bool | None = None,
 ) -> DataFrame:
-    """The greatest ``(version, batch_date, other columns)`` row per key among
-    a final table (unique per key, no ``batch_date``) and candidates (with a
-    ``batch_date``).  NULL versions are stored as the epoch.  ``small`` passes
-    in a proof that the candidate keys are few enough to broadcast."""
+    """The winning row of every key that has a candidate: the greatest
+    ``(version, batch_date, other columns)`` among its final row (unique per
+    key, no ``batch_date``) and its candidates (with a ``batch_date``).  NULL
+    versions are stored as the epoch.  ``small`` passes in a proof that the
+    candidate keys are few enough to broadcast."""
     cols = final.columns
     f = final.withColumn(version, epoch_if_null(version)).withColumn("batch_date", F.lit(None).cast("date"))
     c = candidates.select(*cols, "batch_date").withColumn(version, epoch_if_null(version))
@@ -93,15 +94,38 @@ def merge_newest(
         small = is_bounded(keys, max_broadcast_keys)
     if small:
         keys = F.broadcast(keys)
-        cond = f[key].eqNullSafe(keys[key])
-        untouched = f.join(keys, cond, "left_anti").select(*cols)
-        contested = f.join(keys, cond, "left_semi").unionByName(c)
-    else:
-        untouched = None
-        contested = f.unionByName(c)
+    contested = f.join(keys, f[key].eqNullSafe(keys[key]), "left_semi").unionByName(c)
     best = contested.groupBy(key).agg(F.max(version_struct(contested, key, version)).alias("__w"))
-    merged = best.select(*[F.col(key) if n == key else F.col("__w")[n].alias(n) for n in cols])
-    return merged if untouched is None else untouched.unionByName(merged)
+    return best.select(*[F.col(key) if n == key else F.col("__w")[n].alias(n) for n in cols])
+
+
+def merge_newest(
+    final: DataFrame,
+    candidates: DataFrame,
+    key: str,
+    version: str,
+    max_broadcast_keys: int = BROADCAST_MAX_ROWS,
+    small: bool | None = None,
+) -> DataFrame:
+    """The whole final table after merging candidates (see
+    :func:`newest_for_touched`): keys without candidates pass through a
+    broadcast anti-join when the candidate keys are proven few."""
+    cols = final.columns
+    keys = candidates.select(key)
+    if small is None:
+        small = is_bounded(keys, max_broadcast_keys)
+    touched = newest_for_touched(final, candidates, key, version, small=small)
+    if not small:
+        f = final.withColumn(version, epoch_if_null(version))
+        c = candidates.select(*cols, "batch_date").withColumn(version, epoch_if_null(version))
+        allr = f.withColumn("batch_date", F.lit(None).cast("date")).unionByName(c)
+        best = allr.groupBy(key).agg(F.max(version_struct(allr, key, version)).alias("__w"))
+        return best.select(*[F.col(key) if n == key else F.col("__w")[n].alias(n) for n in cols])
+    keys = F.broadcast(keys)
+    untouched = final.join(keys, final[key].eqNullSafe(keys[key]), "left_anti").withColumn(
+        version, epoch_if_null(version)
+    )
+    return untouched.select(*cols).unionByName(touched)
 
 
 def asof_address(rows: DataFrame, base_address: DataFrame, address_rows: DataFrame) -> DataFrame:
@@ -172,6 +196,15 @@ class FolderReplay:
         feed = name + "_delta"
         return apply_feed(getattr(self.state, name), self.feeds[feed], schemas.FEEDS[feed], small=self.small[feed])
 
+    def landing_changes(self, name: str) -> DataFrame:
+        """Only the landing rows the folders replace or add: each key's row
+        from the latest folder that had one."""
+        from .feeds import base_columns, latest_folder_rows
+
+        feed = name + "_delta"
+        spec = schemas.FEEDS[feed]
+        return latest_folder_rows(self.feeds[feed], spec).select(*base_columns(spec))
+
     def tagged(self, feed_name: str) -> DataFrame:
         return with_reason(self.feeds[feed_name], schemas.FEEDS[feed_name], small=self.small[feed_name])
 
@@ -196,6 +229,16 @@ class FolderReplay:
             small=self.small["subscriber_delta"],
         )
 
+    def final_subscriber_changes(self) -> DataFrame:
+        """Only the final subscriber rows the folders change or add."""
+        return newest_for_touched(
+            self.state.final_subscriber,
+            self.subscriber_candidates,
+            SD.key,
+            SD.version,
+            small=self.small["subscriber_delta"],
+        )
+
     @cached_property
     def subscriber_timeline(self) -> DataFrame:
         """Per touched key and folder: the final row before and after it.
@@ -214,6 +257,7 @@ class FolderReplay:
             touched = F.broadcast(touched)
         init = (
             self.state.final_subscriber.join(touched, on=key, how="left_semi")
+            .select(*self.state.final_subscriber.columns)
             .withColumn(ver, epoch_if_null(ver))
             .withColumn("batch_date", F.lit(None).cast("date"))
         )
@@ -361,6 +405,10 @@ class FolderReplay:
 
         return build(a).unionByName(build(b))
 
+    def final_complaint_changes(self) -> DataFrame:
+        """Only the final complaint rows the folders change or add."""
+        return newest_for_touched(self.state.final_complaint, self.complaint_candidates, CD.key, CD.version)
+
     def final_complaint_details(self) -> DataFrame:
         return merge_newest(self.state.final_complaint, self.complaint_candidates, CD.key, CD.version)
 

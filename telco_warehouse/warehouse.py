@@ -6,7 +6,7 @@ folder and becomes visible only through a commit record:
     <root>/tables/<name>/<version>/part-*.parquet
     <root>/_log/seq=<n>/part-*.json     one record per commit, holding the
                                        full state: every table's current
-                                       version and every processed folder
+                                       version(s) and every processed folder
 
 A commit is a single small file written by one task, so a job that dies
 before it leaves the previous state untouched; a job that dies after it has
@@ -15,6 +15,13 @@ tables, never a mix.  Each table is also exposed as a catalog view
 ``<database>.<name>`` that is repointed after a commit (and re-synced when a
 warehouse is opened), so ``spark.table`` users follow the same rule.
 
+Keyed tables that change a little every day keep a base version plus the
+change versions committed since (``commit(changes=...)``).  A change version
+holds whole rows keyed like the base, and a later one wins; readers merge
+them on read - the changed keys are few, so the base passes through a
+broadcast anti-join on the map side and is never shuffled or rewritten.  After
+``max_deltas`` changes the next commit folds them into a new base.
+
 Old versions are never deleted here: a long reader can keep reading the
 version it started on, and clean-up is left to the operator.
 """
@@ -26,9 +33,11 @@ import re
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOG_FIELDS = [
@@ -36,10 +45,15 @@ _LOG_FIELDS = [
     T.StructField("name", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("schema", T.StringType()),
+    T.StructField("meta", T.StringType()),
 ]
 _LOG_SCHEMA = T.StructType(_LOG_FIELDS)
 _LOG_READ_SCHEMA = T.StructType(_LOG_FIELDS + [T.StructField("seq", T.LongType())])
 
+# Changed rows merged on read are broadcast; past this many the merge falls
+# back to a shuffle join (and the next commit folds them into the base).
+MAX_MERGED_ROWS = 1_000_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
@@ -65,11 +79,12 @@ def _quote(name: str) -> str:
 class Warehouse:
     """Versioned tables under ``root`` with views in catalog ``database``."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, max_deltas: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self._seq, self._tables, self._folders = self._load()
+        self.max_deltas = max_deltas
+        self._seq, self._tables, self._deltas, self._folders = self._load()
         if self.database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)}")
             self._point_views(list(self._tables))
@@ -82,20 +97,24 @@ class Warehouse:
         return cls(spark, root, database=f"tw_{re.sub(r'[^a-z0-9_]', '_', label.lower())}_{token}")
 
     # -- state -------------------------------------------------------------
-    def _load(self) -> tuple[int, dict[str, tuple[str, str]], set[str]]:
+    def _load(self):
         try:
             log = self.spark.read.schema(_LOG_READ_SCHEMA).json(f"{self.root}/_log")
             rows = log.where(log.seq == log.agg({"seq": "max"}).first()[0]).collect()
-        except AnalysisException:
-            return 0, {}, set()
-        except TypeError:  # an empty log folder
-            return 0, {}, set()
+        except (AnalysisException, TypeError):
+            return 0, {}, {}, set()
         if not rows:
-            return 0, {}, set()
+            return 0, {}, {}, set()
         seq = rows[0]["seq"]
         tables = {r["name"]: (r["path"], r["schema"]) for r in rows if r["kind"] == "table"}
+        deltas: dict[str, list[tuple[str, dict]]] = {}
+        for r in rows:
+            if r["kind"] == "delta":
+                deltas.setdefault(r["name"], []).append((r["path"], json.loads(r["meta"])))
+        for name in deltas:
+            deltas[name].sort(key=lambda d: d[1]["order"])
         folders = {r["name"] for r in rows if r["kind"] == "folder"}
-        return seq, tables, folders
+        return seq, tables, deltas, folders
 
     @property
     def tables(self) -> list[str]:
@@ -111,13 +130,39 @@ class Warehouse:
     def path(self, name: str) -> str:
         return self._tables[name][0]
 
+    def delta_count(self, name: str) -> int:
+        return len(self._deltas.get(name, ()))
+
     def view_name(self, name: str) -> str:
         return f"{_quote(self.database)}.{_quote(name)}" if self.database else name
 
     # -- reading -------------------------------------------------------------
+    def _schema(self, name: str) -> T.StructType:
+        return T.StructType.fromJson(json.loads(self._tables[name][1]))
+
+    def read_base(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self._schema(name)).parquet(self._tables[name][0])
+
     def read(self, name: str) -> DataFrame:
-        path, schema = self._tables[name]
-        return self.spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(path)
+        """The table's current rows: its base merged with its change versions."""
+        base = self.read_base(name)
+        deltas = self._deltas.get(name)
+        if not deltas:
+            return base
+        key = deltas[0][1]["key"]
+        schema = self._schema(name)
+        parts = [
+            self.spark.read.schema(schema).parquet(p).withColumn("__order", F.lit(meta["order"]))
+            for p, meta in deltas
+        ]
+        changed = reduce(DataFrame.unionByName, parts)
+        w = Window.partitionBy(key).orderBy(F.col("__order").desc())
+        latest = changed.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", "__order")
+        keys = latest.select(key)
+        if sum(meta["rows"] for _, meta in deltas) <= MAX_MERGED_ROWS:
+            keys = F.broadcast(keys)
+        kept = base.join(keys, on=key, how="left_anti").select(*base.columns)
+        return kept.unionByName(latest.select(*base.columns))
 
     # -- writing -------------------------------------------------------------
     def new_version_path(self, name: str) -> str:
@@ -143,19 +188,45 @@ class Warehouse:
             futures = {name: pool.submit(self.stage, name, df) for name, df in frames.items()}
             return {name: f.result() for name, f in futures.items()}
 
-    def commit(self, versions: dict[str, tuple[str, str]], folders: set[str] | None = None) -> None:
-        """Make staged versions (and processed folders) visible at once."""
+    def stage_change(self, name: str, df: DataFrame, key: str) -> tuple[str, str]:
+        """Write changed rows of a keyed table as a not yet visible change
+        version; returns ``(path, meta)`` for :meth:`commit`."""
+        path = self.new_version_path(name + "__changes")
+        df.write.parquet(path)
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
+        return path, json.dumps({"key": key, "rows": rows})
+
+    def commit(
+        self,
+        versions: dict[str, tuple[str, str]],
+        folders: set[str] | None = None,
+        changes: dict[str, tuple[str, str]] | None = None,
+    ) -> None:
+        """Make staged versions, change versions and processed folders
+        visible at once.  A new version of a table replaces its base and its
+        changes; a change version is added on top of the current ones."""
         tables = {**self._tables, **versions}
+        deltas = {n: list(d) for n, d in self._deltas.items() if n not in versions}
+        for name, (path, meta) in (changes or {}).items():
+            info = json.loads(meta)
+            info["order"] = self._seq + 1
+            deltas.setdefault(name, []).append((path, info))
         done = self._folders | set(folders or ())
         # The "commit" row keeps a record non-empty even with no tables left.
-        rows = [("commit", None, None, None)]
-        rows += [("table", n, p, s) for n, (p, s) in sorted(tables.items())]
-        rows += [("folder", f, None, None) for f in sorted(done)]
+        rows = [("commit", None, None, None, None)]
+        rows += [("table", n, p, s, None) for n, (p, s) in sorted(tables.items())]
+        rows += [("delta", n, p, None, json.dumps(m)) for n, ds in sorted(deltas.items()) for p, m in ds]
+        rows += [("folder", f, None, None, None) for f in sorted(done)]
         seq = self._seq + 1
         record = self.spark.createDataFrame(rows, _LOG_SCHEMA)
         record.coalesce(1).write.json(f"{self.root}/_log/seq={seq}")
-        self._seq, self._tables, self._folders = seq, tables, done
-        self._point_views(list(versions))
+        self._seq, self._tables, self._deltas, self._folders = seq, tables, deltas, done
+        self._point_views(list(versions) + list(changes or {}))
+
+    def needs_folding(self, name: str) -> bool:
+        """Whether the next commit should fold the table's changes into a new base."""
+        deltas = self._deltas.get(name, ())
+        return len(deltas) >= self.max_deltas or sum(m["rows"] for _, m in deltas) > MAX_MERGED_ROWS
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table's rows and definition; returns the stored table."""
@@ -165,15 +236,14 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows by column position, cast to the stored types, without
         rewriting existing files."""
-        target = self.read(name)
-        src = df.select(*[df[df.columns[i]].cast(f.dataType).alias(f.name) for i, f in enumerate(target.schema)])
+        target = self._schema(name)
+        src = df.select(*[df[df.columns[i]].cast(f.dataType).alias(f.name) for i, f in enumerate(target)])
         src.write.mode("append").parquet(self.path(name))
         return self.read(name)
 
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its definition."""
-        schema = self.read(name).schema
-        self.write(name, self.spark.createDataFrame([], schema))
+        self.write(name, self.spark.createDataFrame([], self._schema(name)))
 
     def create(self, name: str, schema: T.StructType) -> DataFrame:
         """Declare an empty table with the given columns and types."""
@@ -182,7 +252,7 @@ class Warehouse:
     def insert_overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table's rows, matched to its columns by position and cast
         to its types, keeping its definition."""
-        target = self.read(name).schema
+        target = self._schema(name)
         if len(df.columns) != len(target):
             raise ValueError(f"{name} has {len(target)} columns, the rows have {len(df.columns)}")
         rows = df.select(*[df[df.columns[i]].cast(f.dataType).alias(f.name) for i, f in enumerate(target)])
@@ -194,6 +264,7 @@ class Warehouse:
         if name not in self._tables:
             return
         tables = {n: v for n, v in self._tables.items() if n != name}
+        self._deltas.pop(name, None)
         self._tables = {}
         self.commit(tables)
         if self.database:
@@ -202,6 +273,7 @@ class Warehouse:
     # -- catalog -------------------------------------------------------------
     def _point_views(self, names: list[str]) -> None:
         """Repoint several views; each resolves its own files, so they run side by side."""
+        names = list(dict.fromkeys(n for n in names if n in self._tables))
         if not self.database or not names:
             return
         if len(names) == 1:
@@ -212,10 +284,20 @@ class Warehouse:
                 f.result()
 
     def _point_view(self, name: str) -> None:
-        if not self.database:
-            return
-        path, schema = self._tables[name]
-        cols = ", ".join(_quote(f.name) for f in T.StructType.fromJson(json.loads(schema)))
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.view_name(name)} AS SELECT {cols} FROM parquet.`{path}`"
-        )
+        path, _ = self._tables[name]
+        cols = ", ".join(_quote(f.name) for f in self._schema(name))
+        deltas = self._deltas.get(name)
+        if not deltas:
+            body = f"SELECT {cols} FROM parquet.`{path}`"
+        else:
+            key = _quote(deltas[0][1]["key"])
+            changed = " UNION ALL ".join(
+                f"SELECT {cols}, {m['order']} AS __order FROM parquet.`{p}`" for p, m in deltas
+            )
+            body = (
+                f"SELECT {cols} FROM parquet.`{path}` b LEFT ANTI JOIN "
+                f"(SELECT {key} FROM ({changed})) c ON b.{key} = c.{key} "
+                f"UNION ALL SELECT {cols} FROM (SELECT *, row_number() OVER "
+                f"(PARTITION BY {key} ORDER BY __order DESC) AS __r FROM ({changed})) WHERE __r = 1"
+            )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view_name(name)} AS {body}")

@@ -97,3 +97,20 @@ def test_resumed_run_equals_uninterrupted_run(spark, odd, both):
     for folder in os.listdir(reports):
         assert len([f for f in os.listdir(os.path.join(reports, folder)) if f.endswith(".csv")]) == 1
     assert done.processed_folders == straight.processed_folders
+
+
+def test_changes_fold_into_the_base_without_changing_results(spark, sf0001, both):
+    if both[0] != sf0001:
+        pytest.skip("checked once, on the small snapshot")
+    _, straight, (final_sd, final_cd, _, _) = both
+    wh = Warehouse.fresh(spark, "fold_test")
+    jobs.initial_warehouse_build(wh, jobs.source_frames(spark, sf0001))
+    folding = Warehouse(spark, wh.root, wh.database, max_deltas=2)
+    jobs.run_daily(folding, jobs.feed_frames(spark, sf0001), folders_per_commit=20)
+    assert folding.delta_count("subscriber_details") <= 2  # five commits, so at least one fold
+    assert spark_rows(folding.read(schemas.SUBSCRIBER_DETAILS.name)) == normalized(final_sd)
+    assert spark_rows(folding.read(schemas.COMPLAINT_DETAILS.name)) == normalized(final_cd)
+    for name in ("subscriber", "address", "complaint", "staff"):
+        assert spark_rows(folding.read(name)) == spark_rows(straight.read(name)), name
+    view = spark.table(folding.view_name(schemas.SUBSCRIBER_DETAILS.name))
+    assert spark_rows(view) == normalized(final_sd)
