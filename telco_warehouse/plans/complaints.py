@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import category, epoch_if_null, hours_between, is_active, status_is
+from ..functions import category, hours_between, is_active, status_is
 from ..operators.joins import restrict_to_keys
 from .details import COMPLAINT_DETAILS_SQL, SUBSCRIBER_DETAILS_SQL
 
