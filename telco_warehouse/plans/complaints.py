@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import category, hours_between, is_active, status_is
-from ..operators.joins import restrict_to_keys
+from ..operators.joins import is_bounded, restrict_to_keys
 from .details import COMPLAINT_DETAILS_SQL, SUBSCRIBER_DETAILS_SQL
 
 
@@ -430,3 +430,36 @@ GROUP BY 1
 
 
 OPEN_COMPLAINT_BACKLOG_SQL = _backlog_sql()
+
+
+def complaint_reopen_rate(complaint: DataFrame, complaint_delta: DataFrame) -> DataFrame:
+    """Per category of the snapshot complaints: how many there are, how many
+    the quarter's feed reopened (a delivered status 'reopened', ignoring case
+    and edge spaces), and the share reopened.
+
+    The reopened ids come from the feed, so they are few: once proven so they
+    are broadcast and the large complaint table is never shuffled for them.
+    """
+    reopened = (
+        complaint_delta.where(F.col("cmp_id").isNotNull() & status_is("reopened"))
+        .select("cmp_id")
+        .distinct()
+        .withColumn("__reopened", F.lit(True))
+    )
+    if is_bounded(reopened):
+        reopened = F.broadcast(reopened)
+    flagged = complaint.select("cmp_id", "regarding").join(reopened, on="cmp_id", how="left")
+    counts = flagged.groupBy(category().alias("category")).agg(
+        F.count(F.lit(1)).alias("complaints"), F.count("__reopened").alias("reopened")
+    )
+    return counts.withColumn("reopen_rate", F.col("reopened") / F.col("complaints"))
+
+
+COMPLAINT_REOPEN_RATE_SQL = """
+SELECT lower(trim(c.regarding)) AS category, count(*) AS complaints,
+       count(r.cmp_id) AS reopened, CAST(count(r.cmp_id) AS DOUBLE) / count(*) AS reopen_rate
+FROM complaint c LEFT JOIN (
+  SELECT DISTINCT cmp_id FROM complaint_delta WHERE cmp_id IS NOT NULL AND lower(trim(status)) = 'reopened'
+) r ON c.cmp_id = r.cmp_id
+GROUP BY 1
+"""

@@ -599,3 +599,9 @@ def open_complaint_backlog(spark: SparkSession, root: str) -> DataFrame:
     landing = feeds.apply_feed(src.complaint, src.complaint_delta, schemas.COMPLAINT_FEED)
     last = src.complaint_delta.agg(F.max("batch_date")).first()[0]
     return complaints.open_complaint_backlog(landing, F.lit(last))
+
+
+def complaint_reopen_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each category's snapshot complaints that the quarter's feed reopened."""
+    src = _src(spark, root)
+    return complaints.complaint_reopen_rate(src.complaint, src.complaint_delta)
