@@ -291,7 +291,12 @@ def run_daily(
         for feed_name in schemas.FEEDS:
             rejected = replay.tagged(feed_name).where(F.col("reason") != F.lit(ACCEPTED))
             q_name = feed_name + "_quarantine"
-            frames[q_name] = wh.read(q_name).unionByName(rejected) if wh.has(q_name) else rejected
+            if not wh.has(q_name):
+                frames[q_name] = rejected
+            elif wh.needs_folding(q_name):
+                frames[q_name] = wh.read(q_name).unionByName(rejected)
+            else:
+                changed[q_name] = (rejected, None)
         sd, cd = schemas.SUBSCRIBER_DETAILS, schemas.COMPLAINT_DETAILS
         if wh.needs_folding(sd.name):
             frames[sd.name] = replay.final_subscriber_details()
@@ -301,14 +306,22 @@ def run_daily(
             frames[cd.name] = replay.final_complaint_details()
         else:
             changed[cd.name] = (replay.final_complaint_changes(), cd.key)
-        frames["revenue_snapshots"] = replay.revenue_snapshots(chunk)
+        # The report after every folder, kept for all folders ever processed.
+        snapshots = replay.revenue_snapshots(chunk)
+        if not wh.has("revenue_snapshots"):
+            frames["revenue_snapshots"] = snapshots
+        elif wh.needs_folding("revenue_snapshots"):
+            frames["revenue_snapshots"] = wh.read("revenue_snapshots").unionByName(snapshots)
+        else:
+            changed["revenue_snapshots"] = (snapshots, None)
         with ThreadPoolExecutor(max_workers=8) as pool:
             change_jobs = {n: pool.submit(wh.stage_change, n, df, key) for n, (df, key) in changed.items()}
             versions = wh.stage_many(frames)
             changes = {n: f.result() for n, f in change_jobs.items()}
         step("staged")
+        written = versions.get("revenue_snapshots") or changes["revenue_snapshots"]
+        stored = wh.spark.read.schema(snapshots.schema).parquet(written[0]).where(F.col("batch_date").isin(chunk))
         if reports_root is not None:
-            stored = wh.spark.read.parquet(versions["revenue_snapshots"][0])
 
             def export(d: _dt.date) -> None:
                 day = stored.where(F.col("batch_date") == F.lit(d)).drop("batch_date")
@@ -319,7 +332,7 @@ def run_daily(
                     fut.result()
                     step(f"export:{d.isoformat()}")
         # The running report: as it stands after the last folder of the commit.
-        latest = wh.spark.read.parquet(versions["revenue_snapshots"][0]).where(F.col("batch_date") == F.lit(chunk[-1]))
+        latest = stored.where(F.col("batch_date") == F.lit(chunk[-1]))
         versions["revenue_report"] = wh.stage("revenue_report", latest.drop("batch_date"))
         wh.commit(versions, folders={d.isoformat() for d in chunk}, changes=changes)
         for df in cached:

@@ -19,8 +19,10 @@ Keyed tables that change a little every day keep a base version plus the
 change versions committed since (``commit(changes=...)``).  A change version
 holds whole rows keyed like the base, and a later one wins; readers merge
 them on read - the changed keys are few, so the base passes through a
-broadcast anti-join on the map side and is never shuffled or rewritten.  After
-``max_deltas`` changes the next commit folds them into a new base.
+broadcast anti-join on the map side and is never shuffled or rewritten.
+Tables without a key (quarantined rows, report history) take appended
+versions the same way, read as their union.  After ``max_deltas`` changes
+the next commit folds them into a new base.
 
 Old versions are never deleted here: a long reader can keep reading the
 version it started on, and clean-up is left to the operator.
@@ -151,6 +153,10 @@ class Warehouse:
             return base
         key = deltas[0][1]["key"]
         schema = self._schema(name)
+        if key is None:
+            # Appended rows: the table is its base plus every appended version.
+            parts = [self.spark.read.schema(schema).parquet(p) for p, _ in deltas]
+            return reduce(DataFrame.unionByName, [base, *parts])
         parts = [
             self.spark.read.schema(schema).parquet(p).withColumn("__order", F.lit(meta["order"]))
             for p, meta in deltas
@@ -188,9 +194,10 @@ class Warehouse:
             futures = {name: pool.submit(self.stage, name, df) for name, df in frames.items()}
             return {name: f.result() for name, f in futures.items()}
 
-    def stage_change(self, name: str, df: DataFrame, key: str) -> tuple[str, str]:
-        """Write changed rows of a keyed table as a not yet visible change
-        version; returns ``(path, meta)`` for :meth:`commit`."""
+    def stage_change(self, name: str, df: DataFrame, key: str | None) -> tuple[str, str]:
+        """Write changed rows of a keyed table (or, with ``key`` None, rows to
+        append to a table without a key) as a not yet visible change version;
+        returns ``(path, meta)`` for :meth:`commit`."""
         path = self.new_version_path(name + "__changes")
         df.write.parquet(path)
         rows = self.spark.read.schema(df.schema).parquet(path).count()
@@ -289,6 +296,8 @@ class Warehouse:
         deltas = self._deltas.get(name)
         if not deltas:
             body = f"SELECT {cols} FROM parquet.`{path}`"
+        elif deltas[0][1]["key"] is None:
+            body = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{p}`" for p in [path] + [p for p, _ in deltas])
         else:
             key = _quote(deltas[0][1]["key"])
             changed = " UNION ALL ".join(

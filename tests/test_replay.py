@@ -102,7 +102,7 @@ def test_resumed_run_equals_uninterrupted_run(spark, odd, both):
 def test_changes_fold_into_the_base_without_changing_results(spark, sf0001, both):
     if both[0] != sf0001:
         pytest.skip("checked once, on the small snapshot")
-    _, straight, (final_sd, final_cd, _, _) = both
+    _, straight, (final_sd, final_cd, reports, _) = both
     wh = Warehouse.fresh(spark, "fold_test")
     jobs.initial_warehouse_build(wh, jobs.source_frames(spark, sf0001))
     folding = Warehouse(spark, wh.root, wh.database, max_deltas=2)
@@ -114,3 +114,8 @@ def test_changes_fold_into_the_base_without_changing_results(spark, sf0001, both
         assert spark_rows(folding.read(name)) == spark_rows(straight.read(name)), name
     view = spark.table(folding.view_name(schemas.SUBSCRIBER_DETAILS.name))
     assert spark_rows(view) == normalized(final_sd)
+    history = folding.read("revenue_snapshots").select("batch_date", "country", "total_subscriber", "total_revenue")
+    assert spark_rows(history) == normalized(reports)
+    assert spark_rows(spark.table(folding.view_name("revenue_snapshots")).select(*history.columns)) == normalized(reports)
+    quarantined = folding.read("subscriber_delta_quarantine").count()
+    assert quarantined == straight.read("subscriber_delta_quarantine").count()
