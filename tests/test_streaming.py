@@ -67,3 +67,36 @@ def test_stream_counts_keep_days_open_for_late_rows(spark, tmp_path):
     _write_folder(spark, root, spec.name, late, spec)
     got = st.stream_daily_complaint_counts(st.read_feed_stream(spark, root, spec, 1), out, ckpt)
     assert spark_rows(got) == [(dt.date(2023, 1, 1), "balance", 2), (dt.date(2023, 2, 1), "balance", 1)]
+
+
+def test_stream_complaint_details_newest_wins_later_folder_breaks_ties(spark, tmp_path):
+    root = str(tmp_path / "delivery")
+    spec = schemas.COMPLAINT_FEED
+    subscriber = spark.createDataFrame(
+        [(1, "Ann", None, None, None, T0, T0, "A", None, None), (2, "Bob", None, None, None, T0, T0, "A", None, None)],
+        schemas.SUBSCRIBER.schema,
+    )
+    snapshot = spark.createDataFrame(
+        [(10, 1, "Balance", "d", "Open", None, T0, T1), (11, 2, "Billing", "d", "Open", None, T0, None)],
+        schemas.COMPLAINT.schema,
+    )
+    from telco_warehouse.plans.details import complaint_details
+
+    final = complaint_details(snapshot, subscriber)
+    d1, d2 = dt.date(2023, 1, 1), dt.date(2023, 1, 2)
+    _write_folder(spark, root, spec.name, [
+        (10, 1, "Balance", "d", "Checking", None, T0, T1, d1),  # ties the snapshot row: the feed wins
+        (11, 2, "Billing", "d", "Closed", None, T0, None, d1),  # NULL time, stored as the epoch
+        (12, 9, "Roaming", "d", "Open", None, T0, T1, d1),  # unknown subscriber: left out
+    ], spec)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    st.stream_complaint_details(st.read_feed_stream(spark, root, spec, 1), final, subscriber, out, ckpt)
+    _write_folder(spark, root, spec.name, [
+        (10, 1, "Balance", "d", "Closed", None, T0, T1, d2),  # ties again: the later folder wins
+        (11, 2, "Billing", "d", "Reopened", None, T0, None, d2),  # NULL stays the epoch, ties, later wins
+    ], spec)
+    got = st.stream_complaint_details(st.read_feed_stream(spark, root, spec, 1), final, subscriber, out, ckpt)
+    rows = {r["complaintid"]: (r["status"], r["com_upd_date"]) for r in got.collect()}
+    assert rows == {10: ("Closed", T1), 11: ("Reopened", dt.datetime(1970, 1, 1))}
+    again = st.stream_complaint_details(st.read_feed_stream(spark, root, spec, 1), final, subscriber, out, ckpt)
+    assert spark_rows(again) == spark_rows(got)
