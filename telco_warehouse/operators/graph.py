@@ -1,15 +1,15 @@
-"""Connected components over shared attribute values.
-
-Rows are linked when they share a value of any link attribute.  Instead of
-emitting the pairs of each group (quadratic in a hot group), the graph is
-kept bipartite: row -> attribute value.  Each round, every value takes the
-smallest label among its rows (a partial aggregation, so a value shared by a
-third of all rows is pre-reduced on the map side), and every row takes the
-smallest label among its values.  Labels start as the rows' own ids, so at
-the fixed point each row carries the smallest id of its component.
-
-Each round ends with a checkpoint to the shared folder, which keeps the
-lineage short and lets a lost executor recompute only the last round.
+"""Connected components of very large graphs.
+
+Rows that share a value of any link attribute belong together.  Instead of
+the pairs of each group (quadratic in a hot group), every member is linked to
+the group's smallest id, which connects the same rows with one edge each.
+
+Components then come from alternating star operations: every node hands its
+larger neighbours to the smallest node it knows, then does the same with its
+smaller ones.  Distances about halve each time, so a chain of a million links
+settles in some twenty passes; passes go on until an edge set repeats.  The
+smallest neighbours are stored before they are joined, so that Spark
+broadcasts them while they are few and splits a hot node's edges when not.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..warehouse import shared_dir
+from .storage import stored
 
 
 def link_values(df: DataFrame, id_col: str, links: dict[str, Column]) -> DataFrame:
@@ -35,25 +35,43 @@ def link_values(df: DataFrame, id_col: str, links: dict[str, Column]) -> DataFra
     return out.distinct()
 
 
-def connected_components(ids: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(id, component)``: the smallest id connected to each id.
+def shared_value_edges(memberships: DataFrame) -> DataFrame:
+    """``(a, b)``: each id of ``(id, value)`` with the smallest id of its value."""
+    members = stored(memberships, "members")
+    least = stored(members.groupBy("value").agg(F.min("id").alias("b")), "value-heads")
+    return members.join(least, "value").select(F.col("id").alias("a"), "b")
+
+
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
+    """Each node's larger (or smaller) neighbours, linked to the smallest node it knows."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
+    heads = stored(both.groupBy("a").agg(F.min("b").alias("head")), "heads")
+    known = both.join(heads, "a")
+    if larger:
+        return known.where("b > a").select(F.col("b").alias("a"), F.least("a", "head").alias("b"))
+    rest = known.where("b > head").select(F.col("b").alias("a"), F.col("head").alias("b"))
+    return rest.unionByName(heads.select("a", F.col("head").alias("b")))
+
 
-    ``ids`` has one column ``id``; ``memberships`` has ``(id, value)``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(id, component)``: the smallest id connected to each id that has an
+    edge to another; ids without one are left out.
+
+    ``edges`` has columns ``a`` and ``b`` in any direction; repeated edges,
+    loops and NULLs do no harm.
     """
-    spark = ids.sparkSession
-    shared_dir(spark)
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    members = memberships.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_value = members.join(labels, "id").groupBy("value").agg(F.min("label").alias("vlabel"))
-        offered = members.join(per_value, "value").groupBy("id").agg(F.min("vlabel").alias("offer"))
-        nxt = (
-            labels.join(offered, "id", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+    def tidy(e: DataFrame) -> tuple[DataFrame, tuple]:
+        e = stored(e.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+        mark = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
+        return e, tuple(mark)
+
+    edges, mark = tidy(edges)
+    while mark[0]:
+        before = mark
+        edges, mark = tidy(_star(_star(edges, larger=True), larger=False))
+        if mark == before:
+            break
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import is_active, normalized
-from ..operators.graph import connected_components, link_values
+from ..operators.graph import connected_components, link_values, shared_value_edges
 from ..operators.sampling import stratified_sample
+from ..operators.storage import stored
 
 
 def household_groups(subscriber: DataFrame) -> DataFrame:
@@ -20,17 +21,11 @@ def household_groups(subscriber: DataFrame) -> DataFrame:
         "mob": F.col("mob"),
         "email": F.when(email != F.lit(""), email),
     }
-    members = link_values(subscriber, "sid", links)
-    comps = connected_components(subscriber.select(F.col("sid").alias("id")).distinct(), members)
-    sizes = subscriber.select(F.col("sid").alias("id")).join(comps, "id").groupBy("component").agg(
-        F.count(F.lit(1)).alias("group_size")
-    )
-    return (
-        subscriber.select(F.col("sid").alias("id"))
-        .join(comps, "id")
-        .join(sizes, "component")
-        .select(F.col("id").alias("sid"), F.col("component").alias("group_id"), "group_size")
-    )
+    ids = subscriber.select(F.col("sid").alias("id"))
+    linked = connected_components(shared_value_edges(link_values(subscriber, "sid", links)))
+    groups = stored(ids.join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component")), "households")
+    sizes = stored(groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")), "household-sizes")
+    return groups.join(sizes, "component").select(F.col("id").alias("sid"), F.col("component").alias("group_id"), "group_size")
 
 
 def stratified_subscriber_sample(details: DataFrame, share: float = 0.01, seed: int | None = None) -> DataFrame:
