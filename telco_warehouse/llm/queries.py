@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.storage import stored
-from . import lines, quality, simhash
+from . import lines, quality, shards, simhash
+from .tables import text_key
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -51,3 +52,17 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its fingerprint and the smallest id of its near-duplicate group."""
     docs = read(spark, root, "documents", "doc_id", "text")
     return simhash.near_duplicates(docs, max_bits=4, words_per_shingle=4).select("doc_id", "fingerprint", "component_id")
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its shard of 24 with nearly equal bytes (copies of a text
+    stay together) and its place there."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, root, "documents", "doc_id", "text").select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        text_key(F.col("text")).alias("copies"),
+    )
+    out = shards.balanced_shards(docs, "copies", "size", shards=24)
+    return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
