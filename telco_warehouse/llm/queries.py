@@ -7,13 +7,16 @@ the operator made, small enough to compare and to keep.
 
 from __future__ import annotations
 
+import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.storage import stored
-from . import lines, quality, shards, simhash
+from ..warehouse import shared_dir
+from . import lines, packing, quality, shards, simhash, tokens
 from .tables import text_key
 
 
@@ -66,3 +69,23 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     )
     out = shards.balanced_shards(docs, "copies", "size", shards=24)
     return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def word_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def mixture_packing(spark: SparkSession, root: str) -> DataFrame:
+    """Per piece of a document: its place in sequences of 4096 tokens that all
+    have the corpus's mixture of sources, and a checksum of its ids."""
+    docs = read(spark, root, "documents", "doc_id", "source", "text")
+    out = packing.pack_sequences(docs, word_tokenizer(), length=4096, end_id=2)
+    return out.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to files, and return what the files
+    hold: per document its position, number of ids and their checksum."""
+    path = f"{shared_dir(spark)}/token-files/{uuid.uuid4().hex}"
+    tokens.write_token_files(read(spark, root, "documents", "doc_id", "text"), path, word_tokenizer(), end_id=2)
+    return tokens.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
