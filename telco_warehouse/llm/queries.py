@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.storage import stored
 from ..warehouse import shared_dir
-from . import lines, packing, quality, shards, simhash, tokens
+from . import benchmark, lines, packing, quality, shards, simhash, tokens
 from .tables import text_key
 
 
@@ -89,3 +89,14 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     path = f"{shared_dir(spark)}/token-files/{uuid.uuid4().hex}"
     tokens.write_token_files(read(spark, root, "documents", "doc_id", "text"), path, word_tokenizer(), end_id=2)
     return tokens.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how many of its words lie in passages of 13 words from a
+    benchmark item, from which items, and whether that makes it contaminated."""
+    docs = read(spark, root, "documents", "doc_id", "text")
+    out = benchmark.benchmark_matches(docs, read(spark, root, "benchmark", "item_id", "text"), "doc_id", window=13)
+    return out.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), benchmark.is_contaminated().alias("contaminated"),
+    )
