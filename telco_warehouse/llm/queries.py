@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.storage import stored
 from ..warehouse import shared_dir
-from . import benchmark, lines, packing, quality, shards, simhash, tokens
+from . import benchmark, lines, packing, quality, shards, simhash, tokens, urls
 from .tables import text_key
 
 
@@ -100,3 +100,12 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), benchmark.is_contaminated().alias("contaminated"),
     )
+
+
+#: Sections of the web that are decided by hand: the host with its subdomains, and the start of the path.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: whether its address is allowed, by rule or else by the model."""
+    return urls.judge_urls(read(spark, root, "pages", "page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
