@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.storage import stored
 from ..warehouse import shared_dir
-from . import benchmark, lines, packing, quality, shards, simhash, tokens, urls
+from . import benchmark, lines, packing, pages, quality, shards, simhash, tokens, urls
 from .tables import text_key
 
 
@@ -109,3 +109,9 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Per page: whether its address is allowed, by rule or else by the model."""
     return urls.judge_urls(read(spark, root, "pages", "page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: the text of its article."""
+    out = pages.main_text(read(spark, root, "pages", "page_id", "url", "html"), output="main_text")
+    return out.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
