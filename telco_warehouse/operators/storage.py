@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from ..warehouse import shared_dir
 
+#: Removes the shuffle files of a query as soon as it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
@@ -18,5 +21,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     no aggregation stands between the join and its shuffle.
     """
     path = f"{shared_dir(df.sparkSession)}/stored/{label}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(CLEAN_UP, None)
+    conf.set(CLEAN_UP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.unset(CLEAN_UP) if before is None else conf.set(CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
