@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.storage import stored
 from ..warehouse import shared_dir
-from . import benchmark, lines, packing, pages, quality, shards, simhash, tokens, urls
+from . import benchmark, lines, packing, pages, quality, repeats, shards, simhash, tokens, urls
 from .tables import text_key
 
 
@@ -115,3 +115,10 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Per page: the text of its article."""
     out = pages.main_text(read(spark, root, "pages", "page_id", "url", "html"), output="main_text")
     return out.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how much of it lies in passages of 400 bytes that occur
+    more than once in the corpus, and the SHA-256 of the rest."""
+    out = repeats.drop_repeats(read(spark, root, "documents", "doc_id", "text"), length=400)
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
