@@ -81,8 +81,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     def number_of(char: str) -> Column:
         return (F.char_length(body) - F.char_length(F.replace(body, F.lit(char), F.lit("")))).cast("long")
 
-    return base.select(
-        *(F.col(c) for c in docs.columns if c not in COUNTS),
+    counts = F.struct(
         n.cast("long").alias("n_words"),
         F.char_length(F.concat_ws("", words)).cast("long").alias("word_chars"),
         left(r"[^#*$%&|<>]+").alias("n_symbols"),
@@ -92,6 +91,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         number_of("!").alias("n_shouts"),
         number_of(".").alias("n_stops"),
     )
+    # A generator, so that a filter on the counts works on these values: pushed
+    # below, it would measure the text again for every mention of a count.
+    return base.select(*(F.col(c) for c in docs.columns if c not in COUNTS), F.inline(F.array(counts)))
 
 
 def votes() -> dict[str, Column]:
