@@ -43,14 +43,17 @@ class Encoder:
     word is encoded once.  Others encode whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int | None, max_words: int = 400_000):
+    def __init__(self, definition: str, end_id: int | None, max_words: int = 300_000):
         self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
         self.end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         parts, self.words, self.pieces = json.loads(definition), {}, {}
         steps = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
         cuts = [s["type"] for s in (parts["pre_tokenizer"] or {}).get("pretokenizers", [])]
         self.by_word = steps == ["NFC", "Replace", "Lowercase"] and cuts == ["Split", "ByteLevel"] and bool(parts["model"].get("end_of_word_suffix"))
-        self.bytes_as_text = ByteLevel(add_prefix_space=False, use_regex=False)
+        # Latin letters in the byte alphabet of the vocabulary, as the library writes them.
+        letters, shown = map(chr, range(128, 0x250)), ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.bytes_as_text = {ord(c): shown(c)[0][0] for c in letters if c.isalpha()} if self.by_word else {}
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
@@ -58,10 +61,11 @@ class Encoder:
 
     def _piece(self, piece: str) -> bytes:
         """The ids of one run of letters or of marks."""
-        if piece not in self.pieces:
-            shown = piece if piece.isascii() else self.bytes_as_text.pre_tokenize_str(piece)[0][0]
-            self.pieces[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
-        return self.pieces[piece]
+        found = self.pieces.get(piece)
+        if found is None:
+            tokens = self.tokenizer.model.tokenize(piece.translate(self.bytes_as_text))
+            found = self.pieces[piece] = b"".join([self.id_bytes[t.id] for t in tokens])
+        return found
 
     def _learn(self, words: set[bytes]) -> None:
         hard = []
@@ -81,7 +85,9 @@ class Encoder:
             return [ids + self.end for ids in self._whole([t.decode() for t in texts])]
         split = [t.split() for t in texts]
         if len(self.words) > self.max_words:
-            self.words, self.pieces = {}, {}
+            self.words = {}  # most words return soon, and their pieces are still known
+            if len(self.pieces) > 2 * self.max_words:
+                self.pieces = {}
         self._learn(set().union(*split) - self.words.keys())
         known = self.words.__getitem__
         return [b"".join(map(known, words)) + self.end for words in split]
