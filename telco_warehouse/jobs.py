@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -235,6 +236,32 @@ def feed_folders(feeds: dict[str, DataFrame]) -> list[_dt.date]:
     return sorted(r["batch_date"] for r in dates.collect())
 
 
+def export_missing_reports(wh: Warehouse, reports_root: str, step: Callable[[str], None] = lambda name: None) -> None:
+    """Export the committed report of every processed folder that has none yet.
+
+    A stop between an export and its mark leaves a finished file, which is
+    recognised and not written again; an unfinished one is replaced."""
+    missing = sorted(wh.processed_folders - wh.reported_folders)
+    if not missing or not wh.has("revenue_snapshots"):
+        return
+    snapshots = wh.read("revenue_snapshots")
+
+    def export(date: str) -> None:
+        try:
+            finished = bool(wh.spark.read.text(f"{reports_root.rstrip('/')}/{date}").take(1))
+        except AnalysisException:
+            finished = False
+        if not finished:
+            day = snapshots.where(F.col("batch_date") == F.lit(date).cast("date")).drop("batch_date")
+            export_report(day, reports_root, date, mode="overwrite")
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for date, done in [(d, pool.submit(export, d)) for d in missing]:
+            done.result()
+            step(f"export:{date}")
+    wh.mark_reported(set(missing))
+
+
 def run_daily(
     wh: Warehouse,
     feeds: dict[str, DataFrame],
@@ -251,11 +278,12 @@ def run_daily(
     final complaint details, and exports each folder's revenue report under
     its date.  Landing and final tables receive only their changed rows, as
     change versions merged on read; every ``max_deltas`` runs (or when the
-    changes grow large) a run writes them whole again, folding the changes.  All of it becomes visible in one commit that also records the
+    changes grow large) a run writes them whole again, folding the changes.
+    All of it becomes visible in one commit that also records the
     folders as processed, so a run stopped anywhere can simply be started
-    again: it resumes at the first unprocessed folder, a half-done commit is
-    redone from the unchanged previous state, and a report folder is
-    overwritten (never given a second file).
+    again: it resumes at the first unprocessed folder, and a half-done commit is
+    redone from the unchanged previous state.  Reports are exported from what
+    is committed, once for each folder.
 
     ``folders_per_commit`` bounds how many folders share one commit (default:
     all pending folders at once, the cheapest); ``on_step`` is called with
@@ -269,6 +297,8 @@ def run_daily(
             f"folder {pending[0].isoformat()} arrived after the later folder {max(done)} was processed; "
             "folders must be processed in date order"
         )
+    if reports_root is not None:
+        export_missing_reports(wh, reports_root, step)
     size = folders_per_commit or max(len(pending), 1)
     for i in range(0, len(pending), size):
         chunk = pending[i : i + size]
@@ -320,17 +350,7 @@ def run_daily(
             changes = {n: f.result() for n, f in change_jobs.items()}
         step("staged")
         written = versions.get("revenue_snapshots") or changes["revenue_snapshots"]
-        stored = wh.spark.read.schema(snapshots.schema).parquet(written[0]).where(F.col("batch_date").isin(chunk))
-        if reports_root is not None:
-
-            def export(d: _dt.date) -> None:
-                day = stored.where(F.col("batch_date") == F.lit(d)).drop("batch_date")
-                export_report(day, reports_root, d, mode="overwrite")
-
-            with ThreadPoolExecutor(max_workers=8) as pool:
-                for d, fut in [(d, pool.submit(export, d)) for d in chunk]:
-                    fut.result()
-                    step(f"export:{d.isoformat()}")
+        stored = wh.spark.read.schema(snapshots.schema).parquet(written[0])
         # The running report: as it stands after the last folder of the commit.
         latest = stored.where(F.col("batch_date") == F.lit(chunk[-1]))
         versions["revenue_report"] = wh.stage("revenue_report", latest.drop("batch_date"))
@@ -338,6 +358,8 @@ def run_daily(
         for df in cached:
             df.unpersist()
         step("commit")
+        if reports_root is not None:
+            export_missing_reports(wh, reports_root, step)
     return wh.read(schemas.SUBSCRIBER_DETAILS.name)
 
 

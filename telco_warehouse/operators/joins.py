@@ -1,9 +1,8 @@
 """Join helpers that broadcast a side only after proving it is small.
 
 Fixed-size lookups (countries, cities, plans) are broadcast so the large side
-never shuffles for them.  The proof is a bounded count: ``limit(n + 1)``
-stops each task after ``n + 1`` rows, so checking a huge input costs at most
-that many rows per partition.  Past the bound the plain join is used, and
+never shuffles for them.  The proof is a count, for which every task sends one
+number.  Past the bound the plain join is used, and
 Spark picks a shuffle join (with adaptive execution splitting skewed keys).
 """
 
@@ -19,26 +18,22 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def row_counts_upto(frames: list[DataFrame], max_rows: int) -> list[int]:
-    """Count each frame's rows, stopping at ``max_rows + 1``, in one Spark job."""
+def row_counts(frames: list[DataFrame]) -> list[int]:
+    """Every frame's number of rows, in one Spark job."""
     if not frames:
         return []
-    parts = [
-        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        for i, df in enumerate(frames)
-    ]
-    rows = reduce(DataFrame.unionByName, parts).collect()
-    by_index = {r["i"]: r["n"] for r in rows}
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, df in enumerate(frames)]
+    by_index = {r["i"]: r["n"] for r in reduce(DataFrame.unionByName, parts).collect()}
     return [by_index[i] for i in range(len(frames))]
 
 
 def is_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    return row_counts_upto([df], max_rows)[0] <= max_rows
+    return row_counts([df])[0] <= max_rows
 
 
 def broadcast_checked(frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
     """Mark each frame for broadcast if it has at most ``max_rows`` rows."""
-    counts = row_counts_upto(frames, max_rows)
+    counts = row_counts(frames)
     return [F.broadcast(df) if n <= max_rows else df for df, n in zip(frames, counts, strict=True)]
 
 

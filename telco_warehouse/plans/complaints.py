@@ -9,6 +9,8 @@ subscriber side.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,7 +118,7 @@ def complaint_category_counts(complaint: DataFrame) -> DataFrame:
 
 def complaints_without_subscriber(complaint: DataFrame, subscriber: DataFrame) -> DataFrame:
     """Complaints whose sid is NULL or matches no subscriber, unchanged."""
-    return complaint.join(subscriber.select("sid").distinct(), on="sid", how="left_anti").select(*complaint.columns)
+    return complaint.join(subscriber.select("sid"), on="sid", how="left_anti").select(*complaint.columns)
 
 
 def complaints_per_plan(details: DataFrame, complaint: DataFrame) -> DataFrame:
@@ -391,12 +393,18 @@ def approx_distinct_complainants_by_country(complaint: DataFrame, details: DataF
     return joined.groupBy("country").agg(F.approx_count_distinct("sid", rsd).cast("double").alias("approx_subscribers"))
 
 
-def approx_heavy_complainers(complaint: DataFrame, share: float = 0.01, k: int = 4000) -> DataFrame:
+def approx_heavy_complainers(complaint: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Subscriber ids filing at least ``share`` of all complaints, found in one
-    pass with at most ``k`` counters per task (see ``operators.sketches``)."""
-    from ..operators.sketches import heavy_hitters
-
-    return heavy_hitters(complaint, "sid", share, k).select("sid", F.col("estimate").alias("approx_complaints"))
+    pass with a sketch of at most ``tracked`` ids per task."""
+    most = math.ceil(1 / share)  # no more ids can have that share
+    found = complaint.where(F.col("sid").isNotNull()).agg(
+        F.expr(f"approx_top_k(sid, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    return (
+        found.select(F.explode("top").alias("t"), "n")
+        .where(F.col("t.count") >= F.col("n") * share)
+        .select(F.col("t.item").alias("sid"), F.col("t.count").alias("approx_complaints"))
+    )
 
 
 # Statuses that leave a complaint waiting on the operator (trimmed, lower-cased).

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import BROADCAST_MAX_ROWS, row_counts_upto
+from ..operators.joins import BROADCAST_MAX_ROWS, row_counts
 from ..schemas import COMPLAINT_DETAILS, SUBSCRIBER_DETAILS
 
 
@@ -40,7 +40,7 @@ def checked_lookups(
     """The four lookups, each marked for broadcast if proven small (one Spark
     job), and whether city and country both were."""
     frames = [city, country, plan_prepaid, plan_postpaid]
-    counts = row_counts_upto(frames, BROADCAST_MAX_ROWS)
+    counts = row_counts(frames)
     marked = [F.broadcast(df) if n <= BROADCAST_MAX_ROWS else df for df, n in zip(frames, counts, strict=True)]
     geo_small = counts[0] <= BROADCAST_MAX_ROWS and counts[1] <= BROADCAST_MAX_ROWS
     return marked[0], marked[1], marked[2], marked[3], geo_small

@@ -155,29 +155,30 @@ def new_complaints_per_day(complaint: DataFrame, complaint_delta: DataFrame) ->
 
 
 def complaint_volume_forecast(
-    complaint: DataFrame, complaint_delta: DataFrame, horizon_days: int = 28, history_weeks: int = 8
+    complaint: DataFrame, complaint_delta: DataFrame, horizon_days: int = 28, half_life_weeks: float = 8
 ) -> DataFrame:
     """Expected new complaints per category and day for the next
     ``horizon_days`` after the last observed day.
 
-    Seasonal average: for each category and weekday, the mean daily count
-    over the last ``history_weeks`` weeks (days without complaints count as
-    zero), applied to the same weekday ahead.
+    Seasonal average over the whole history: for each category (no category
+    is one too) and weekday, the mean daily count, in which a day weighs half
+    as much for every ``half_life_weeks`` that it lies back and a day without
+    complaints counts as zero.
     """
     daily = new_complaints_per_day(complaint, complaint_delta)
-    last = daily.agg(F.max("day")).first()[0]
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    spark = daily.sparkSession
     if last is None:
-        return daily.sparkSession.createDataFrame([], "category string, day date, expected_complaints double")
-    start = last - _dt.timedelta(days=7 * history_weeks - 1)
-    cats = daily.select("category").distinct()
-    hist_days = F.sequence(F.lit(start), F.lit(last))
-    grid = cats.select("category", F.explode(hist_days).alias("day"))
-    hist = grid.join(daily, ["category", "day"], "left").select(
-        "category", "day", F.coalesce("complaints", F.lit(0)).alias("complaints")
-    )
-    profile = hist.groupBy("category", F.dayofweek("day").alias("dow")).agg(F.avg("complaints").alias("expected"))
+        return spark.createDataFrame([], "category string, day date, expected_complaints double")
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(last), F.col("day")) / (7 * half_life_weeks))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    weekdays = days.groupBy(F.dayofweek("day").alias("dow")).agg(F.sum(weight).alias("weights"))
+    seen = daily.groupBy("category", F.dayofweek("day").alias("dow")).agg(F.sum(weight * F.col("complaints")).alias("weighted"))
     ahead = F.sequence(F.lit(last + _dt.timedelta(days=1)), F.lit(last + _dt.timedelta(days=horizon_days)))
-    future = cats.select("category", F.explode(ahead).alias("day")).withColumn("dow", F.dayofweek("day"))
-    return future.join(profile, ["category", "dow"], "left").select(
-        "category", "day", F.coalesce("expected", F.lit(0.0)).alias("expected_complaints")
+    future = seen.select("category").distinct().select("category", F.explode(ahead).alias("day")).alias("f")
+    s, w, dow = seen.alias("s"), weekdays.alias("w"), F.dayofweek("f.day")
+    return (
+        future.join(s, F.col("f.category").eqNullSafe(F.col("s.category")) & (dow == F.col("s.dow")), "left")
+        .join(w, dow == F.col("w.dow"), "left")
+        .select("f.category", "f.day", F.coalesce(F.col("weighted") / F.col("weights"), F.lit(0.0)).alias("expected_complaints"))
     )

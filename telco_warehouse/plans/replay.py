@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import earning_amount, epoch_if_null, is_active
-from ..operators.joins import BROADCAST_MAX_ROWS, is_bounded, row_counts_upto
+from ..operators.joins import BROADCAST_MAX_ROWS, is_bounded, row_counts
 from ..operators.versions import latest_per_key
 from . import details
 from .feeds import apply_feed, folder_rows, valid_rows, with_reason
@@ -188,7 +188,7 @@ class FolderReplay:
         conflicts, the subscribers it touches) are never more than its rows,
         so this proves them small without running the plans that make them."""
         names = sorted(self.feeds)
-        counts = row_counts_upto([self.feeds[n] for n in names], BROADCAST_MAX_ROWS)
+        counts = row_counts([self.feeds[n] for n in names])
         return {n: c <= BROADCAST_MAX_ROWS for n, c in zip(names, counts, strict=True)}
 
     # -- landing ---------------------------------------------------------------

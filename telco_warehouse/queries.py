@@ -431,6 +431,54 @@ def daily_delta_run(spark: SparkSession, root: str) -> DataFrame:
     return jobs.run_daily(wh, jobs.feed_frames(spark, root), reports_root=f"{wh.root}/reports")
 
 
+def complaint_details_after_daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """Final complaint details after the daily job over every feed folder."""
+    wh = Warehouse.fresh(spark, "complaints_after_run")
+    jobs.initial_warehouse_build(wh, jobs.source_frames(spark, root))
+    jobs.run_daily(wh, jobs.feed_frames(spark, root))
+    return wh.read(schemas.COMPLAINT_DETAILS.name)
+
+
+def revenue_report_export_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every report that the daily job exports, read back from the files."""
+    wh = Warehouse.fresh(spark, "report_history")
+    jobs.initial_warehouse_build(wh, jobs.source_frames(spark, root))
+    jobs.run_daily(wh, jobs.feed_frames(spark, root), reports_root=f"{wh.root}/reports")
+    return files.read_report_history(spark, f"{wh.root}/reports")
+
+
+def daily_job_single_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The newest folder alone, on a warehouse that has processed all earlier
+    ones; final subscriber details."""
+    wh = Warehouse.fresh(spark, "single_folder")
+    jobs.initial_warehouse_build(wh, jobs.source_frames(spark, root))
+    fds = jobs.feed_frames(spark, root)
+    folders = jobs.feed_folders(fds)
+    reports = f"{wh.root}/reports"
+    if folders:
+        newest = F.lit(folders[-1])
+        jobs.run_daily(wh, {n: f.where(F.col("batch_date") < newest) for n, f in fds.items()}, reports)
+        jobs.run_daily(wh, {n: f.where(F.col("batch_date") == newest) for n, f in fds.items()}, reports)
+    return wh.read(schemas.SUBSCRIBER_DETAILS.name)
+
+
+def run_sql(spark: SparkSession, query: str, tables: dict[str, str]) -> DataFrame:
+    """The result of a SQL text over Parquet tables, given as name to path.
+
+    The names live in a session of their own, so they end with the query and
+    never meet views or tables of the same name elsewhere."""
+    session = spark.newSession()
+    for name, path in tables.items():
+        session.read.parquet(path).createOrReplaceTempView(name)
+    return session.sql(query)
+
+
+def sql_over_named_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The subscriber details as an analyst's SQL over the six source tables."""
+    names = ("subscriber", "address", "city", "country", "plan_prepaid", "plan_postpaid")
+    return run_sql(spark, details.SUBSCRIBER_DETAILS_SQL, {n: f"{root}/{n}.parquet" for n in names})
+
+
 class StopRequested(RuntimeError):
     """Raised by a step hook to stop a run part-way."""
 

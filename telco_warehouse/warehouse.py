@@ -52,6 +52,9 @@ _LOG_FIELDS = [
 _LOG_SCHEMA = T.StructType(_LOG_FIELDS)
 _LOG_READ_SCHEMA = T.StructType(_LOG_FIELDS + [T.StructField("seq", T.LongType())])
 
+# Marks a folder of the log whose report has been exported.
+REPORT = "report:"
+
 # Changed rows merged on read are broadcast; past this many the merge falls
 # back to a shuffle join (and the next commit folds them into the base).
 MAX_MERGED_ROWS = 1_000_000
@@ -65,6 +68,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", d)
     try:
@@ -124,7 +129,15 @@ class Warehouse:
 
     @property
     def processed_folders(self) -> set[str]:
-        return set(self._folders)
+        return {f for f in self._folders if not f.startswith(REPORT)}
+
+    @property
+    def reported_folders(self) -> set[str]:
+        """Processed folders whose report has been exported."""
+        return {f.removeprefix(REPORT) for f in self._folders if f.startswith(REPORT)}
+
+    def mark_reported(self, folders: set[str]) -> None:
+        self.commit({}, folders={REPORT + f for f in folders})
 
     def has(self, name: str) -> bool:
         return name in self._tables
@@ -208,12 +221,17 @@ class Warehouse:
         versions: dict[str, tuple[str, str]],
         folders: set[str] | None = None,
         changes: dict[str, tuple[str, str]] | None = None,
+        without: str | None = None,
     ) -> None:
         """Make staged versions, change versions and processed folders
         visible at once.  A new version of a table replaces its base and its
-        changes; a change version is added on top of the current ones."""
-        tables = {**self._tables, **versions}
-        deltas = {n: list(d) for n, d in self._deltas.items() if n not in versions}
+        changes; a change version is added on top of the current ones; the
+        table named by ``without`` goes.
+
+        If the record cannot be written, this object and the stored warehouse
+        keep their state."""
+        tables = {n: v for n, v in {**self._tables, **versions}.items() if n != without}
+        deltas = {n: list(d) for n, d in self._deltas.items() if n not in versions and n != without}
         for name, (path, meta) in (changes or {}).items():
             info = json.loads(meta)
             info["order"] = self._seq + 1
@@ -224,12 +242,28 @@ class Warehouse:
         rows += [("table", n, p, s, None) for n, (p, s) in sorted(tables.items())]
         rows += [("delta", n, p, None, json.dumps(m)) for n, ds in sorted(deltas.items()) for p, m in ds]
         rows += [("folder", f, None, None, None) for f in sorted(done)]
-        seq = self._seq + 1
-        record = self.spark.createDataFrame(rows, _LOG_SCHEMA)
-        record.coalesce(1).write.json(f"{self.root}/_log/seq={seq}")
+        seq = self._write_record(self.spark.createDataFrame(rows, _LOG_SCHEMA))
         self._seq, self._tables, self._deltas, self._folders = seq, tables, deltas, done
         self._point_views(list(versions) + list(changes or {}))
 
+    def _write_record(self, record: DataFrame) -> int:
+        """Write the record under the next free number, and return that.
+
+        A number may be taken by a record that a stopped run left unfinished:
+        it holds no rows and is passed over.  A finished one is another
+        writer's commit, which must not be lost."""
+        seq = self._seq + 1
+        while True:
+            try:
+                record.coalesce(1).write.json(f"{self.root}/_log/seq={seq}")
+                return seq
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                if self._load()[0] != self._seq:
+                    raise RuntimeError(f"another run has committed to {self.root}; open the warehouse again") from e
+                seq += 1
+
     def needs_folding(self, name: str) -> bool:
         """Whether the next commit should fold the table's changes into a new base."""
         deltas = self._deltas.get(name, ())
@@ -242,10 +276,12 @@ class Warehouse:
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows by column position, cast to the stored types, without
-        rewriting existing files."""
+        rewriting existing files.  They become visible in one commit."""
         target = self._schema(name)
         src = df.select(*[df[df.columns[i]].cast(f.dataType).alias(f.name) for i, f in enumerate(target)])
-        src.write.mode("append").parquet(self.path(name))
+        if any(meta["key"] for _, meta in self._deltas.get(name, ())):
+            return self.write(name, self.read(name).unionByName(src))  # changes by key and appended rows don't mix
+        self.commit({}, changes={name: self.stage_change(name, src, None)})
         return self.read(name)
 
     def truncate(self, name: str) -> None:
@@ -270,10 +306,7 @@ class Warehouse:
         so a reader that already opened it can finish."""
         if name not in self._tables:
             return
-        tables = {n: v for n, v in self._tables.items() if n != name}
-        self._deltas.pop(name, None)
-        self._tables = {}
-        self.commit(tables)
+        self.commit({}, without=name)
         if self.database:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.view_name(name)}")
 

@@ -14,7 +14,6 @@ from support import duck
 
 from telco_warehouse import queries, schemas
 from telco_warehouse.operators.sampling import stratified_sample
-from telco_warehouse.operators.sketches import heavy_hitters
 from telco_warehouse.plans import complaints, feeds, households, models
 
 
@@ -23,13 +22,11 @@ def test_heavy_hitters_find_a_hot_key(spark):
     rows = [(7,)] * 3000 + [(11,)] * 200 + [(13,)] * 95 + [(17,)] * 30
     rows += [(1000 + i,) for i in range(5675)]
     df = spark.createDataFrame(rows, "sid bigint").repartition(6)
-    got = {r["sid"]: r["estimate"] for r in heavy_hitters(df, "sid", 0.01, k=400).collect()}
-    n = len(rows)
+    got = {r["sid"]: r["approx_complaints"] for r in complaints.approx_heavy_complainers(df).collect()}
     assert {7, 11}.issubset(got)
     assert 17 not in got
     for sid, true in ((7, 3000), (11, 200)):
-        assert abs(got[sid] - true) <= n / 400
-        assert abs(got[sid] - true) / true <= 0.05 or sid == 11
+        assert abs(got[sid] - true) / true <= 0.05
 
 
 def test_heavy_complainers_on_snapshot(spark, sf001):
@@ -165,6 +162,17 @@ def test_topic_classifier_accuracy(spark, sf001):
     assert pred.count() == src.complaint_delta.where(F.col("descr").isNotNull()).select("descr").distinct().count()
 
 
+def test_volume_forecast_uses_all_history_and_complaints_without_category(spark):
+    day = dt.datetime(2020, 1, 1)
+    # Two complaints each Wednesday for a year, then none but one a year later.
+    rows = [(i, None, day + dt.timedelta(days=7 * (i // 2))) for i in range(104)] + [(999, "Balance", day + dt.timedelta(days=730))]
+    known = spark.createDataFrame(rows, "cmp_id long, regarding string, sys_cre_date timestamp_ntz")
+    feed = spark.createDataFrame([], "cmp_id long, regarding string, sys_cre_date timestamp_ntz, sys_upd_date timestamp_ntz, batch_date date")
+    got = [r for r in models.complaint_volume_forecast(known, feed).collect() if r["category"] is None]
+    assert len(got) == 28
+    assert {r["day"].isoweekday() for r in got if r["expected_complaints"] > 0} == {3}
+
+
 def test_volume_forecast_covers_four_weeks_per_category(spark, sf0001):
     fc = queries.complaint_volume_forecast(spark, sf0001).toPandas()
     per = fc.groupby(fc.category.fillna("\0")).day.nunique()

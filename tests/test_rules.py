@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from support import spark_rows
@@ -305,3 +306,32 @@ def test_feed_folders_read_back_from_csv(spark, sf0001, tmp_path):
         back = read_feed_folders(spark, root, spec)
         assert back.schema == spec.schema
         assert spark_rows(back) == spark_rows(feed)
+
+
+def test_commits_survive_an_unfinished_record_and_a_failed_drop(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "crash")
+    rows = spark.createDataFrame([(1, "a")], "id int, v string")
+    wh.write("one", rows)
+    wh.write("two", rows)
+    # A run that died while it wrote its record leaves a folder without rows.
+    Path(f"{wh.root.removeprefix('file:')}/_log/seq=3/_temporary").mkdir(parents=True)
+    again = Warehouse(spark, wh.root, wh.database)
+    again.write("one", rows.unionByName(rows))
+    assert Warehouse(spark, wh.root, wh.database).read("one").count() == 2
+
+    def fail(record):
+        raise OSError("no space")
+
+    monkeypatch.setattr(again, "_write_record", fail)
+    with pytest.raises(OSError):
+        again.drop("two")
+    assert again.tables == ["one", "two"]
+
+
+def test_only_one_of_two_writers_commits(spark):
+    first = Warehouse.fresh(spark, "writers")
+    rows = spark.createDataFrame([(1,)], "id int")
+    second = Warehouse(spark, first.root, first.database)
+    first.write("one", rows)
+    with pytest.raises(RuntimeError, match="another run"):
+        second.write("two", rows)
