@@ -39,14 +39,16 @@ class Encoder:
     """Texts to ids, remembering the ids of words.
 
     Tokenizers that lower-case, drop white space and cut words into runs of
-    letters and marks give a word the same ids in any text, so each different
-    word is encoded once.  Others encode whole texts.
+    letters and marks give a word the same ids in any text, so words are encoded
+    once and remembered; the least recent ones are forgotten when there are too
+    many.  Others encode whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int | None, max_words: int = 300_000):
+    def __init__(self, definition: str, end_id: int | None, max_words: int = 350_000):
         self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
         self.end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         parts, self.words, self.pieces = json.loads(definition), {}, {}
+        self.old_words, self.old_pieces = {}, {}
         steps = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
         cuts = [s["type"] for s in (parts["pre_tokenizer"] or {}).get("pretokenizers", [])]
         self.by_word = steps == ["NFC", "Replace", "Lowercase"] and cuts == ["Split", "ByteLevel"] and bool(parts["model"].get("end_of_word_suffix"))
@@ -62,6 +64,8 @@ class Encoder:
     def _piece(self, piece: str) -> bytes:
         """The ids of one run of letters or of marks."""
         found = self.pieces.get(piece)
+        if found is None:
+            found = self.pieces[piece] = self.old_pieces.get(piece)
         if found is None:
             tokens = self.tokenizer.model.tokenize(piece.translate(self.bytes_as_text))
             found = self.pieces[piece] = b"".join([self.id_bytes[t.id] for t in tokens])
@@ -83,12 +87,16 @@ class Encoder:
         """Per UTF-8 text its ids and the end id, each in four bytes, lowest first."""
         if not self.by_word:
             return [ids + self.end for ids in self._whole([t.decode() for t in texts])]
-        split = [t.split() for t in texts]
+        # Case is lost anyway, but a special token must be spelled as it is.
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self.words) > self.max_words:
-            self.words = {}  # most words return soon, and their pieces are still known
-            if len(self.pieces) > 2 * self.max_words:
-                self.pieces = {}
-        self._learn(set().union(*split) - self.words.keys())
+            self.old_words, self.words = self.words, {}
+        if len(self.pieces) > self.max_words:
+            self.old_pieces, self.pieces = self.pieces, {}
+        missing = set().union(*split) - self.words.keys()
+        again = missing & self.old_words.keys()
+        self.words.update(zip(again, map(self.old_words.__getitem__, again), strict=True))
+        self._learn(missing - again)
         known = self.words.__getitem__
         return [b"".join(map(known, words)) + self.end for words in split]
 
@@ -105,8 +113,8 @@ def encoder(definition: str, end_id: int | None) -> Encoder:
     return _encoders[key]
 
 
-def with_ids(docs: DataFrame, tokenizer: str, text: str, end_id: int | None, ids: str = "ids", count: str = "n_tokens") -> DataFrame:
-    """``docs`` with ``ids`` (four bytes each, lowest first, closed by
+def with_ids(docs: DataFrame, tokenizer: str, text: str, end_id: int | None, ids: str = "ids", count: str = "n_tokens", width: int = 4) -> DataFrame:
+    """``docs`` with ``ids`` (``width`` bytes each, lowest first, closed by
     ``end_id``) in place of ``text``, and their number.  NULL is the empty text.
 
     ``tokenizer`` is a definition file on the driver; tasks get its content.
@@ -123,6 +131,8 @@ def with_ids(docs: DataFrame, tokenizer: str, text: str, end_id: int | None, ids
                 batch = whole.slice(at, 500)
                 found = encode_texts([t or b"" for t in batch.column(text).cast(pa.binary()).to_pylist()])
                 sizes = pa.array([len(i) // 4 for i in found], pa.int64())
+                if width != 4:
+                    found = [np.frombuffer(i, "<u4").astype(f"<u{width}").tobytes() for i in found]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(found, pa.binary()), sizes], names=schema.names)
 
     return docs.select(*others, text).mapInArrow(encode, schema)
@@ -212,13 +222,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
     later files hold larger ids, NULL ids come first, equal ones in any order."""
     spark = docs.sparkSession
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    encoded = stored(with_ids(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), tokenizer, "text", end_id), "token-ids")
+    width = 2 if max(end_id, Tokenizer.from_file(tokenizer).get_vocab_size()) < 1 << 16 else 4
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    encoded = stored(with_ids(rows, tokenizer, "text", end_id, width=width), "token-ids")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                part = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+                part = np.bincount(np.frombuffer(ids.as_buffer(), f"<u{width}"))
                 if len(part) > len(total):
                     total = np.pad(total, (0, len(part) - len(total)))
                 total[: len(part)] += part
@@ -253,7 +265,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
         size = 0
         for batch in batches:
             for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
-                held.append((doc, np.frombuffer(ids.as_py(), "<u4")))
+                held.append((doc, np.frombuffer(ids.as_py(), f"<u{width}")))
                 size += len(held[-1][1])
                 if size >= BLOCK_IDS:
                     yield close()
