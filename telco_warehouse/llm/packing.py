@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..operators.storage import stored
 from .tables import queue_positions
-from .tokens import with_ids
+from .tokens import id_step
 
 
 def served(before: np.ndarray, after: np.ndarray, sequences: int, number: np.ndarray) -> np.ndarray:
@@ -79,7 +79,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 4096, doc_id:
     (its end id remains), and NULL sources are one source.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.col(text).alias("text"))
-    placed = queue_positions(with_ids(rows, tokenizer, "text", end_id), "source", "n_tokens", "at", "token-queues")
+    placed = queue_positions(rows, "source", "n_tokens", "at", "token-queues", first=id_step(rows, tokenizer, "text", end_id))
     sizes = placed.groupBy("source").agg(F.sum("n_tokens").alias("n"))
     upto = F.sum("n").over(Window.orderBy(F.col("source").asc_nulls_first()))  # one row per source
     shares = stored(sizes.select(F.col("source").alias("queue"), (upto - F.col("n")).alias("before"), upto.alias("after")), "source-shares")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from ..operators.storage import stored
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: A step over Arrow batches, as ``mapInArrow`` takes it.
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 #: The six ASCII white-space characters, x20 and x09 to x0D.
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
@@ -37,7 +39,7 @@ def text_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def queue_positions(df: DataFrame, key: str, weight: str, position: str, label: str) -> DataFrame:
+def queue_positions(df: DataFrame, key: str, weight: str, position: str, label: str, first: tuple[Step, T.StructType] | None = None) -> DataFrame:
     """``df`` with ``position``: the summed ``weight`` of all rows before this
     one in the queue of its ``key`` (NULL keys form one queue).
 
@@ -45,14 +47,20 @@ def queue_positions(df: DataFrame, key: str, weight: str, position: str, label:
     which fixes the order, and the tasks' totals per key (one row per task and
     key) then shift every task's numbers.  No queue is ever gathered in one
     place, so a key may hold any share of the rows.
+
+    ``first`` is a step that makes the rows from ``df``, with the schema it
+    gives.  It runs in the same Python worker as the numbering, so a step that
+    holds much memory does not get a second worker beside it.
     """
+    make, made = first or (iter, df.schema)
+    columns = made.names
     task, before = unused_name(df, "_task"), unused_name(df, "_before")
-    schema = T.StructType([*df.schema.fields, T.StructField(task, T.IntegerType()), T.StructField(before, T.LongType())])
+    schema = T.StructType([*made.fields, T.StructField(task, T.IntegerType()), T.StructField(before, T.LongType())])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: dict = {}
         me = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in make(batches):
             if not batch.num_rows:
                 continue
             keys = batch.column(key).dictionary_encode(null_encoding="encode")
@@ -76,4 +84,4 @@ def queue_positions(df: DataFrame, key: str, weight: str, position: str, label:
     earlier = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     shift = stored(totals.select("t", "k", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shift")), f"{label}-shift")
     joined = rows.join(shift, (rows[task] == shift["t"]) & rows[key].eqNullSafe(shift["k"]))
-    return joined.select(*(rows[c] for c in df.columns if c != position), (rows[before] + shift["shift"]).alias(position))
+    return joined.select(*(rows[c] for c in columns if c != position), (rows[before] + shift["shift"]).alias(position))

@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ..operators.storage import stored
+from .tables import Step
 
 #: Longest code in bits; 2 ** 18 table entries decode any id in one look-up.
 MAX_BITS = 18
@@ -113,9 +115,10 @@ def encoder(definition: str, end_id: int | None) -> Encoder:
     return _encoders[key]
 
 
-def with_ids(docs: DataFrame, tokenizer: str, text: str, end_id: int | None, ids: str = "ids", count: str = "n_tokens", width: int = 4) -> DataFrame:
-    """``docs`` with ``ids`` (``width`` bytes each, lowest first, closed by
-    ``end_id``) in place of ``text``, and their number.  NULL is the empty text.
+def id_step(docs: DataFrame, tokenizer: str, text: str, end_id: int | None, ids: str = "ids", count: str = "n_tokens", width: int = 4) -> tuple[Step, T.StructType]:
+    """A step over ``docs`` that puts ``ids`` (``width`` bytes each, lowest
+    first, closed by ``end_id``) and their number in place of ``text``, and the
+    schema of what it gives.  NULL is the empty text.
 
     ``tokenizer`` is a definition file on the driver; tasks get its content.
     """
@@ -135,7 +138,7 @@ def with_ids(docs: DataFrame, tokenizer: str, text: str, end_id: int | None, ids
                     found = [np.frombuffer(i, "<u4").astype(f"<u{width}").tobytes() for i in found]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(found, pa.binary()), sizes], names=schema.names)
 
-    return docs.select(*others, text).mapInArrow(encode, schema)
+    return encode, schema
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -224,7 +227,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     width = 2 if max(end_id, Tokenizer.from_file(tokenizer).get_vocab_size()) < 1 << 16 else 4
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    encoded = stored(with_ids(rows, tokenizer, "text", end_id, width=width), "token-ids")
+    encoded = stored(rows.mapInArrow(*id_step(rows, tokenizer, "text", end_id, width=width)), "token-ids")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
