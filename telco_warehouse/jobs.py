@@ -196,14 +196,27 @@ def source_frames(spark: SparkSession, root: str, names=None) -> dict[str, DataF
     return {n: src.table(n) for n in (names or schemas.SOURCES)}
 
 
-def load_from_database(wh: Warehouse, url: str, properties: dict[str, str], num_partitions: int = 8) -> DataFrame:
-    """Land all eight source tables straight from the operational database
-    (parallel range reads on integer keys), with the usual key and length
-    checks; one report row per table."""
+def load_from_database(
+    wh: Warehouse,
+    url: str,
+    properties: dict[str, str],
+    num_partitions: int = 8,
+    predicates: dict[str, list[str]] | None = None,
+) -> DataFrame:
+    """Land all eight source tables straight from the operational database,
+    with the usual key and length checks; one report row per table.
+
+    Integer keys are read in parallel ranges; ``predicates`` splits the reads
+    of other tables (see :func:`~.sources.read_database_tables`).  Every table
+    is read once, into storage, and checked there: a live database may change
+    between two reads.
+    """
     from .sources import read_database_tables
 
-    frames = read_database_tables(wh.spark, url, properties, num_partitions=num_partitions)
-    return load_tables(wh, frames, schemas.LOOKUPS + schemas.HISTORY)
+    frames = read_database_tables(wh.spark, url, properties, num_partitions=num_partitions, predicates=predicates)
+    copies = wh.stage_many({f"{name}_extract": df for name, df in frames.items()})
+    read = {n: wh.spark.read.schema(df.schema).parquet(copies[f"{n}_extract"][0]) for n, df in frames.items()}
+    return load_tables(wh, read, schemas.LOOKUPS + schemas.HISTORY)
 
 
 def feed_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -214,17 +227,25 @@ def feed_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: src.table(n) for n in schemas.FEEDS}
 
 
-def warehouse_state(wh: Warehouse) -> WarehouseState:
-    r = wh.read
+def csv_feed_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four change feeds as delivered: ``<root>/<feed>/batch_date=.../*.csv``."""
+    from .sources import read_feed_folders
+
+    return {n: read_feed_folders(spark, root, spec) for n, spec in schemas.FEEDS.items()}
+
+
+def warehouse_state(wh: Warehouse, lookups: Warehouse | None = None) -> WarehouseState:
+    """The tables that the daily run starts from; lookups may come from another state."""
+    r, look = wh.read, (lookups or wh).read
     return WarehouseState(
         subscriber=r("subscriber"),
         address=r("address"),
         complaint=r("complaint"),
         staff=r("staff"),
-        city=r("city"),
-        country=r("country"),
-        plan_prepaid=r("plan_prepaid"),
-        plan_postpaid=r("plan_postpaid"),
+        city=look("city"),
+        country=look("country"),
+        plan_prepaid=look("plan_prepaid"),
+        plan_postpaid=look("plan_postpaid"),
         final_subscriber=r(schemas.SUBSCRIBER_DETAILS.name),
         final_complaint=r(schemas.COMPLAINT_DETAILS.name),
     )
@@ -236,11 +257,53 @@ def feed_folders(feeds: dict[str, DataFrame]) -> list[_dt.date]:
     return sorted(r["batch_date"] for r in dates.collect())
 
 
+#: How many rows of each feed and folder the warehouse has taken in.
+DELIVERED = "delivered_rows"
+DELIVERED_SCHEMA = "feed string, batch_date date, n bigint"
+Delivered = dict[tuple[str, _dt.date], int]
+
+
+def delivered_rows(feeds: dict[str, DataFrame]) -> Delivered:
+    """Rows per feed and folder (one number for each)."""
+    parts = [f.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("feed"), "batch_date", "n") for name, f in feeds.items()]
+    return {(r["feed"], r["batch_date"]): r["n"] for r in reduce(DataFrame.unionByName, parts).collect()}
+
+
+def recorded_rows(wh: Warehouse) -> Delivered:
+    """What :func:`delivered_rows` gave when the folders were processed."""
+    return {(r["feed"], r["batch_date"]): r["n"] for r in wh.read(DELIVERED).collect()} if wh.has(DELIVERED) else {}
+
+
+def late_folders(wh: Warehouse, delivered: Delivered) -> set[_dt.date]:
+    """Folders that hold rows which ``wh`` lacks although it has processed them
+    or a later one."""
+    known, done = recorded_rows(wh), wh.processed_folders
+    newest = max(done, default="")
+    return {d for (feed, d), n in delivered.items() if d.isoformat() <= newest and n > known.get((feed, d), 0)}
+
+
+def state_before_late_rows(wh: Warehouse, delivered: Delivered, late: set[_dt.date]) -> tuple[Warehouse, _dt.date]:
+    """The newest committed state that lacks no late row, and the first folder
+    to process again on top of it."""
+    while late:
+        first = min(late)
+        past = wh.before_folder(first.isoformat())
+        late = late_folders(past, delivered)
+    missing = sorted({d for (feed, d), n in recorded_rows(wh).items() if d >= first and delivered.get((feed, d), 0) < n})
+    if missing:
+        raise ValueError(
+            f"rows arrived late for folder {first}; to process it and the later ones again, "
+            f"pass all their rows (some of {missing[0]} are missing)"
+        )
+    return past, first
+
+
 def export_missing_reports(wh: Warehouse, reports_root: str, step: Callable[[str], None] = lambda name: None) -> None:
     """Export the committed report of every processed folder that has none yet.
 
     A stop between an export and its mark leaves a finished file, which is
-    recognised and not written again; an unfinished one is replaced."""
+    recognised and not written again.  A report stays as it was sent when late
+    rows change its day; ``revenue_snapshots`` has the corrected figures."""
     missing = sorted(wh.processed_folders - wh.reported_folders)
     if not missing or not wh.has("revenue_snapshots"):
         return
@@ -253,7 +316,7 @@ def export_missing_reports(wh: Warehouse, reports_root: str, step: Callable[[str
             finished = False
         if not finished:
             day = snapshots.where(F.col("batch_date") == F.lit(date).cast("date")).drop("batch_date")
-            export_report(day, reports_root, date, mode="overwrite")
+            export_report(day, reports_root, date)
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         for date, done in [(d, pool.submit(export, d)) for d in missing]:
@@ -262,86 +325,64 @@ def export_missing_reports(wh: Warehouse, reports_root: str, step: Callable[[str
     wh.mark_reported(set(missing))
 
 
-def run_daily(
+def _process_folders(
     wh: Warehouse,
     feeds: dict[str, DataFrame],
-    reports_root: str | None = None,
-    *,
-    folders_per_commit: int | None = None,
-    on_step: Callable[[str], None] | None = None,
-) -> DataFrame:
-    """Process every feed folder not yet processed, in ascending date order.
-
-    For the folders of one commit it lands the four feeds, sets invalid feed
-    rows aside into ``<feed>_quarantine``, compacts the enriched subscriber
-    changes into final subscriber details and the rebuilt complaints into
-    final complaint details, and exports each folder's revenue report under
-    its date.  Landing and final tables receive only their changed rows, as
-    change versions merged on read; every ``max_deltas`` runs (or when the
-    changes grow large) a run writes them whole again, folding the changes.
-    All of it becomes visible in one commit that also records the
-    folders as processed, so a run stopped anywhere can simply be started
-    again: it resumes at the first unprocessed folder, and a half-done commit is
-    redone from the unchanged previous state.  Reports are exported from what
-    is committed, once for each folder.
-
-    ``folders_per_commit`` bounds how many folders share one commit (default:
-    all pending folders at once, the cheapest); ``on_step`` is called with
-    the name of each finished step.
-    """
-    step = on_step or (lambda name: None)
-    done = wh.processed_folders
-    pending = [d for d in feed_folders(feeds) if d.isoformat() not in done]
-    if pending and done and pending[0].isoformat() < max(done):
-        raise ValueError(
-            f"folder {pending[0].isoformat()} arrived after the later folder {max(done)} was processed; "
-            "folders must be processed in date order"
-        )
-    if reports_root is not None:
-        export_missing_reports(wh, reports_root, step)
-    size = folders_per_commit or max(len(pending), 1)
-    for i in range(0, len(pending), size):
-        chunk = pending[i : i + size]
-        part = {n: f.where(F.col("batch_date").isin(chunk)) for n, f in feeds.items()}
-        replay = FolderReplay(warehouse_state(wh), part)
-        # The enriched subscriber changes feed two outputs and the rebuilt
-        # complaints are both size-checked and written; keep them in executor
-        # memory (spilling to disk) for this commit only.
-        cached = [
-            replay.subscriber_candidates.persist(StorageLevel.MEMORY_AND_DISK),
-            replay.complaint_candidates.persist(StorageLevel.MEMORY_AND_DISK),
-        ]
+    chunk: list[_dt.date],
+    delivered: Delivered,
+    step: Callable[[str], None],
+    past: Warehouse | None = None,
+) -> None:
+    """Apply the folders of ``chunk`` and commit them (see :func:`run_daily`).
+
+    With ``past``, an earlier state of ``wh``, they start from that one, and
+    every table is written whole to replace what followed it."""
+    before = past or wh
+
+    def fold(name: str) -> bool:
+        return past is not None or wh.needs_folding(name)
+
+    part = {n: f.where(F.col("batch_date").isin(chunk)) for n, f in feeds.items()}
+    replay = FolderReplay(warehouse_state(before, wh), part)
+    # The enriched subscriber changes feed two outputs and the rebuilt
+    # complaints are both size-checked and written; keep them in executor
+    # memory (spilling to disk) for this commit only.
+    cached = [
+        replay.subscriber_candidates.persist(StorageLevel.MEMORY_AND_DISK),
+        replay.complaint_candidates.persist(StorageLevel.MEMORY_AND_DISK),
+    ]
+    try:
         frames: dict[str, DataFrame] = {}
         changed: dict[str, tuple[DataFrame, str]] = {}
         for name in ("subscriber", "address", "complaint", "staff"):
-            if wh.needs_folding(name):
+            if fold(name):
                 frames[name] = replay.landing(name)
             else:
                 changed[name] = (replay.landing_changes(name), schemas.SOURCES[name].key)
         for feed_name in schemas.FEEDS:
             rejected = replay.tagged(feed_name).where(F.col("reason") != F.lit(ACCEPTED))
             q_name = feed_name + "_quarantine"
-            if not wh.has(q_name):
+            if not before.has(q_name):
                 frames[q_name] = rejected
-            elif wh.needs_folding(q_name):
-                frames[q_name] = wh.read(q_name).unionByName(rejected)
+            elif fold(q_name):
+                frames[q_name] = before.read(q_name).unionByName(rejected)
             else:
                 changed[q_name] = (rejected, None)
         sd, cd = schemas.SUBSCRIBER_DETAILS, schemas.COMPLAINT_DETAILS
-        if wh.needs_folding(sd.name):
+        if fold(sd.name):
             frames[sd.name] = replay.final_subscriber_details()
         else:
             changed[sd.name] = (replay.final_subscriber_changes(), sd.key)
-        if wh.needs_folding(cd.name):
+        if fold(cd.name):
             frames[cd.name] = replay.final_complaint_details()
         else:
             changed[cd.name] = (replay.final_complaint_changes(), cd.key)
         # The report after every folder, kept for all folders ever processed.
         snapshots = replay.revenue_snapshots(chunk)
-        if not wh.has("revenue_snapshots"):
+        if not before.has("revenue_snapshots"):
             frames["revenue_snapshots"] = snapshots
-        elif wh.needs_folding("revenue_snapshots"):
-            frames["revenue_snapshots"] = wh.read("revenue_snapshots").unionByName(snapshots)
+        elif fold("revenue_snapshots"):
+            frames["revenue_snapshots"] = before.read("revenue_snapshots").unionByName(snapshots)
         else:
             changed["revenue_snapshots"] = (snapshots, None)
         with ThreadPoolExecutor(max_workers=8) as pool:
@@ -354,10 +395,64 @@ def run_daily(
         # The running report: as it stands after the last folder of the commit.
         latest = stored.where(F.col("batch_date") == F.lit(chunk[-1]))
         versions["revenue_report"] = wh.stage("revenue_report", latest.drop("batch_date"))
+        known = recorded_rows(before) | {k: n for k, n in delivered.items() if k[1] in chunk}
+        rows = wh.spark.createDataFrame([(*k, n) for k, n in known.items()], DELIVERED_SCHEMA)
+        versions[DELIVERED] = wh.stage(DELIVERED, rows.coalesce(1))
         wh.commit(versions, folders={d.isoformat() for d in chunk}, changes=changes)
+    finally:
         for df in cached:
             df.unpersist()
-        step("commit")
+    step("commit")
+
+
+def run_daily(
+    wh: Warehouse,
+    feeds: dict[str, DataFrame],
+    reports_root: str | None = None,
+    *,
+    folders_per_commit: int | None = None,
+    on_step: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Process every feed folder not yet processed, in ascending date order.
+
+    For the folders of one commit it lands the four feeds, sets invalid feed
+    rows aside into ``<feed>_quarantine``, compacts the enriched subscriber
+    changes into final subscriber details and the rebuilt complaints into
+    final complaint details, and exports each folder's revenue report under
+    its date.  Landing and final tables receive only their changed rows, as
+    change versions merged on read; every ``max_deltas`` runs (or when the
+    changes grow large) a run writes them whole again, folding the changes.
+    All of it becomes visible in one commit that also records the
+    folders as processed, so a run stopped anywhere can simply be started
+    again: it resumes at the first unprocessed folder, and a half-done commit is
+    redone from the unchanged previous state.  Reports are exported from what
+    is committed, once for each folder.
+
+    Rows that arrive for a folder already processed (or a whole folder that
+    does) are noticed by the row counts kept with each commit.  That folder and
+    all later ones are then processed again from the state before it, in one
+    commit, so the outcome is that of a delivery on time.  ``feeds`` must then
+    hold all rows of those folders.  Lookups are taken as they are now; a
+    landing table loaded anew in between has to be loaded again.
+
+    ``folders_per_commit`` bounds how many folders share one commit (default:
+    all pending folders at once, the cheapest); ``on_step`` is called with
+    the name of each finished step.
+    """
+    step = on_step or (lambda name: None)
+    delivered = delivered_rows(feeds)
+    late = late_folders(wh, delivered)
+    if late:
+        past, first = state_before_late_rows(wh, delivered, late)
+        again = sorted({d for _, d in delivered if d >= first})
+        _process_folders(wh, feeds, again, delivered, step, past)
+    done = wh.processed_folders
+    pending = sorted({d for _, d in delivered if d.isoformat() not in done})
+    if reports_root is not None:
+        export_missing_reports(wh, reports_root, step)
+    size = folders_per_commit or max(len(pending), 1)
+    for i in range(0, len(pending), size):
+        _process_folders(wh, feeds, pending[i : i + size], delivered, step)
         if reports_root is not None:
             export_missing_reports(wh, reports_root, step)
     return wh.read(schemas.SUBSCRIBER_DETAILS.name)

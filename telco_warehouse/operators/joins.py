@@ -49,3 +49,15 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, key: str, max_rows: int =
     if is_bounded(distinct, max_rows):
         return big.join(F.broadcast(distinct), on=key, how="left_semi").select(*big.columns), True
     return big, False
+
+
+def left_join_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """``one`` left-joined with ``many`` on ``key``, for a ``many`` that may hold
+    most of its rows under one key.
+
+    Adaptive execution splits a hot key only on the preserved side of an outer
+    join.  An inner join splits on both, so the rows without a match are added
+    by a join of their own, which reads nothing but the keys of ``many``.
+    """
+    alone = one.join(many.select(key), on=key, how="left_anti")
+    return one.join(many, on=key, how="inner").unionByName(alone, allowMissingColumns=True)

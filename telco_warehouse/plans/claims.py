@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dash_joined
+from ..operators.joins import left_join_many
 
 
 def patient_claims(patient: DataFrame, claims: DataFrame, country_name: str) -> DataFrame:
@@ -21,7 +22,7 @@ def patient_claims(patient: DataFrame, claims: DataFrame, country_name: str) ->
     any part is.
     """
     chosen = patient.where(F.upper("country") == F.upper(F.lit(country_name)))
-    joined = chosen.join(claims.select("pid", "amt", "status"), on="pid", how="left")
+    joined = left_join_many(chosen, claims.select("pid", "amt", "status"), "pid")
     return joined.select(
         F.col("id").alias("patientid"),
         F.col("name").alias("patientname"),

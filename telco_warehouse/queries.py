@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from . import jobs, schemas
 from .functions import dash_joined
-from .operators.joins import is_bounded
+from .operators.joins import is_bounded, left_join_many
 from .plans import changes, complaints, details, feeds, quality, replay, reports
 from .sources import SourceSet
 from .sources import files
@@ -100,7 +100,7 @@ def country_subscriber_complaints(spark: SparkSession, root: str, country_name:
         F.col("regarding").alias("complaintreg"),
         "status",
     )
-    out = per.join(comp, on="subscriberid", how="left")
+    out = left_join_many(per, comp, "subscriberid")
     wh = Warehouse.fresh(spark, "country_complaints")
     return wh.write("country_subscriber_complaints", out)
 

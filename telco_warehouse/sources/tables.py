@@ -9,6 +9,7 @@ a column that drifts in type fails loudly instead of leaking into a report.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,11 +71,18 @@ def read_feed_folders(spark: SparkSession, root: str, spec: TableSpec) -> DataFr
     """Read every daily CSV folder of a feed with its explicit schema.
 
     Folders are named ``batch_date=YYYY-MM-DD``; the date comes from the
-    folder name, never from the file contents.
+    folder name, never from the file contents.  A feed that delivered no folder
+    at all has no rows.  Values may hold line breaks, so a file is read by one
+    task: large deliveries should come in several files a day.
     """
     base = TableSpec(spec.name, tuple(c for c in spec.columns if c.name != "batch_date"), spec.key, spec.version)
     schema = base.schema.add("batch_date", schemas.DATE)
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(f"{root.rstrip('/')}/{spec.name}")
+    try:
+        return spark.read.options(**CSV_OPTIONS).schema(schema).csv(f"{root.rstrip('/')}/{spec.name}")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_csv_folder(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:

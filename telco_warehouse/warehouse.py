@@ -30,6 +30,7 @@ version it started on, and clean-up is left to the operator.
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 import time
@@ -104,10 +105,11 @@ class Warehouse:
         return cls(spark, root, database=f"tw_{re.sub(r'[^a-z0-9_]', '_', label.lower())}_{token}")
 
     # -- state -------------------------------------------------------------
-    def _load(self):
+    def _load(self, seq: int | None = None):
+        """The state that commit ``seq`` recorded, the newest one by default."""
         try:
             log = self.spark.read.schema(_LOG_READ_SCHEMA).json(f"{self.root}/_log")
-            rows = log.where(log.seq == log.agg({"seq": "max"}).first()[0]).collect()
+            rows = log.where(log.seq == (log.agg({"seq": "max"}).first()[0] if seq is None else seq)).collect()
         except (AnalysisException, TypeError):
             return 0, {}, {}, set()
         if not rows:
@@ -136,6 +138,17 @@ class Warehouse:
         """Processed folders whose report has been exported."""
         return {f.removeprefix(REPORT) for f in self._folders if f.startswith(REPORT)}
 
+    def before_folder(self, folder: str) -> "Warehouse":
+        """The tables as last committed before ``folder`` or a later one was
+        processed, to read from only."""
+        log = self.spark.read.schema(_LOG_READ_SCHEMA).json(f"{self.root}/_log")
+        processed = F.when((F.col("kind") == "folder") & ~F.startswith("name", F.lit(REPORT)), F.col("name"))
+        per_commit = log.groupBy("seq").agg(F.max(processed).alias("newest"))
+        seq = per_commit.where(F.col("newest").isNull() | (F.col("newest") < folder)).agg(F.max("seq")).first()[0]
+        past = copy.copy(self)
+        _, past._tables, past._deltas, past._folders = self._load(seq)
+        return past
+
     def mark_reported(self, folders: set[str]) -> None:
         self.commit({}, folders={REPORT + f for f in folders})
 

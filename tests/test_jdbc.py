@@ -27,7 +27,7 @@ def test_database_tables_land_like_the_snapshot(spark, sf0001, tmp_path):
         assert frames[name].schema == schemas.SOURCES[name].schema
         assert spark_rows(frames[name]) == spark_rows(src.table(name))
     from_db = Warehouse.fresh(spark, "from_db")
-    report = spark_rows(jobs.load_from_database(from_db, url, PROPS, num_partitions=4))
+    report = spark_rows(jobs.load_from_database(from_db, url, PROPS, num_partitions=4, predicates={"address": ranges}))
     from_files = Warehouse.fresh(spark, "from_files")
     expected = spark_rows(jobs.load_tables(from_files, jobs.source_frames(spark, sf0001), schemas.LOOKUPS + schemas.HISTORY))
     assert report == expected

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from brute_force import run as loop_run
+from pyspark.sql import functions as F
 from support import duck, normalized, spark_rows
 
 from telco_warehouse import jobs, schemas
@@ -119,3 +120,27 @@ def test_changes_fold_into_the_base_without_changing_results(spark, sf0001, both
     assert spark_rows(spark.table(folding.view_name("revenue_snapshots")).select(*history.columns)) == normalized(reports)
     quarantined = folding.read("subscriber_delta_quarantine").count()
     assert quarantined == straight.read("subscriber_delta_quarantine").count()
+
+
+def test_late_rows_count_as_if_on_time(spark, odd, both):
+    if both[0] != odd:
+        pytest.skip("checked once, on the odd copy")
+    _, straight, _ = both
+    wh = Warehouse.fresh(spark, "late_test")
+    jobs.initial_warehouse_build(wh, jobs.source_frames(spark, odd))
+    feeds = jobs.feed_frames(spark, odd)
+    folders = jobs.feed_folders(feeds)
+    # Three deliveries: without one whole folder and all Mondays' addresses, then without that folder, then all.
+    some = {n: f.where(F.col("batch_date") != folders[5]) for n, f in feeds.items()}
+    first = some | {"address_delta": some["address_delta"].where(F.dayofweek("batch_date") != 2)}
+    for delivery in (first, some, feeds):
+        jobs.run_daily(wh, delivery)
+    for name in ("subscriber", "address", "complaint", "staff", "subscriber_details", "complaint_details",
+                 "revenue_snapshots", "subscriber_delta_quarantine", "delivered_rows"):
+        assert spark_rows(wh.read(name)) == spark_rows(straight.read(name)), name
+    paths = {n: wh.path(n) for n in wh.tables}
+    jobs.run_daily(wh, feeds)
+    assert {n: wh.path(n) for n in wh.tables} == paths
+    with pytest.raises(ValueError, match="arrived late"):
+        day = {n: f.where(F.col("batch_date") == folders[0]) for n, f in feeds.items()}
+        jobs.run_daily(wh, {n: f.unionByName(f) for n, f in day.items()})
