@@ -107,6 +107,13 @@ class Page:
         if at < len(source):
             self.pieces.append((open_tags[-1][1], source[at:]))
 
+    def sizes(self) -> list[int]:
+        """The length of each slot's text."""
+        out = [0] * len(self.slots)
+        for slot, text in self.pieces:
+            out[slot] += 0 if text.isspace() else len(text)
+        return out
+
     def layout(self) -> str:
         return " ".join(f"{parent}/{label}" for parent, label in self.slots[1:])
 
@@ -154,14 +161,41 @@ def align(slots: list[tuple[int, str]], model: list[tuple[int, str]]) -> dict[in
     return pairs
 
 
-def article_slot(slots: list[tuple[int, str]], weights: list[int]) -> int:
+def dull_slots(slots: list[tuple[int, str]], weights: list[int]) -> list[bool]:
+    """Which slots hold no article text, by their element or a word of its names.
+
+    A word as in ``<body class="has-sidebar">`` says nothing about an element
+    that holds half of the weight in ``article`` and ``main`` elements, or half
+    of all weight if there are none.  For this, text counts a quarter for each
+    such word around it, so that long comments do not outweigh the article.
+    """
+    never, words, marked = [False] * len(slots), [0] * len(slots), [False] * len(slots)
+    total, in_marked = [0.0] * len(slots), [0.0] * len(slots)
+    for i, (parent, label) in enumerate(slots[1:], 1):
+        tag = label.partition(".")[0]
+        never[i] = never[parent] or tag in NO_ARTICLE
+        words[i] = words[parent] + has_dull_name(label)
+        marked[i] = marked[parent] or tag in ("article", "main")
+    for i in range(len(slots) - 1, -1, -1):
+        if not never[i]:
+            own = weights[i] / 4 ** words[i]
+            total[i] += own
+            in_marked[i] += own if marked[i] else 0
+            if i:
+                total[slots[i][0]] += total[i]
+                in_marked[slots[i][0]] += in_marked[i]
+    held = in_marked if in_marked[0] else total
+    dull = never
+    for i, (parent, label) in enumerate(slots[1:], 1):
+        dull[i] = never[i] or dull[parent] or (has_dull_name(label) and not 2 * held[i] >= held[0] > 0)
+    return dull
+
+
+def article_slot(slots: list[tuple[int, str]], weights: list[int], dull: list[bool]) -> int:
     """The slot of the article: an ``article`` or ``main`` element if there is
     one, else the smallest element with 70% of the weight of all that may hold
     article text."""
-    dull, total = [False] * len(slots), list(weights)
-    for i, (parent, label) in enumerate(slots):
-        dull[i] = parent >= 0 and (dull[parent] or is_dull(label))
-        total[i] = 0 if dull[i] else total[i]
+    total = [0 if d else w for w, d in zip(weights, dull, strict=True)]
     for i in range(len(slots) - 1, 0, -1):
         total[slots[i][0]] += total[i]
     for tag in ("article", "main"):
@@ -174,25 +208,24 @@ def article_slot(slots: list[tuple[int, str]], weights: list[int]) -> int:
     return at
 
 
-def is_dull(label: str) -> bool:
-    tag, *names = label.split(".")
-    return tag in NO_ARTICLE or not NO_ARTICLE_WORDS.isdisjoint(names)
+def has_dull_name(label: str) -> bool:
+    return not NO_ARTICLE_WORDS.isdisjoint(label.split(".")[1:])
 
 
-def article_text(page: Page, model: list[tuple[int, str]], article: int, template: set[int]) -> str:
+def article_text(page: Page, model: list[tuple[int, str]], dull: list[bool], article: int, template: set[int]) -> str:
     """The page's text in the slots that match the host's article, without the
     template's own words and dull elements inside it."""
     pairs = align(page.slots, model)
     inside = [False] * len(page.slots)
+    sizes = page.sizes()
+    own_dull = dull_slots(page.slots, sizes)
     if article not in pairs.values():  # a page of another kind
-        sizes = [0] * len(page.slots)
-        for slot, text in page.pieces:
-            sizes[slot] += len(text)
-        own = article_slot(page.slots, sizes)
+        own = article_slot(page.slots, sizes, own_dull)
     else:
         own = next(i for i, j in pairs.items() if j == article)
-    for i, (parent, label) in enumerate(page.slots):
-        inside[i] = i == own or (parent >= 0 and inside[parent] and not is_dull(label))
+        own_dull = [dull[pairs[i]] if i in pairs else d for i, d in enumerate(own_dull)]
+    for i, (parent, _) in enumerate(page.slots):
+        inside[i] = i == own or (parent >= 0 and inside[parent] and not own_dull[i])
     kept = [text for slot, text in page.pieces if inside[slot] and (text == " " or pairs.get(slot) not in template)]
     return " ".join(markup.unescape("".join(kept)).split())
 
@@ -266,7 +299,8 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", output: st
                     for f in facts:
                         weights[f["at"]] = f["weight"]
                     fixed = {f["at"] for f in facts if f["fixed"] and tree[f["at"]][1].partition(".")[0] not in PROSE}
-                    known[name] = tree, article_slot(tree, weights), fixed
+                    dull = dull_slots(tree, weights)
+                    known[name] = tree, dull, article_slot(tree, weights, dull), fixed
                 texts.append(article_text(Page(source.as_py() or ""), *known[name]))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.string())], names=[*others, output])
 

@@ -110,6 +110,27 @@ def test_articles_come_without_the_rest_of_the_page(spark):
     assert (got[100], got[101], got[102], got[103]) == ("", "", "plain <text", "")
 
 
+def texts_of_pages(spark, sources: dict[str, list[str]]) -> dict[str, list[str]]:
+    """The main text of every page, by host."""
+    rows = [(i, f"http://{host}/{i}", source) for host, found in sources.items() for i, source in enumerate(found)]
+    got = pages.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    texts = {(r["url"].split("/")[2], r["page_id"]): r["main_text"] for r in got}
+    return {host: [texts[host, i] for i in range(len(found))] for host, found in sources.items()}
+
+
+def test_names_of_outer_elements_do_not_exclude_the_article(spark):
+    # Made-up pages.
+    story = "<h1>Title {i}</h1><p>Story {i} of some length</p>"
+    kinds = {
+        "body.org": f"<body class='has-sidebar'><article>{story}</article><div class='sidebar'>Side {{i}}</div></body>",
+        "wrapper.org": f"<body><div class='page-with-comments'><div class='text'>{story}</div><div class='comments'>First comment {{i}}</div></div></body>",
+        "article.org": f"<body><article class='post tag-notice'>{story}</article><div id='comments'><article class='comment'>{'Much said {i} ' * 9}</article></div></body>",
+    }
+    got = texts_of_pages(spark, {host: [page.replace("{i}", str(i)) for i in range(12)] for host, page in kinds.items()})
+    for host in kinds:
+        assert got[host] == [f"Title {i} Story {i} of some length" for i in range(12)]
+
+
 def test_empty_tables_stay_empty(nothing, spark):
     assert shards.balanced_shards(nothing, "text", "doc_id").count() == 0
     assert packing.pack_sequences(nothing, TOKENIZER).count() == 0
