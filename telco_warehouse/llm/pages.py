@@ -3,9 +3,10 @@
 Pages of one host are filled into the same template.  Every page is reduced to
 a tree of slots (elements of the same kind under one parent are one slot), and
 the trees of a host are aligned with its most common one by simple tree
-matching.  A slot with the same text on all pages belongs to the template; the
-slots that vary hold content, and the smallest element with most of the
-varying text outside menus, adverts and the like is the article.
+matching.  A slot with the same text on pages that differ elsewhere belongs to
+the template, while copies of a page say nothing about it; the slots that vary
+hold content, and the smallest element with most of the varying text outside
+menus, adverts and the like is the article.
 
 Pages meet only in one row per host and layout, so a host may have any number
 of pages; each page is then read again with its host's wrapper beside it.
@@ -46,8 +47,12 @@ NO_ARTICLE_WORDS = set(
 )
 #: Elements whose text is prose even if all pages of a host share it.
 PROSE = set("article blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li main p pre td".split())
-#: A slot's text counts as part of the template if at least this many pages share it.
+#: A slot's text counts as part of the template if at least this many pages share it ...
 TEMPLATE_PAGES = 8
+#: ... and these pages have at least this many different texts.
+TEMPLATE_TEXTS = 5
+#: Pages that share more than this many times the text in which they differ are copies with small changes.
+COPIES_SHARE = 4
 
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -208,6 +213,21 @@ def article_slot(slots: list[tuple[int, str]], weights: list[int], dull: list[bo
     return at
 
 
+def shared_slots(slots: list[tuple[int, str]], facts: list[dict]) -> set[int]:
+    """The slots with one text on pages that differ elsewhere; none if the
+    pages are copies, or nearly so."""
+    chars = [0] * len(slots)
+    for f in facts:
+        chars[f["at"]] = f["chars"]
+    dull = dull_slots(slots, chars)
+    same = {f["at"] for f in facts if f["same"] and f["texts"] > 1}
+    shared = sum(c for i, c in enumerate(chars) if i in same and not dull[i])
+    varying = sum(c for i, c in enumerate(chars) if i not in same and not dull[i])
+    # A few pages may also be versions of one page, so they must differ in more.
+    many = any(f["pages"] >= TEMPLATE_PAGES and f["texts"] >= TEMPLATE_TEXTS for f in facts)
+    return same if shared <= varying * (COPIES_SHARE if many else 1) else set()
+
+
 def has_dull_name(label: str) -> bool:
     return not NO_ARTICLE_WORDS.isdisjoint(label.split(".")[1:])
 
@@ -250,18 +270,21 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", output: st
                 for slot, text in page.pieces:
                     texts[slot].append(text)
                 words = [" ".join("".join(t).split()) for t in texts]
-                stats = seen.setdefault((name, page.layout()), [0, *([None, None, 0] for _ in words)])
+                dull = dull_slots(page.slots, [len(w) for w in words])
+                # One of 63 bits for the page's text: as many bits as pages have different texts, or a few less.
+                bit = 1 << crc32("\n".join(w for w, d in zip(words, dull, strict=True) if w and not d).encode()) % 63
+                stats = seen.setdefault((name, page.layout()), [0, *([None, None, 0, 0] for _ in words)])
                 stats[0] += 1
                 for stat, text in zip(stats[1:], words, strict=True):
                     mark = crc32(text.encode())
-                    stat[:] = [mark if stat[0] is None else min(stat[0], mark), mark if stat[1] is None else max(stat[1], mark), stat[2] + len(text)]
+                    stat[:] = [mark if stat[0] is None else min(stat[0], mark), mark if stat[1] is None else max(stat[1], mark), stat[2] + len(text), stat[3] | bit]
             rows = [(h, layout, s[0], i, *x) for (h, layout), s in seen.items() for i, x in enumerate(s[1:])]
             yield pa.RecordBatch.from_pylist([dict(zip(fields, r, strict=True)) for r in rows], schema=kinds)
 
-    fields = ["host", "layout", "pages", "slot", "low", "high", "chars"]
+    fields = ["host", "layout", "pages", "slot", "low", "high", "chars", "texts"]
     kinds = pa.schema([(f, pa.string() if f in ("host", "layout") else pa.int64()) for f in fields])
-    seen = pages.select(host, html).mapInArrow(survey, "host string, layout string, pages long, slot long, low long, high long, chars long")
-    total = [F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"), F.sum("chars").alias("chars")]
+    seen = pages.select(host, html).mapInArrow(survey, "host string, layout string, pages long, slot long, low long, high long, chars long, texts long")
+    total = [F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"), F.sum("chars").alias("chars"), F.bit_or("texts").alias("texts")]
     layouts = stored(seen.groupBy("host", "layout", "slot").agg(*total), "page-layouts")
     # The most common layout of a host is the model that the others are aligned with.
     models = stored(layouts.where("slot = 0").groupBy("host").agg(F.max_by("layout", F.struct("pages", "layout")).alias("model")), "page-models")
@@ -278,11 +301,10 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", output: st
                 slots.append(known[layout, model].get(slot))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(slots, pa.int64())], names=[*batch.schema.names, "at"])
 
-    matched = layouts.join(models, "host").select("host", "layout", "model", "slot", "pages", "low", "high", "chars")
-    kind = "host string, layout string, model string, slot long, pages long, low long, high long, chars long, at long"
+    matched = layouts.join(models, "host").select("host", "layout", "model", "slot", "pages", "low", "high", "chars", "texts")
+    kind = "host string, layout string, model string, slot long, pages long, low long, high long, chars long, texts long, at long"
     slots = matched.mapInArrow(aligned, kind).where("at is not null").groupBy("host", "model", "at").agg(*total)
-    same = F.col("low") == F.col("high")
-    facts = F.struct(F.col("at"), (same & (F.col("pages") >= TEMPLATE_PAGES)).alias("fixed"), F.when(same & (F.col("pages") > 1), 0).otherwise(F.col("chars")).alias("weight"))
+    facts = F.struct("at", "pages", (F.col("low") == F.col("high")).alias("same"), F.bit_count("texts").alias("texts"), "chars")
     # One row per host, with a fact for each slot of its model.
     wrappers = stored(slots.groupBy("host", "model").agg(F.sort_array(F.collect_list(facts)).alias("facts")), "page-wrappers").withColumnRenamed("host", host)
 
@@ -295,10 +317,11 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", output: st
                     if len(known) > 1000:
                         known.clear()
                     tree, facts = slots_of(model.as_py()), batch.column("facts")[len(texts)].as_py()
-                    weights = [0] * len(tree)
+                    weights, shared = [0] * len(tree), shared_slots(tree, facts)
                     for f in facts:
-                        weights[f["at"]] = f["weight"]
-                    fixed = {f["at"] for f in facts if f["fixed"] and tree[f["at"]][1].partition(".")[0] not in PROSE}
+                        weights[f["at"]] = 0 if f["at"] in shared else f["chars"]
+                    sure = {f["at"] for f in facts if f["pages"] >= TEMPLATE_PAGES and f["texts"] >= TEMPLATE_TEXTS}
+                    fixed = {i for i in shared & sure if tree[i][1].partition(".")[0] not in PROSE}
                     dull = dull_slots(tree, weights)
                     known[name] = tree, dull, article_slot(tree, weights, dull), fixed
                 texts.append(article_text(Page(source.as_py() or ""), *known[name]))

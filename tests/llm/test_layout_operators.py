@@ -131,6 +131,21 @@ def test_names_of_outer_elements_do_not_exclude_the_article(spark):
         assert got[host] == [f"Title {i} Story {i} of some length" for i in range(12)]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages.
+    copy = "<body><nav>Home</nav><div class='text'>The same long story on every copy of this page</div>{}</body>"
+    post = "<body><div class='hint'>Follow us</div><div class='text'>Another story, number {}, of some length</div></body>"
+    sources = {
+        "copies.org": [copy.format("")] * 12,
+        "counted.org": [copy.format(f"<div class='views'>{i}</div>") for i in range(12)],
+        "posts.org": [post.format(i) for i in range(8)],
+    }
+    got = texts_of_pages(spark, sources)
+    assert got["copies.org"] == ["The same long story on every copy of this page"] * 12
+    assert all(text.startswith("The same long story on every copy of this page") for text in got["counted.org"])
+    assert got["posts.org"] == [f"Another story, number {i}, of some length" for i in range(8)]
+
+
 def test_empty_tables_stay_empty(nothing, spark):
     assert shards.balanced_shards(nothing, "text", "doc_id").count() == 0
     assert packing.pack_sequences(nothing, TOKENIZER).count() == 0
