@@ -5,8 +5,8 @@ a tree of slots (elements of the same kind under one parent are one slot), and
 the trees of a host are aligned with its most common one by simple tree
 matching.  A slot with the same text on pages that differ elsewhere belongs to
 the template, while copies of a page say nothing about it; the slots that vary
-hold content, and the smallest element with most of the varying text outside
-menus, adverts and the like is the article.
+hold content.  The article is what an ``article`` or ``main`` element holds or,
+without one, all that varies outside menus, adverts and the like.
 
 Pages meet only in one row per host and layout, so a host may have any number
 of pages; each page is then read again with its host's wrapper beside it.
@@ -39,7 +39,7 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements and class or id words that hold no article text.
-NO_ARTICLE = set("aside button dialog footer form head header menu nav select".split())
+NO_ARTICLE = set("aside button dialog footer form head header menu nav select title".split())
 NO_ARTICLE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login masthead "
     "menu nav navbar navigation newsletter notice notices notification pagination pager popup promo related search share sharing sidebar "
@@ -196,21 +196,30 @@ def dull_slots(slots: list[tuple[int, str]], weights: list[int]) -> list[bool]:
     return dull
 
 
-def article_slot(slots: list[tuple[int, str]], weights: list[int], dull: list[bool]) -> int:
-    """The slot of the article: an ``article`` or ``main`` element if there is
-    one, else the smallest element with 70% of the weight of all that may hold
-    article text."""
+def article_slot(slots: list[tuple[int, str]], weights: list[int], dull: list[bool]) -> tuple[int, set[int]]:
+    """The slot of the article, and slots in it whose own text is not part of it.
+
+    An ``article`` or ``main`` element counts whole.  Without one it is the
+    page, less the elements without weight beside those with most of it.
+    """
     total = [0 if d else w for w, d in zip(weights, dull, strict=True)]
     for i in range(len(slots) - 1, 0, -1):
         total[slots[i][0]] += total[i]
     for tag in ("article", "main"):
         named = [i for i, (_, label) in enumerate(slots) if label.partition(".")[0] == tag and not dull[i]]
         if named:
-            return max(named, key=lambda i: (total[i], -i))
-    at = 0
-    while heavy := [i for i, (parent, label) in enumerate(slots) if parent == at and total[i] >= 0.7 * total[0] > 0 and label.partition(".")[0] not in PROSE]:
+            return max(named, key=lambda i: (total[i], -i)), set()
+    prose = [label.partition(".")[0] in PROSE for _, label in slots]
+    beside, at = set(), 0
+    while heavy := [i for i, (parent, _) in enumerate(slots) if parent == at and total[i] >= 0.7 * total[0] > 0 and not prose[i]]:
+        # Prose without weight may belong to an article that has begun.
+        begun = total[heavy[0]] < total[0]
+        beside |= {i for i, (parent, _) in enumerate(slots) if i and parent == at and not total[i] and not (begun and prose[i])}
         at = heavy[0]
-    return at
+    for i, (parent, _) in enumerate(slots):
+        if parent in beside:
+            beside.add(i)
+    return 0, beside
 
 
 def shared_slots(slots: list[tuple[int, str]], facts: list[dict]) -> set[int]:
@@ -232,21 +241,23 @@ def has_dull_name(label: str) -> bool:
     return not NO_ARTICLE_WORDS.isdisjoint(label.split(".")[1:])
 
 
-def article_text(page: Page, model: list[tuple[int, str]], dull: list[bool], article: int, template: set[int]) -> str:
+def article_text(page: Page, model: list[tuple[int, str]], dull: list[bool], article: int, shared: set[int], template: set[int]) -> str:
     """The page's text in the slots that match the host's article, without the
-    template's own words and dull elements inside it."""
+    template's own words and dull elements inside it.  Elements that the model
+    lacks stay."""
     pairs = align(page.slots, model)
     inside = [False] * len(page.slots)
     sizes = page.sizes()
     own_dull = dull_slots(page.slots, sizes)
     if article not in pairs.values():  # a page of another kind
-        own = article_slot(page.slots, sizes, own_dull)
+        own, beside = article_slot(page.slots, [0 if pairs.get(i) in shared else n for i, n in enumerate(sizes)], own_dull)
     else:
+        beside = set()
         own = next(i for i, j in pairs.items() if j == article)
         own_dull = [dull[pairs[i]] if i in pairs else d for i, d in enumerate(own_dull)]
     for i, (parent, _) in enumerate(page.slots):
         inside[i] = i == own or (parent >= 0 and inside[parent] and not own_dull[i])
-    kept = [text for slot, text in page.pieces if inside[slot] and (text == " " or pairs.get(slot) not in template)]
+    kept = [text for slot, text in page.pieces if inside[slot] and (text == " " or not (slot in beside or pairs.get(slot) in template))]
     return " ".join(markup.unescape("".join(kept)).split())
 
 
@@ -323,7 +334,8 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", output: st
                     sure = {f["at"] for f in facts if f["pages"] >= TEMPLATE_PAGES and f["texts"] >= TEMPLATE_TEXTS}
                     fixed = {i for i in shared & sure if tree[i][1].partition(".")[0] not in PROSE}
                     dull = dull_slots(tree, weights)
-                    known[name] = tree, dull, article_slot(tree, weights, dull), fixed
+                    article, beside = article_slot(tree, weights, dull)
+                    known[name] = tree, dull, article, shared, fixed | beside
                 texts.append(article_text(Page(source.as_py() or ""), *known[name]))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.string())], names=[*others, output])
 

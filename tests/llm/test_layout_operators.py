@@ -146,6 +146,20 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got["posts.org"] == [f"Another story, number {i}, of some length" for i in range(8)]
 
 
+def test_articles_in_several_elements_stay_whole(spark):
+    # Made-up pages.
+    page = (
+        "<title>Site {i}</title><div class='top'><ul><li>Home<li>News</ul></div>"
+        "<div class='post'><h1>Title {i}</h1><div class='lead'>Lead {i}</div><div class='text'>A long story, number {i}, in many more words than that</div></div>"
+    )
+    few, many = ([page.replace("{i}", str(i)) for i in range(n)] for n in (3, 12))
+    # One page has an element that no other has.
+    many.append(page.replace("{i}", "12").replace("<div class='post'>", "<p>News!</p><div class='post'>"))
+    got = texts_of_pages(spark, {"few.org": few, "many.org": many})
+    whole = [f"Title {i} Lead {i} A long story, number {i}, in many more words than that" for i in range(13)]
+    assert got == {"few.org": whole[:3], "many.org": [*whole[:12], f"News! {whole[12]}"]}
+
+
 def test_empty_tables_stay_empty(nothing, spark):
     assert shards.balanced_shards(nothing, "text", "doc_id").count() == 0
     assert packing.pack_sequences(nothing, TOKENIZER).count() == 0
