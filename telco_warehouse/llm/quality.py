@@ -1,10 +1,12 @@
 """Keep documents that are probably good, by weak supervision.
 
-A set of simple rules each votes good or bad on a document, or abstains.  No
-rule is trusted: expectation-maximisation estimates from all documents how
-often each rule votes either way on good and on bad ones, and Bayes' rule
-turns a document's votes into the probability that it is good.  One doubtful
-rule therefore does not reject a document that all others find sound.
+A set of simple rules each votes good or bad on a document, or abstains.
+Expectation-maximisation estimates from all documents how often each rule
+votes either way on bad ones, and Bayes' rule turns a document's votes into the
+probability that it is good.  On good documents the rules are taken to be right
+at least 199 times in 200: votes alone cannot tell junk that only one rule sees
+from good documents on which that rule errs.  A rule that errs more often
+therefore rejects good documents.
 
 Documents meet only in the counts of vote patterns, so the fit moves next to
 no data.
