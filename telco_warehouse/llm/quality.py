@@ -54,25 +54,20 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     words = F.col("_words")
     n = F.size(words)
-    # Window hashes are sorted with their position in the low bits, so equal
-    # windows become neighbours in one sort of plain numbers.
-    room = F.length(F.bin(n.cast("long")))
+    # Window hashes are sorted with their positions, so equal windows become neighbours.
     starts = F.when(n < 3, F.array().cast("array<int>")).otherwise(F.sequence(F.lit(0), F.greatest(n - 3, F.lit(0))))
-    packed = F.transform(
-        starts,
-        lambda i: F.call_function("shiftleft", F.xxhash64(words[i], words[i + 1], words[i + 2]), F.col("_room")).bitwiseOR(i.cast("long")),
-    )
-    base = base.withColumn("_room", room).withColumn("_windows", F.sort_array(packed))
-    windows, bits = F.col("_windows"), F.col("_room")
+    hashed = F.transform(starts, lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("hash"), i.alias("at")))
+    base = base.withColumn("_windows", F.sort_array(hashed))
+    windows = F.col("_windows")
 
     def same(a: Column, b: Column) -> Column:
-        return F.call_function("shiftright", a, bits) == F.call_function("shiftright", b, bits)
+        return a["hash"] == b["hash"]
 
     twice = F.filter(
         windows,
         lambda x, i: ((i > 0) & same(x, F.get(windows, i - 1))) | ((i < F.size(windows) - 1) & same(x, F.get(windows, i + 1))),
     )
-    base = base.withColumn("_twice", F.transform(twice, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)))
+    base = base.withColumn("_twice", F.transform(twice, lambda x: x["at"]))
     covered = F.array_union(F.array_union("_twice", F.transform("_twice", lambda p: p + 1)), F.transform("_twice", lambda p: p + 2))
     full_lines = F.filter(F.split(body, "\n", -1), lambda line: F.btrim(line, F.lit(ASCII_SPACE)) != "")
 

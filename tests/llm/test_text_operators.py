@@ -42,6 +42,13 @@ def test_quality_counts(corpus):
         assert tuple(got[i][c] for c in ("n_words", "word_chars", "n_dup_lines", "n_repeat_words")) == expected
 
 
+def test_long_texts_have_no_false_repeats(spark):
+    # Made-up text: the hashes of its first and last three words agree in their low 46 bits.
+    text = "w9090389 b c " + "x " * 150_000 + "w23721304 b c"
+    [row] = quality.measure(spark.createDataFrame([(text,)], "text string")).collect()
+    assert (row["n_words"], row["n_repeat_words"]) == (150_006, 150_000)
+
+
 def test_quality_keeps_good_documents_of_labelled_ones(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     kept = {r["doc_id"] for r in quality.keep_good(docs).select("doc_id").collect()}
