@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.storage import stored
 from ..warehouse import shared_dir
-from . import benchmark, lines, packing, pages, quality, repeats, shards, simhash, tokens, urls
+from . import benchmark, lines, packing, pages, quality, repeats, search, shards, simhash, tokens, urls
 from .tables import text_key
 
 
@@ -122,3 +122,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     more than once in the corpus, and the SHA-256 of the rest."""
     out = repeats.drop_repeats(read(spark, root, "documents", "doc_id", "text"), length=400)
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per benchmark item: the 50 documents that match its terms best."""
+    docs, items = read(spark, root, "documents", "doc_id", "text"), read(spark, root, "benchmark", "item_id", "text")
+    return search.best_documents(docs, items, top=50)
