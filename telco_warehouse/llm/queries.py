@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.storage import stored
 from ..warehouse import shared_dir
-from . import benchmark, lines, packing, pages, quality, repeats, search, shards, simhash, tokens, urls
+from . import benchmark, lines, packing, pages, quality, repeats, scoring, search, shards, simhash, tokens, urls
 from .tables import text_key
 
 
@@ -128,3 +128,12 @@ def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per benchmark item: the 50 documents that match its terms best."""
     docs, items = read(spark, root, "documents", "doc_id", "text"), read(spark, root, "benchmark", "item_id", "text")
     return search.best_documents(docs, items, top=50)
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its log10 probability by a language model that has learnt
+    from nine tenths of the documents, and whether it is one of the others."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    docs = read(spark, root, "documents", "doc_id", "text").withColumn("learn", ~held_out)
+    out = scoring.score_texts(docs, "learn")
+    return out.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
