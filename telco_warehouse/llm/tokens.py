@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,20 +37,41 @@ BLOCK_IDS = 500_000
 MARKS = b".,!?%#*$&|;:()\""
 
 
+class _Memory(dict):
+    """Values that ``make`` gives for new keys.  When there are more than ``size``,
+    those not asked for again since the last such time are forgotten."""
+
+    def __init__(self, make: Callable, size: int):
+        super().__init__()
+        self.make, self.size, self.old = make, size, {}
+
+    def __missing__(self, key: str | bytes) -> bytes:
+        found = self.old.get(key)
+        if found is None:
+            found = self.make(key)
+        self[key] = found
+        return found
+
+    def tidy(self) -> None:
+        if len(self) > self.size:
+            self.old = dict(self)
+            self.clear()
+
+
 class Encoder:
     """Texts to ids, remembering the ids of words.
 
     Tokenizers that lower-case, drop white space and cut words into runs of
     letters and marks give a word the same ids in any text, so words are encoded
-    once and remembered; the least recent ones are forgotten when there are too
-    many.  Others encode whole texts.
+    once and remembered.  Others encode whole texts.
     """
 
     def __init__(self, definition: str, end_id: int | None, max_words: int = 350_000):
-        self.tokenizer, self.max_words = Tokenizer.from_str(definition), max_words
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.cut = self.tokenizer.model.tokenize
         self.end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-        parts, self.words, self.pieces = json.loads(definition), {}, {}
-        self.old_words, self.old_pieces = {}, {}
+        self.words, self.pieces = _Memory(self._word, max_words), _Memory(self._piece, max_words)
+        parts = json.loads(definition)
         steps = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
         cuts = [s["type"] for s in (parts["pre_tokenizer"] or {}).get("pretokenizers", [])]
         self.by_word = steps == ["NFC", "Replace", "Lowercase"] and cuts == ["Split", "ByteLevel"] and bool(parts["model"].get("end_of_word_suffix"))
@@ -65,42 +86,26 @@ class Encoder:
 
     def _piece(self, piece: str) -> bytes:
         """The ids of one run of letters or of marks."""
-        found = self.pieces.get(piece)
-        if found is None:
-            found = self.pieces[piece] = self.old_pieces.get(piece)
-        if found is None:
-            tokens = self.tokenizer.model.tokenize(piece.translate(self.bytes_as_text))
-            found = self.pieces[piece] = b"".join([self.id_bytes[t.id] for t in tokens])
-        return found
+        text = piece if piece.isascii() else piece.translate(self.bytes_as_text)
+        return b"".join([self.id_bytes[t.id] for t in self.cut(text)])
 
-    def _learn(self, words: set[bytes]) -> None:
-        hard = []
-        for word in words:
-            letters = word.rstrip(MARKS)
-            run = letters.decode().lower()
-            # Latin letters only: beyond them, lower case and composed forms may depend on neighbours.
-            if run.isalpha() and max(run) < "ɐ":
-                self.words[word] = self._piece(run) + (self._piece(word[len(letters) :].decode()) if len(letters) < len(word) else b"")
-            else:
-                hard.append(word)
-        self.words.update(zip(hard, self._whole([w.decode() for w in hard]), strict=True))
+    def _word(self, word: bytes) -> bytes:
+        letters = word.rstrip(MARKS)
+        run = letters.decode().lower()
+        # Latin letters only: beyond them, lower case and composed forms may depend on neighbours.
+        if not letters.isalpha() and not (run.isalpha() and max(run) < "ɐ"):
+            return self._whole([word.decode()])[0]
+        return self.pieces[run] if len(letters) == len(word) else self.pieces[run] + self.pieces[word[len(letters) :].decode()]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """Per UTF-8 text its ids and the end id, each in four bytes, lowest first."""
         if not self.by_word:
             return [ids + self.end for ids in self._whole([t.decode() for t in texts])]
-        # Case is lost anyway, but a special token must be spelled as it is.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if len(self.words) > self.max_words:
-            self.old_words, self.words = self.words, {}
-        if len(self.pieces) > self.max_words:
-            self.old_pieces, self.pieces = self.pieces, {}
-        missing = set().union(*split) - self.words.keys()
-        again = missing & self.old_words.keys()
-        self.words.update(zip(again, map(self.old_words.__getitem__, again), strict=True))
-        self._learn(missing - again)
+        self.words.tidy()
+        self.pieces.tidy()
         known = self.words.__getitem__
-        return [b"".join(map(known, words)) + self.end for words in split]
+        # Case is lost anyway, but a special token must be spelled as it is.
+        return [b"".join(map(known, (t if b"<|" in t else t.lower()).split())) + self.end for t in texts]
 
 
 _encoders: dict[str, Encoder] = {}
