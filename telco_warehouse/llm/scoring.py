@@ -38,6 +38,8 @@ BLOCK_RUNS = 1_000_000
 BITS, PLACES = 8, 4
 #: Size up to which every worker gets the whole model.
 BROADCAST_BYTES = 10 << 20
+#: Word hashes that a task keeps at hand.
+KNOWN_WORDS = 500_000
 #: Weight of the estimate from the shorter run, in sightings.
 PRIOR = 20.0
 
@@ -79,15 +81,15 @@ def make_filter(runs: np.ndarray, times: np.ndarray) -> np.ndarray:
     levels = np.frexp(times.astype(float))[1]  # 1 + log2, rounded down
     bits = np.zeros(max(BITS * int(levels.sum()), 8), bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        for place in _places(runs[levels >= level], level, len(bits)):
-            bits[place] = True
+        for which in range(PLACES):
+            bits[_places(runs[levels >= level], level, len(bits), which)] = True
     return np.packbits(bits, bitorder="little")
 
 
-def _places(runs: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
-    h = _scramble((runs.astype(np.uint64) + np.uint64(level << 40)) * _ODD[0])
-    for i in range(PLACES):
-        yield (h + np.uint64(i) * (h >> np.uint64(33) | np.uint64(1))) % np.uint64(size)
+def _places(runs: np.ndarray, level: int, size: int, which: int) -> np.ndarray:
+    """One of the ``PLACES`` bits of every run at a level, in a filter of ``size`` bits."""
+    h = (runs.astype(np.uint64) + np.uint64((level * PLACES + which) << 40)) * _ODD[0]
+    return ((h ^ h >> np.uint64(29)) * _ODD[1] >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
 
 
 def find_levels(runs: np.ndarray, packed: np.ndarray) -> np.ndarray:
@@ -95,14 +97,22 @@ def find_levels(runs: np.ndarray, packed: np.ndarray) -> np.ndarray:
     levels, left, level = np.zeros(len(runs), np.uint8), np.arange(len(runs)), 0
     while len(left):
         level += 1
-        there = np.ones(len(left), bool)
-        for place in _places(runs[left], level, len(packed) * 8):
-            there &= (packed[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-        left = left[there]
+        for which in range(PLACES):
+            place = _places(runs[left], level, len(packed) * 8, which)
+            left = left[packed[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0]
         levels[left] = level
     return levels
 
 
+def _pack(runs: np.ndarray) -> bytes:
+    """Ascending numbers as steps, the high bytes of all first: these are mostly 0."""
+    return np.diff(runs, prepend=np.uint32(0)).astype(">u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view(">u4").ravel(), dtype=np.uint32)
+
+
 def _chunks(docs: DataFrame, id_col: str, text: str, learn: str) -> DataFrame:
     """``(chunk, ids, sizes, learn, tokens, words, trained)``: many texts in one
     row, ``tokens`` numbering the chunk's different ``words``."""
@@ -124,53 +134,76 @@ def _chunks(docs: DataFrame, id_col: str, text: str, learn: str) -> DataFrame:
 
         for batch in batches:
             for name, value, learns in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = (value or "").encode().lower().split()  # bytes: A-Z and ASCII white space only
+                words = (value or b"").lower().split()  # bytes: A-Z and ASCII white space only
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
                 held.append((name, np.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), _END), bool(learns)))
                 waiting += len(words) + 1
                 if waiting >= CHUNK:
                     yield pack(batch.schema.field(0).type)
-                    number, known, waiting, held = number + 1, _WordHashes(), 0, []
+                    number, waiting, held = number + 1, 0, []
         if held:
             yield pack(batch.schema.field(0).type)
 
-    return stored(docs.select(id_col, text, learn).mapInArrow(split, schema), "chunks")
+    return stored(docs.select(id_col, F.col(text).cast("binary"), learn).mapInArrow(split, schema), "chunks")
+
+
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in ascending order, and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1])))
+    return keys[first], np.diff(first, append=len(keys))
+
+
+def _by_block(words: np.ndarray, runs: np.ndarray, bits: int) -> Iterator[tuple[int, slice, slice]]:
+    """The parts of both ascending arrays that belong to each of ``2 ** bits`` blocks."""
+    edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(63 - bits) << np.uint64(1)
+    w, r = (np.append(np.searchsorted(keys, edges), len(keys)).tolist() for keys in (words, runs))
+    for block in range(1 << bits):
+        if w[block] < w[block + 1] or r[block] < r[block + 1]:
+            yield block, slice(w[block], w[block + 1]), slice(r[block], r[block + 1])
+
+
+def _in_block(runs: np.ndarray, bits: int) -> np.ndarray:
+    """The 32 bits of each hash after those that name the block."""
+    return (runs << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
 
 
 class _Chunk:
-    """A chunk's tokens, and its different words and runs in ascending order."""
+    """A chunk's tokens, and the runs that end at each of them."""
 
     def __init__(self, row: dict, order: int):
         self.words = np.frombuffer(row["words"], np.uint64)
         self.tokens = np.frombuffer(row["tokens"], "<u4")
         self.sizes, self.learn = np.array(row["sizes"]), np.array(row["learn"])
-        self.complete = run_hashes(self.words[self.tokens], order)
-        self.runs, places = np.unique(self.complete, return_inverse=True)
-        self.places = places.reshape(self.complete.shape)
-        self.complete = self.complete != 0
-
-    def questions(self, bits: int, counts: bool) -> Iterator[tuple]:
-        """Rows for the ``2 ** bits`` blocks; ``counts`` adds how often training texts have each."""
-        edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(63 - bits) << np.uint64(1)
-        parts = [np.append(np.searchsorted(all_, edges), len(all_)) for all_ in (self.words, self.runs)]
-        times: list[np.ndarray] = [np.zeros(0, np.int64)] * 2
+        self.runs = run_hashes(self.words[self.tokens], order)
+
+    def rows(self, bits: int, counts: bool) -> Iterator[tuple]:
+        """Rows for the model's blocks: what training texts hold, with ``counts``,
+        or else all words and runs as questions."""
+        words, times, run_times = self.words, np.zeros(0, np.int64), np.zeros(0, np.int64)
         if counts:
             used = np.repeat(self.learn, self.sizes)
-            times = [np.bincount(self.tokens[used], minlength=len(self.words)), np.bincount(self.places[:, used].ravel(), minlength=len(self.runs))]
-        for block, (w, w_end, r, r_end) in enumerate(zip(parts[0], parts[0][1:], parts[1], parts[1][1:], strict=False)):
-            if w < w_end or r < r_end:
-                yield (block, self.words[w:w_end], times[0][w:w_end], self.runs[r:r_end].astype(np.uint32), times[1][r:r_end].astype(np.uint32))
+            times = np.bincount(self.tokens[used], minlength=len(words))
+            runs, run_times = _counted(self.runs[:, used].ravel())
+        else:
+            runs, _ = _counted(self.runs.ravel())
+        small = _in_block(runs, bits)
+        for block, w, r in _by_block(words, runs, bits):
+            yield block, words[w].tobytes(), times[w].tobytes(), _pack(small[r]), run_times[r].astype(np.uint32).tobytes()
 
     def scores(self, word_times: np.ndarray, levels: np.ndarray, n_tokens: int, n_words: int) -> tuple[np.ndarray, ...]:
         """Per text: its tokens known from training, and its log10 probability by
         single words and by the whole model."""
         starts = np.cumsum(self.sizes) - self.sizes
+        _, places = np.unique(self.runs, return_inverse=True)
         seen = word_times[self.tokens]
         chance = base = (seen + 0.1) / (n_tokens + 0.1 * (n_words + 1))
         # Mean of the counts that share a level.
         times = np.where(levels > 0, (1.5 * 2.0 ** (levels - 1.0) - 0.5), 0.0)
         before = np.concatenate(([word_times[np.searchsorted(self.words, _END)]], seen[:-1])).astype(float)
-        for complete, places in zip(self.complete, self.places, strict=True):
-            together = np.where(complete, times[places], 0.0)
+        for complete, place in zip(self.runs != 0, places.reshape(self.runs.shape), strict=True):
+            together = np.where(complete, times[place], 0.0)
             before = np.where(complete, np.maximum(before, together), 0.0)
             chance = (together + PRIOR * chance) / (before + PRIOR)
             before = np.concatenate(([0.0], together[:-1]))
@@ -182,8 +215,8 @@ def _ask(chunks: DataFrame, order: int, bits: int, counts: bool) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                blocks, *values = zip(*_Chunk(row, order).questions(bits, counts), strict=True)
-                columns = [pa.array([v.tobytes() for v in column], pa.binary()) for column in values]
+                blocks, *values = zip(*_Chunk(row, order).rows(bits, counts), strict=True)
+                columns = [pa.array(column, pa.binary()) for column in values]
                 yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array([row["chunk"]] * len(blocks)), *columns], names=_names(_ROWS))
 
     return chunks.select("chunk", "sizes", "learn", "tokens", "words").mapInArrow(ask, _ROWS)
@@ -193,10 +226,10 @@ def _names(ddl: str) -> list[str]:
     return [part.split()[0] for part in ddl.split(",")]
 
 
-def _summed(keys: list[bytes], times: list[bytes], kind: type, times_kind: type) -> tuple[np.ndarray, np.ndarray]:
+def _summed(keys: list[np.ndarray], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different keys and their summed times, without those of 0."""
-    found, places = np.unique(np.frombuffer(b"".join(keys), kind), return_inverse=True)
-    total = np.bincount(places, np.frombuffer(b"".join(times), times_kind), len(found)).astype(np.int64)
+    found, places = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(places, times, len(found)).astype(np.int64)
     return found[total > 0], total[total > 0]
 
 
@@ -208,8 +241,8 @@ def train(chunks: DataFrame, order: int, bits: int) -> DataFrame:
 
         def close() -> pa.RecordBatch:
             words, word_times, runs, run_times = zip(*held, strict=True)
-            w, w_times = _summed(words, word_times, np.uint64, np.int64)
-            packed = make_filter(*_summed(runs, run_times, np.uint32, np.uint32))
+            w, w_times = _summed([np.frombuffer(v, np.uint64) for v in words], np.frombuffer(b"".join(word_times), np.int64))
+            packed = make_filter(*_summed([_unpack(v) for v in runs], np.frombuffer(b"".join(run_times), np.uint32)))
             row = (block, -1, w.tobytes(), w_times.tobytes(), packed.tobytes(), b"")
             return pa.RecordBatch.from_arrays([pa.array([v]) for v in row], names=_names(_ROWS))
 
@@ -249,7 +282,7 @@ def _answers(chunks: DataFrame, model: DataFrame, order: int, bits: int) -> Data
                     continue
                 if number != block:  # nothing of it was seen in training
                     held, block = (b"", b"", bytes(1)), number
-                found = _answer(held, np.frombuffer(words, np.uint64), np.frombuffer(runs, np.uint32))
+                found = _answer(held, np.frombuffer(words, np.uint64), _unpack(runs))
                 out.append((chunk, number, *(v.tobytes() for v in found)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], names=_names(schema))
@@ -297,7 +330,7 @@ def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text: str =
                     times, levels = np.frombuffer(b"".join(p[1] for p in parts), np.int64), np.frombuffer(b"".join(p[2] for p in parts), np.uint8)
                 else:
                     nothing = (b"", b"", bytes(1))
-                    found = [_answer(whole.value.get(b, nothing), words, runs) for b, words, _, runs, _ in chunk.questions(bits, counts=False)]
+                    found = [_answer(whole.value.get(b, nothing), np.frombuffer(w, np.uint64), _unpack(r)) for b, w, _, r, _ in chunk.rows(bits, counts=False)]
                     times, levels = (np.concatenate(p) for p in zip(*found, strict=True))
                 known, base, whole_score = chunk.scores(times, levels, n_tokens, n_words)
                 columns = [chunk.sizes.astype(np.int64), known, np.full(len(known), n_tokens), base, whole_score]
