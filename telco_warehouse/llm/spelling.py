@@ -33,30 +33,35 @@ from pyspark.sql import types as T
 
 from ..operators.storage import stored
 
-#: Letters of words whose A-Z are lower-cased.
-LETTERS = re.compile("[a-z\u00C0-\u00FF]+")
 #: Different words that a task counts before it hands them on.
 HELD_WORDS = 1_000_000
 #: Edges of one level that are sent to every worker, at most.
 BROADCAST_EDGES = 100_000
 
 
+def word_pattern(min_letters: int = 1) -> re.Pattern:
+    """Runs of Latin letters in a text whose A-Z are lower-cased."""
+    return re.compile("[a-z\u00C0-\u00FF]{%d,}" % min_letters)
+
+
 def count_words(docs: DataFrame, text: str = "text", min_letters: int = 1) -> DataFrame:
     """``(word, n)``: how often each word of at least ``min_letters`` letters occurs.
 
     Words are runs of Latin letters, A-Z lower-cased; the text of NULL has none."""
 
+    words = word_pattern(min_letters)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
 
         def counted() -> pa.RecordBatch:
-            rows = {w: n for w, n in total.items() if len(w) >= min_letters}
+            rows = pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], names=["word", "n"])
             total.clear()
-            return pa.RecordBatch.from_arrays([pa.array(list(rows), pa.string()), pa.array(list(rows.values()), pa.int64())], names=["word", "n"])
+            return rows
 
         for batch in batches:
             for value in batch.column(0).to_pylist():
-                total.update(LETTERS.findall((value or "").encode().lower().decode()))  # bytes: A-Z only
+                total.update(words.findall((value or "").encode().lower().decode()))  # bytes: A-Z only
                 if len(total) > HELD_WORDS:
                     yield counted()
         yield counted()
@@ -144,29 +149,30 @@ def _descend(states: DataFrame, edges: DataFrame) -> DataFrame:
     def ahead(n: Column) -> Column:
         return F.substring("word", F.col("at") + 1, n)
 
-    size, label = F.char_length("label"), F.col("label")
+    size, label, word_size = F.char_length("label"), F.col("label"), F.char_length("word")
     along, longer = ahead(size), ahead(size + 1)
-    word_size = F.char_length("word")
+
+    def alive(to: Column, goal: Column) -> Column:
+        """Whether a word of ``goal`` characters may continue so after an edit."""
+        at = F.col("at") + to
+        follows = (at < word_size) & F.contains("nexts", F.substring("word", at + 1, F.lit(1)))
+        return (F.col("least") <= goal) & (F.col("most") >= goal) & (follows | (F.col("ends") & (at == word_size)))
 
     def step(to: Column, edited: bool, goal: Column) -> Column:
         return F.struct((F.col("at") + to).alias("at"), F.lit(edited).alias("edited"), goal.alias("goal"))
 
-    moves = (
-        F.when(along == label, F.array(step(size, False, word_size)))
-        .otherwise(F.array_compact(F.array(
-            F.when((along < label) & (F.char_length(along) == size) & (F.levenshtein(along, label, 1) == 1), step(size, True, word_size)),
-            F.when((F.char_length(longer) == size + 1) & (F.levenshtein(longer, label, 1) == 1), step(size + 1, True, word_size - 1)),
-        )))
-    )
-    free = states.where("not edited").drop("edited", "goal").join(edges, F.col("node") == F.col("parent")).withColumn("move", F.explode(moves))
-    free = free.select("id", "word", "move.*", "child", "ends", "least", "most", "nexts")
-    bound = states.where("edited").join(edges, (F.col("node") == F.col("parent")) & (ahead(F.lit(1)) == F.col("first"))).where(along == label)
-    bound = bound.select("id", "word", (F.col("at") + size).alias("at"), "edited", "goal", "child", "ends", "least", "most", "nexts")
     # A word without an edit so far may still lose a character.
-    fits = (F.col("least") <= F.col("goal")) & (F.col("most") >= F.col("goal") - F.when(F.col("edited"), 0).otherwise(1))
-    follows = F.contains("nexts", ahead(F.lit(1))) & (F.col("at") < word_size)
-    alive = F.when(F.col("edited"), follows | (F.col("ends") & (F.col("at") == word_size))).otherwise(F.col("at") < word_size)
-    return free.unionByName(bound).where(fits & alive).select("id", "word", "at", F.col("child").alias("node"), "edited", "goal", "ends")
+    whole = (F.col("least") <= word_size) & (F.col("most") >= word_size - 1) & (F.col("at") + size < word_size)
+    replaced = alive(size, word_size) & (along < label) & (F.levenshtein(along, label, 1) == 1)
+    deleted = alive(size + 1, word_size - 1) & (F.levenshtein(longer, label, 1) == 1)
+    moves = F.when(along == label, F.when(whole, F.array(step(size, False, word_size)))).otherwise(
+        F.array_compact(F.array(F.when(replaced, step(size, True, word_size)), F.when(deleted, step(size + 1, True, word_size - 1))))
+    )
+    free = states.where("not edited").drop("edited", "goal").join(edges, F.col("node") == F.col("parent"))
+    free = free.select("id", "word", F.explode(moves).alias("move"), "child", "ends").select("id", "word", "move.*", "child", "ends")
+    bound = states.where("edited").join(edges, (F.col("node") == F.col("parent")) & (ahead(F.lit(1)) == F.col("first")))
+    bound = bound.where((along == label) & alive(size, F.col("goal"))).select("id", "word", (F.col("at") + size).alias("at"), "edited", "goal", "child", "ends")
+    return free.unionByName(bound).withColumnRenamed("child", "node")
 
 
 def group_variants(words: DataFrame, ratio: int = 5) -> DataFrame:
