@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
-from .functions import any_over_length
-from .operators.versions import compact, keyed_upsert
+from .functions import any_over_length, epoch_if_null
+from .operators.versions import changed_rows, compact, keyed_upsert
 from .plans import details
 from .plans.feeds import ACCEPTED
 from .plans.replay import FolderReplay, WarehouseState
-from .sources.files import export_report
+from .sources.files import export_report, write_csv_folder
 from .schemas import TableSpec
 from .sources import cast_to_schema
 from .warehouse import Warehouse
@@ -67,13 +67,13 @@ def check_source(df: DataFrame, spec: TableSpec) -> tuple[int, int, int]:
     return int(r["rows"]), int(r["bad_keys"]), int(r["long"])
 
 
-def load_tables(wh: Warehouse, sources: dict[str, DataFrame], specs: tuple[TableSpec, ...]) -> DataFrame:
+def load_tables(wh: Warehouse, sources: dict[str, DataFrame], specs: tuple[TableSpec, ...], replace: bool = False) -> DataFrame:
     """Land several source tables into keyed landing tables, one report row each.
 
     All checks run first, in one job, before anything is written.  A table
     with a NULL or repeated key is refused whole; otherwise rows with an
     over-long value are set aside (into ``<name>_rejected``) and the rest
-    upsert into landing by key.  The landing tables are written side by side
+    upsert into landing by key, or with ``replace`` take the place of all rows.  The landing tables are written side by side
     and published in one commit.
     """
     frames = {s.name: cast_to_schema(sources[s.name], s) for s in specs}
@@ -87,7 +87,7 @@ def load_tables(wh: Warehouse, sources: dict[str, DataFrame], specs: tuple[Table
             too_long = any_over_length(spec.lengths)
             if long_rows:
                 staged[spec.name + "_rejected"] = df.where(too_long)
-            if wh.has(spec.name):
+            if wh.has(spec.name) and not replace:
                 staged[spec.name] = keyed_upsert(wh.read(spec.name), df.where(~too_long), spec.key)
             else:
                 staged[spec.name] = df.where(~too_long)
@@ -106,6 +106,41 @@ def load_tables(wh: Warehouse, sources: dict[str, DataFrame], specs: tuple[Table
     return wh.spark.createDataFrame(results, LOAD_REPORT_SCHEMA)
 
 
+def extract_change_feeds(last: dict[str, DataFrame], today: dict[str, DataFrame], root: str, day: _dt.date) -> None:
+    """Compare source tables with their last extract and deliver what changed.
+
+    Every table named in ``today`` gets a change feed for the daily job, as CSV
+    with a header in ``<root>/<table>_delta/batch_date=<day>``: the whole rows
+    that are new or differ from those in ``last``.  Deleted rows leave no trace
+    there.  An existing folder is refused.  The feeds are written side by side."""
+    with ThreadPoolExecutor(max_workers=max(len(today), 1)) as pool:
+        jobs = []
+        for name, now in today.items():
+            spec = schemas.SOURCES[name]
+            changed = changed_rows(last[name].select(*spec.names), now.select(*spec.names), spec.key)
+            jobs.append(pool.submit(write_csv_folder, changed, f"{root.rstrip('/')}/{name}_delta/batch_date={day.isoformat()}"))
+        for job in jobs:
+            job.result()
+
+
+def refresh_subscriber_details(wh: Warehouse, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Replace the landed lookups and bring final subscriber details up to date.
+
+    Details are rebuilt from landing, but only those that a lookup or address has
+    changed are staged and merged; one whose final row is newer than its landing
+    row stays as it is.  If nothing has changed, nothing is published.
+    Returns the final subscriber details."""
+    spec = schemas.SUBSCRIBER_DETAILS
+    load_tables(wh, lookups, schemas.LOOKUPS, replace=True)
+    final = wh.read(spec.name)
+    rebuilt = landed_subscriber_details(wh).withColumn(spec.version, epoch_if_null(spec.version))
+    known = final.select(spec.key, F.col(spec.version).alias("__final"))
+    changed = changed_rows(final, rebuilt, spec.key).join(known, spec.key, "left")
+    current = F.col("__final").isNull() | (F.col(spec.version) >= F.col("__final"))
+    staged = wh.write(spec.name + STAGING_SUFFIX, changed.where(current).select(*final.columns))
+    return final if staged.isEmpty() else compact_into_final(wh, spec)
+
+
 def load_lookup_tables(wh: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
     """Land country, city and both plan tables."""
     return load_tables(wh, sources, schemas.LOOKUPS)
@@ -141,9 +176,12 @@ def _empty(wh: Warehouse, spec: TableSpec) -> DataFrame:
     return wh.spark.createDataFrame([], spec.schema)
 
 
-def compact_many(wh: Warehouse, specs: tuple[TableSpec, ...], final_unique: bool = True) -> None:
+def compact_many(wh: Warehouse, specs: tuple[TableSpec, ...], final_unique: bool = True, staging_unique: bool = False) -> None:
     """Merge each detail table's staging rows into its final table and publish.
 
+    ``staging_unique`` says that no key is staged twice, which spares a first
+    build the search for the newest row of each.
+
     New final tables are written as new versions and committed together
     before anything else changes; staging is emptied only in a later commit.
     A failure before the first commit leaves the old final tables and the
@@ -157,7 +195,8 @@ def compact_many(wh: Warehouse, specs: tuple[TableSpec, ...], final_unique: bool
         final = wh.read(spec.name) if wh.has(spec.name) else _empty(wh, spec)
         staging = wh.read(staging_name) if wh.has(staging_name) else _empty(wh, spec)
         merged[spec.name] = compact(
-            final, staging, spec.key, spec.version, final_unique=final_unique, final_empty=not wh.has(spec.name)
+            final, staging, spec.key, spec.version, final_unique=final_unique, final_empty=not wh.has(spec.name),
+            staging_unique=staging_unique,
         )
     wh.commit(wh.stage_many(merged))
     emptied = {s.name + STAGING_SUFFIX: _empty(wh, s) for s in specs if wh.has(s.name + STAGING_SUFFIX)}
@@ -184,7 +223,8 @@ def initial_warehouse_build(wh: Warehouse, sources: dict[str, DataFrame]) -> Dat
             }
         )
     )
-    compact_many(wh, (schemas.SUBSCRIBER_DETAILS, schemas.COMPLAINT_DETAILS))
+    # Landing refuses tables with repeated keys, and details keep the keys of landing.
+    compact_many(wh, (schemas.SUBSCRIBER_DETAILS, schemas.COMPLAINT_DETAILS), staging_unique=True)
     return wh.read(schemas.SUBSCRIBER_DETAILS.name)
 
 
@@ -257,45 +297,55 @@ def feed_folders(feeds: dict[str, DataFrame]) -> list[_dt.date]:
     return sorted(r["batch_date"] for r in dates.collect())
 
 
-#: How many rows of each feed and folder the warehouse has taken in.
+#: What each feed delivered for each folder that the warehouse has taken in.
 DELIVERED = "delivered_rows"
-DELIVERED_SCHEMA = "feed string, batch_date date, n bigint"
-Delivered = dict[tuple[str, _dt.date], int]
+DELIVERED_SCHEMA = "feed string, batch_date date, n bigint, mark bigint"
+#: Per feed and folder: its number of rows, and a mark that changes with their contents.
+Delivered = dict[tuple[str, _dt.date], tuple[int, int]]
 
 
 def delivered_rows(feeds: dict[str, DataFrame]) -> Delivered:
-    """Rows per feed and folder (one number for each)."""
-    parts = [f.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("feed"), "batch_date", "n") for name, f in feeds.items()]
-    return {(r["feed"], r["batch_date"]): r["n"] for r in reduce(DataFrame.unionByName, parts).collect()}
+    """Number and mark of the rows per feed and folder (two numbers for each).
+
+    The mark is a sum of row hashes, so it does not depend on the order of the
+    rows.  Hashes skip NULLs, so which values are NULL is hashed too."""
+    parts = []
+    for name, feed in feeds.items():
+        nulls = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in feed.columns))
+        mark = F.sum(F.shiftright(F.xxhash64(*feed.columns, nulls), 32))
+        counted = feed.groupBy("batch_date").agg(F.count(F.lit(1)).alias("n"), mark.alias("mark"))
+        parts.append(counted.select(F.lit(name).alias("feed"), "batch_date", "n", "mark"))
+    return {(r["feed"], r["batch_date"]): (r["n"], r["mark"]) for r in reduce(DataFrame.unionByName, parts).collect()}
 
 
 def recorded_rows(wh: Warehouse) -> Delivered:
     """What :func:`delivered_rows` gave when the folders were processed."""
-    return {(r["feed"], r["batch_date"]): r["n"] for r in wh.read(DELIVERED).collect()} if wh.has(DELIVERED) else {}
+    rows = wh.read(DELIVERED).collect() if wh.has(DELIVERED) else []
+    return {(r["feed"], r["batch_date"]): (r["n"], r["mark"]) for r in rows}
 
 
 def late_folders(wh: Warehouse, delivered: Delivered) -> set[_dt.date]:
-    """Folders that hold rows which ``wh`` lacks although it has processed them
-    or a later one."""
-    known, done = recorded_rows(wh), wh.processed_folders
-    newest = max(done, default="")
-    return {d for (feed, d), n in delivered.items() if d.isoformat() <= newest and n > known.get((feed, d), 0)}
+    """Folders whose rows differ from those that ``wh`` has processed, though it
+    has processed them or a later one."""
+    known, newest = recorded_rows(wh), max(wh.processed_folders, default="")
+    return {d for (feed, d), rows in delivered.items() if d.isoformat() <= newest and rows != known.get((feed, d))}
 
 
-def state_before_late_rows(wh: Warehouse, delivered: Delivered, late: set[_dt.date]) -> tuple[Warehouse, _dt.date]:
-    """The newest committed state that lacks no late row, and the first folder
-    to process again on top of it."""
+def state_before_late_rows(wh: Warehouse, delivered: Delivered, late: set[_dt.date]) -> tuple[Warehouse, list[_dt.date]]:
+    """The newest committed state that none of the late rows concern, and all
+    folders to process again on top of it."""
+    first = min(late)
     while late:
-        first = min(late)
-        past = wh.before_folder(first.isoformat())
+        past = wh.before_folder(min(late).isoformat())
         late = late_folders(past, delivered)
-    missing = sorted({d for (feed, d), n in recorded_rows(wh).items() if d >= first and delivered.get((feed, d), 0) < n})
+    kept, newest = past.processed_folders, max(wh.processed_folders)
+    missing = sorted({d for (feed, d), (n, _) in recorded_rows(wh).items() if d.isoformat() not in kept and delivered.get((feed, d), (0, 0))[0] < n})
     if missing:
         raise ValueError(
-            f"rows arrived late for folder {first}; to process it and the later ones again, "
-            f"pass all their rows (some of {missing[0]} are missing)"
+            f"rows arrived late for folder {first}; to process again what followed, "
+            f"pass all rows of every folder since then (some of {missing[0]} are missing)"
         )
-    return past, first
+    return past, sorted({d for _, d in delivered if d.isoformat() not in kept and d.isoformat() <= newest})
 
 
 def export_missing_reports(wh: Warehouse, reports_root: str, step: Callable[[str], None] = lambda name: None) -> None:
@@ -395,8 +445,8 @@ def _process_folders(
         # The running report: as it stands after the last folder of the commit.
         latest = stored.where(F.col("batch_date") == F.lit(chunk[-1]))
         versions["revenue_report"] = wh.stage("revenue_report", latest.drop("batch_date"))
-        known = recorded_rows(before) | {k: n for k, n in delivered.items() if k[1] in chunk}
-        rows = wh.spark.createDataFrame([(*k, n) for k, n in known.items()], DELIVERED_SCHEMA)
+        known = recorded_rows(before) | {k: v for k, v in delivered.items() if k[1] in chunk}
+        rows = wh.spark.createDataFrame([(*k, *v) for k, v in known.items()], DELIVERED_SCHEMA)
         versions[DELIVERED] = wh.stage(DELIVERED, rows.coalesce(1))
         wh.commit(versions, folders={d.isoformat() for d in chunk}, changes=changes)
     finally:
@@ -429,10 +479,11 @@ def run_daily(
     is committed, once for each folder.
 
     Rows that arrive for a folder already processed (or a whole folder that
-    does) are noticed by the row counts kept with each commit.  That folder and
-    all later ones are then processed again from the state before it, in one
-    commit, so the outcome is that of a delivery on time.  ``feeds`` must then
-    hold all rows of those folders.  Lookups are taken as they are now; a
+    does), and rows that are no longer the ones processed, are noticed by the
+    marks kept with each commit.  Everything committed since the last state that
+    they don't concern is then processed again from there, in one commit, so the
+    outcome is that of a delivery on time.  ``feeds`` must then hold all rows of
+    those folders; if some are missing, the run stops with an error.  Lookups are taken as they are now; a
     landing table loaded anew in between has to be loaded again.
 
     ``folders_per_commit`` bounds how many folders share one commit (default:
@@ -443,8 +494,7 @@ def run_daily(
     delivered = delivered_rows(feeds)
     late = late_folders(wh, delivered)
     if late:
-        past, first = state_before_late_rows(wh, delivered, late)
-        again = sorted({d for _, d in delivered if d >= first})
+        past, again = state_before_late_rows(wh, delivered, late)
         _process_folders(wh, feeds, again, delivered, step, past)
     done = wh.processed_folders
     pending = sorted({d for _, d in delivered if d.isoformat() not in done})

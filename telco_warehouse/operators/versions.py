@@ -81,6 +81,21 @@ def keyed_upsert(
     return kept.unionByName(incoming)
 
 
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The rows of ``after`` whose key is new or whose values differ from the row
+    of that key in ``before``: upserting them into ``before`` gives ``after``.
+
+    NULL equals NULL, and text must be the same to the last space.  Keys that are
+    gone leave no row.  Both tables are shuffled once, by key, and a key need not
+    be unique in ``before``."""
+    old = before.select(*(F.col(c).alias("__old_" + c) for c in after.columns))
+    same = F.col(key).eqNullSafe(F.col("__old_" + key))
+    for c in after.columns:
+        if c != key:
+            same = same & F.col(c).eqNullSafe(F.col("__old_" + c))
+    return after.join(old, same, "left_anti")
+
+
 def compact(
     final: DataFrame,
     staging: DataFrame,
@@ -89,6 +104,7 @@ def compact(
     *,
     final_unique: bool = True,
     final_empty: bool = False,
+    staging_unique: bool = False,
     max_broadcast_keys: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Merge staged versions into a final table, keeping the newest per key.
@@ -102,13 +118,16 @@ def compact(
     few (checked), only final rows whose key was staged take part in the
     window; the rest pass straight through a broadcast anti-join, so the big
     final table is read once and never shuffled.  ``final_empty`` (a first
-    build) skips straight to the newest staged row per key.
+    build) skips straight to the newest staged row per key, and with
+    ``staging_unique`` to the staged rows themselves.
     """
     cols = final.columns
     f = final.withColumn(version, epoch_if_null(version))
     s = staging.select(*cols).withColumn(version, epoch_if_null(version))
     order = [F.col(version).desc(), F.col(_STAGE).desc()] + greatest_first(f, exclude=(key, version))
 
+    if final_empty and staging_unique:
+        return s
     if final_empty:
         return latest_per_key(s.withColumn(_STAGE, F.lit(1)), key, order).drop(_STAGE)
     # Semi and anti joins never multiply rows, so repeated staged keys need no

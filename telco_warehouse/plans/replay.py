@@ -11,10 +11,9 @@ folder.  Its outcome has a closed form, which is what this module builds:
 
 * landing: each key's row from the latest folder that had one (see
   :mod:`.feeds`);
-* addresses "as of folder d": a per-key list of the address versions of the
-  run (at most one per folder, so bounded by the number of folders), from
-  which the latest version not after ``d`` is picked with JVM array
-  functions, falling back to the landing row from before the run;
+* addresses "as of folder d": the latest version not after ``d``, else the
+  landing row from before the run, found once for each (address, folder) that
+  a row asks for;
 * final subscriber details: per key, the greatest
   ``(update_date, folder, other columns)`` among the old final row and every
   enriched feed row - a partial aggregation, so a hot key is reduced on the
@@ -23,7 +22,7 @@ folder.  Its outcome has a closed form, which is what this module builds:
   running maximum over at most one candidate per (key, folder), so windows
   stay bounded by the number of folders;
 * complaint details: a complaint's rebuilt row only changes in a folder
-  where its own landing row or its subscriber's landing row changes, so only
+  where its own landing row or its subscriber's name changes, so only
   those (complaint, folder) events are built and compacted.
 
 Old final rows of keys that no folder touches pass straight through a
@@ -128,45 +127,32 @@ def merge_newest(
     return untouched.select(*cols).unionByName(touched)
 
 
-def asof_address(rows: DataFrame, base_address: DataFrame, address_rows: DataFrame) -> DataFrame:
-    """``rows`` (with ``add_id`` and ``batch_date``) plus the ``street`` and
-    ``ct_id`` of their address as it stood after their folder."""
-    versions = address_rows.groupBy("add_id").agg(
-        F.collect_list(F.struct(F.col("batch_date").alias("d"), "street", "ct_id")).alias("__v")
-    )
-    base = base_address.select(
-        "add_id", F.col("street").alias("__bs"), F.col("ct_id").alias("__bc")
-    )
-    j = rows.join(versions, on="add_id", how="left").join(base, on="add_id", how="left")
-    picked = F.array_max(F.filter(F.col("__v"), lambda x: x["d"] <= F.col("batch_date")))
-    j = j.withColumn("__p", picked)
-    return j.select(
-        *rows.columns,
-        F.when(F.col("__p").isNotNull(), F.col("__p")["street"]).otherwise(F.col("__bs")).alias("street"),
-        F.when(F.col("__p").isNotNull(), F.col("__p")["ct_id"]).otherwise(F.col("__bc")).alias("ct_id"),
-    )
-
-
 def asof_value(
-    rows: DataFrame, key: str, versions: DataFrame, base: DataFrame, fields: list[str], prefix: str
+    rows: DataFrame, key: str, versions: DataFrame, base: DataFrame, fields: list[str], prefix: str = "", known: str | None = None
 ) -> DataFrame:
     """Attach ``fields`` of a keyed table as it stood after each row's folder.
 
-    ``versions`` holds one row per (key, folder) with ``batch_date``;
-    ``base`` the table before the run.  Adds ``<prefix>known`` (whether the
-    key existed then) and ``<prefix><field>`` columns.
+    ``versions`` holds one row per (key, folder) with ``batch_date``; ``base`` the
+    table before the run.  Adds ``<prefix><field>`` columns, and with ``known`` a
+    column of that name: whether the key existed then.
+
+    The keys and folders that rows ask for are merged with the versions first, at
+    most two entries per key and folder.  Rows then join on both key and folder,
+    so those of one much used key are dealt over many tasks.
     """
-    v = versions.groupBy(key).agg(
-        F.collect_list(F.struct(F.col("batch_date").alias("d"), *fields)).alias("__v")
+    struct = F.struct(*fields)
+    asked = rows.select(key, "batch_date").where(F.col(key).isNotNull()).distinct()
+    entries = asked.select(key, "batch_date", F.lit(None).cast(versions.select(struct.alias("v")).schema["v"].dataType).alias("__v")).unionByName(
+        versions.select(key, "batch_date", struct.alias("__v"))
+    )
+    until = Window.partitionBy(key).orderBy("batch_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = entries.withColumn("__last", F.last("__v", ignorenulls=True).over(until)).where(F.col("__v").isNull())
+    found = merged.join(base.select(key, struct.alias("__b")), key, "left").select(
+        F.col(key).alias("__k"), F.col("batch_date").alias("__d"), F.coalesce("__last", "__b").alias("__f")
     )
-    b = base.select(key, *[F.col(f).alias("__b_" + f) for f in fields], F.lit(True).alias("__bk"))
-    j = rows.join(v, on=key, how="left").join(b, on=key, how="left")
-    j = j.withColumn("__p", F.array_max(F.filter(F.col("__v"), lambda x: x["d"] <= F.col("batch_date"))))
-    out = [F.col(c) for c in rows.columns]
-    out.append((F.col("__p").isNotNull() | F.col("__bk").isNotNull()).alias(prefix + "known"))
-    for f in fields:
-        out.append(F.when(F.col("__p").isNotNull(), F.col("__p")[f]).otherwise(F.col("__b_" + f)).alias(prefix + f))
-    return j.select(*out)
+    joined = rows.join(found, (rows[key] == F.col("__k")) & (rows["batch_date"] == F.col("__d")), "left")
+    out = [F.col("__f")[f].alias(prefix + f) for f in fields]
+    return joined.select(*(rows[c] for c in rows.columns), *out, *([F.col("__f").isNotNull().alias(known)] if known else []))
 
 
 def _detail_struct_fields() -> list[str]:
@@ -215,7 +201,7 @@ class FolderReplay:
         s = self.state
         rows = valid_rows(self.feeds["subscriber_delta"], schemas.SUBSCRIBER_FEED)
         addr_rows = folder_rows(self.feeds["address_delta"], schemas.ADDRESS_FEED)
-        with_addr = asof_address(rows, s.address, addr_rows)
+        with_addr = asof_value(rows, "add_id", addr_rows, s.address, ["street", "ct_id"])
         return details.finish_subscriber_details(
             with_addr, s.city, s.country, s.plan_prepaid, s.plan_postpaid, keep=("batch_date",)
         )
@@ -369,16 +355,16 @@ class FolderReplay:
         sf = folder_rows(self.feeds["subscriber_delta"], schemas.SUBSCRIBER_FEED)
 
         # (a) a complaint's own landing row changed: name as of that folder
-        a = asof_value(cf, "sid", sf.select("sid", "name", "batch_date"), s.subscriber, ["name"], "__s_")
+        a = asof_value(cf, "sid", sf.select("sid", "name", "batch_date"), s.subscriber, ["name"], "__s_", known="__s_known")
         a = a.where(F.col("__s_known")).withColumn("subscribername", F.col("__s_name"))
 
-        # (b) a subscriber's landing row changed: every complaint whose landing
-        # row pointed to it after that folder, with the new name
+        # (b) a subscriber appeared or got another name: every complaint whose
+        # landing row pointed to it after that folder, with the new name
         cols = schemas.COMPLAINT.names
         versions = s.complaint.select(*cols, F.lit(None).cast("date").alias("__f")).unionByName(
             cf.select(*cols, F.col("batch_date").alias("__f"))
         )
-        changed_subs = sf.select("sid", F.col("batch_date"), F.col("name").alias("subscribername"))
+        changed_subs = self._renamed(sf).select("sid", "batch_date", F.col("name").alias("subscribername"))
         if self.small["subscriber_delta"]:
             changed_subs = F.broadcast(changed_subs)
         cand = versions.where(F.col("sid").isNotNull()).join(changed_subs, on="sid", how="inner").where(
@@ -405,6 +391,18 @@ class FolderReplay:
 
         return build(a).unionByName(build(b))
 
+    def _renamed(self, subscriber_rows: DataFrame) -> DataFrame:
+        """The folders in which a subscriber was new to landing or changed name:
+        no other change of a subscriber reaches complaint details."""
+        touched = subscriber_rows.select("sid")
+        if self.small["subscriber_delta"]:
+            touched = F.broadcast(touched)
+        before = self.state.subscriber.join(touched, "sid", "left_semi").select("sid", "name", F.lit(None).cast("date").alias("batch_date"))
+        path = Window.partitionBy("sid").orderBy(F.col("batch_date").asc_nulls_first())
+        last = F.lag(F.struct("name")).over(path)
+        names = subscriber_rows.select("sid", "name", "batch_date").unionByName(before).withColumn("__last", last)
+        return names.where(F.col("batch_date").isNotNull() & (F.col("__last").isNull() | ~F.col("__last.name").eqNullSafe(F.col("name"))))
+
     def final_complaint_changes(self) -> DataFrame:
         """Only the final complaint rows the folders change or add."""
         return newest_for_touched(self.state.final_complaint, self.complaint_candidates, CD.key, CD.version)
@@ -437,13 +435,13 @@ def initial_state(sources: dict[str, DataFrame], refused: set[str] = frozenset()
     return WarehouseState(final_subscriber=sd, final_complaint=cd, **t)
 
 
-def _landed_sql(name: str) -> str:
+def landed_sql(name: str) -> str:
     from .feeds import sql_fits
 
     return f"(SELECT * FROM {name} WHERE {sql_fits(schemas.SOURCES[name])})"
 
 
-def _details_sql(subscribers: str, addresses: str, extra: str = "") -> str:
+def details_sql(subscribers: str, addresses: str, extra: str = "") -> str:
     """Subscriber details over the given subscriber and address relations."""
     return f"""
 SELECT s.sid AS subscriberid, s.name AS subscribername, s.mob AS contactnumber,
@@ -453,10 +451,10 @@ SELECT s.sid AS subscriberid, s.name AS subscribername, s.mob AS contactnumber,
        po.plan_desc AS postpaid_desc, po.amount AS pos_amount{extra}
 FROM {subscribers} s
 LEFT JOIN {addresses} a ON s.add_id = a.add_id
-LEFT JOIN {_landed_sql("city")} ct ON a.ct_id = ct.ct_id
-LEFT JOIN {_landed_sql("country")} cn ON ct.cn_id = cn.cn_id
-LEFT JOIN {_landed_sql("plan_prepaid")} pr ON s.prepaid_plan_id = pr.plan_id
-LEFT JOIN {_landed_sql("plan_postpaid")} po ON s.postpaid_plan_id = po.plan_id
+LEFT JOIN {landed_sql("city")} ct ON a.ct_id = ct.ct_id
+LEFT JOIN {landed_sql("country")} cn ON ct.cn_id = cn.cn_id
+LEFT JOIN {landed_sql("plan_prepaid")} pr ON s.prepaid_plan_id = pr.plan_id
+LEFT JOIN {landed_sql("plan_postpaid")} po ON s.postpaid_plan_id = po.plan_id
 """
 
 
@@ -466,7 +464,7 @@ _SD_COLS = ", ".join(SD.names)
 # Reference SQL (DuckDB): the final subscriber details of the initial build.
 INITIAL_FINAL_SUBSCRIBER_SQL = f"""
 SELECT * REPLACE (coalesce(update_date, {_EPOCH_SQL}) AS update_date)
-FROM ({_details_sql(_landed_sql("subscriber"), _landed_sql("address"))})
+FROM ({details_sql(landed_sql("subscriber"), landed_sql("address"))})
 """
 
 
@@ -481,7 +479,7 @@ def _daily_run_sql() -> str:
             CASE WHEN af.add_id IS NOT NULL THEN af.ct_id ELSE la.ct_id END AS __ct
         FROM {sub_v} s
         ASOF LEFT JOIN {addr_f} af ON s.add_id = af.add_id AND s.batch_date >= af.batch_date
-        LEFT JOIN {_landed_sql("address")} la ON s.add_id = la.add_id)"""
+        LEFT JOIN {landed_sql("address")} la ON s.add_id = la.add_id)"""
     cand = f"""
 SELECT s.sid AS subscriberid, s.name AS subscribername, s.mob AS contactnumber,
        s.email AS emailid, s.__street AS address, ct.ct_name AS city, cn.cn_name AS country,
@@ -489,10 +487,10 @@ SELECT s.sid AS subscriberid, s.name AS subscribername, s.mob AS contactnumber,
        pr.plan_desc AS prepaid_desc, pr.amount AS pre_amount,
        po.plan_desc AS postpaid_desc, po.amount AS pos_amount, s.batch_date
 FROM {enriched_sub} s
-LEFT JOIN {_landed_sql("city")} ct ON s.__ct = ct.ct_id
-LEFT JOIN {_landed_sql("country")} cn ON ct.cn_id = cn.cn_id
-LEFT JOIN {_landed_sql("plan_prepaid")} pr ON s.prepaid_plan_id = pr.plan_id
-LEFT JOIN {_landed_sql("plan_postpaid")} po ON s.postpaid_plan_id = po.plan_id
+LEFT JOIN {landed_sql("city")} ct ON s.__ct = ct.ct_id
+LEFT JOIN {landed_sql("country")} cn ON ct.cn_id = cn.cn_id
+LEFT JOIN {landed_sql("plan_prepaid")} pr ON s.prepaid_plan_id = pr.plan_id
+LEFT JOIN {landed_sql("plan_postpaid")} po ON s.postpaid_plan_id = po.plan_id
 """
     others = [c for c in SD.names if c not in (SD.key, SD.version)]
     order = ", ".join(f"{c} DESC NULLS LAST" for c in others)

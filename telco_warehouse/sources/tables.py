@@ -33,6 +33,10 @@ CSV_OPTIONS = {
 }
 
 
+#: Groups of keys with the same beginning that are enough to find ranges.
+MAX_KEY_GROUPS = 10_000
+
+
 def cast_to_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the spec's columns in order, each cast to its declared type."""
     return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
@@ -88,13 +92,11 @@ def read_feed_folders(spark: SparkSession, root: str, spec: TableSpec) -> DataFr
 def read_csv_folder(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
     """Read a folder of CSV files with a header.
 
-    With a spec the declared schema is applied; without one, types are
-    inferred, which costs an extra pass over the files.
+    With a spec the declared schema is applied; without one, every column is
+    text exactly as delivered (``plans.profiles`` tells what types it suggests).
     """
     reader = spark.read.options(**CSV_OPTIONS)
-    if spec is None:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(spec.schema).csv(path)
+    return reader.csv(path) if spec is None else reader.schema(spec.schema).csv(path)
 
 
 def read_jdbc_table(
@@ -150,6 +152,33 @@ def key_bounds(
     return row[0], row[1]
 
 
+def text_key_ranges(
+    spark: SparkSession, url: str, table: str, key: str, length: int, properties: dict[str, str], parts: int, quote: str = '"'
+) -> list[str]:
+    """Predicates that split a table into about ``parts`` equal ranges of a text key.
+
+    The database counts its keys by their first characters, one more each time
+    until no group is larger than a range should be; bounds between the groups
+    then give the ranges.  Each row, also one without a key, meets exactly one
+    predicate, whatever order the database gives its texts."""
+    text = f"CAST({quote}{key}{quote} AS VARCHAR({length}))"
+    for size in range(1, length + 1):
+        counts = f"(SELECT p, COUNT(*) AS n FROM (SELECT SUBSTR({text}, 1, {size}) AS p FROM {table}) t GROUP BY p) counts"
+        groups = sorted((r[0], r[1]) for r in spark.read.jdbc(url, counts, properties=properties).collect() if r[0] is not None)
+        total = sum(n for _, n in groups)
+        if not groups or max(n for _, n in groups) * parts <= total or len(groups) >= MAX_KEY_GROUPS:
+            break
+    bounds, done = [], 0
+    for prefix, n in groups:
+        if done * parts >= total * (len(bounds) + 1):
+            bounds.append("'" + prefix.replace("'", "''") + "'")
+        done += n
+    if not bounds:
+        return []
+    middle = [f"{text} >= {low} AND {text} < {high}" for low, high in zip(bounds, bounds[1:], strict=False)]
+    return [f"({text} < {bounds[0]} OR {quote}{key}{quote} IS NULL)", *middle, f"{text} >= {bounds[-1]}"]
+
+
 def read_database_tables(
     spark: SparkSession,
     url: str,
@@ -163,9 +192,9 @@ def read_database_tables(
 
     Tables with an integer key are read as ``num_partitions`` parallel range
     reads between the key's bounds.  A text-keyed table that grows (address)
-    is split with ``predicates[name]``, one read per predicate (for example
-    ranges of the key, which the predicates together must cover exactly
-    once); without predicates it is one read, as are the fixed-size lookups.
+    is read in ranges of its key with about as many rows each, or by
+    ``predicates[name]``, which must cover every row exactly once.  The
+    fixed-size lookups are one read.
     """
     specs = specs or list(schemas.SOURCES.values())
     names = table_names or {}
@@ -185,5 +214,8 @@ def read_database_tables(
                     lower_bound=int(lo), upper_bound=int(hi) + 1, num_partitions=num_partitions,
                 )
                 continue
-        out[spec.name] = read_jdbc_table(spark, url, table, properties, spec)
+        ranges = []
+        if spec not in schemas.LOOKUPS and num_partitions > 1 and first.max_length:
+            ranges = text_key_ranges(spark, url, table, spec.key, first.max_length, properties, num_partitions)
+        out[spec.name] = read_jdbc_table(spark, url, table, properties, spec, predicates=ranges)
     return out
