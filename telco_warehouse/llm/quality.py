@@ -19,10 +19,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import ASCII_SPACE
+from .tables import ASCII_SPACE, unused_name
 
 #: Measured columns that ``measure`` adds.
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_shouts", "n_stops")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_shouts", "n_stops", "n_bytes")
 
 #: Share of a quantity per word that makes a rule vote: (quantities, good up to, bad from).
 #: Between the two the rule abstains.
@@ -31,9 +31,13 @@ CEILINGS = {
     "repeats": (("n_repeat_words", "n_dup_lines"), 0.15, 0.3),
     "loudness": (("n_capitals", "n_shouts"), 0.5, 1.5),
 }
+#: Full stops of Latin, Chinese, Hindi, Urdu, Ethiopic and Armenian text, and marks that end sentences instead.
+FULL_STOPS = ".。।॥۔።։?؟？…"
 #: Full stops per word: prose has some in every few lines, junk has hardly any.
 STOPS = (0.02, 0.3)
 FEW_STOPS = 0.01
+#: Texts with more bytes per character may be in a script without full stops, so a lack of them is no vote.
+LATIN_BYTES = 1.5
 #: The rules vote bad on strong signs only: at least this share of their votes on good documents is right.
 SURE = 0.995
 
@@ -48,17 +52,18 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     body = F.coalesce(F.col(text), F.lit(""))
     bare = F.btrim(body, F.lit(ASCII_SPACE))
+    split, ordered, repeated = (unused_name(docs, n) for n in ("_words", "_windows", "_twice"))
     base = docs.select(
         *(F.col(c) for c in docs.columns if c not in COUNTS),
-        F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\x20\x09-\x0D]+")).alias("_words"),
+        F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\x20\x09-\x0D]+")).alias(split),
     )
-    words = F.col("_words")
+    words = F.col(split)
     n = F.size(words)
     # Window hashes are sorted with their positions, so equal windows become neighbours.
     starts = F.when(n < 3, F.array().cast("array<int>")).otherwise(F.sequence(F.lit(0), F.greatest(n - 3, F.lit(0))))
     hashed = F.transform(starts, lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("hash"), i.alias("at")))
-    base = base.withColumn("_windows", F.sort_array(hashed))
-    windows = F.col("_windows")
+    base = base.withColumn(ordered, F.sort_array(hashed))
+    windows = F.col(ordered)
 
     def same(a: Column, b: Column) -> Column:
         return a["hash"] == b["hash"]
@@ -67,16 +72,16 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         windows,
         lambda x, i: ((i > 0) & same(x, F.get(windows, i - 1))) | ((i < F.size(windows) - 1) & same(x, F.get(windows, i + 1))),
     )
-    base = base.withColumn("_twice", F.transform(twice, lambda x: x["at"]))
-    covered = F.array_union(F.array_union("_twice", F.transform("_twice", lambda p: p + 1)), F.transform("_twice", lambda p: p + 2))
+    base = base.withColumn(repeated, F.transform(twice, lambda x: x["at"]))
+    covered = F.array_union(F.array_union(repeated, F.transform(repeated, lambda p: p + 1)), F.transform(repeated, lambda p: p + 2))
     full_lines = F.filter(F.split(body, "\n", -1), lambda line: F.btrim(line, F.lit(ASCII_SPACE)) != "")
 
     def left(pattern: str) -> Column:
         """How many characters stay if all that match are taken out."""
         return F.char_length(F.regexp_replace(body, pattern, "")).cast("long")
 
-    def number_of(char: str) -> Column:
-        return (F.char_length(body) - F.char_length(F.replace(body, F.lit(char), F.lit("")))).cast("long")
+    def number_of(chars: str) -> Column:
+        return (F.char_length(body) - F.char_length(F.translate(body, chars, ""))).cast("long")
 
     counts = F.struct(
         n.cast("long").alias("n_words"),
@@ -86,7 +91,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size(covered).cast("long").alias("n_repeat_words"),
         left(r"[^\p{Lu}]+").alias("n_capitals"),
         number_of("!").alias("n_shouts"),
-        number_of(".").alias("n_stops"),
+        number_of(FULL_STOPS).alias("n_stops"),
+        F.octet_length(body).cast("long").alias("n_bytes"),
     )
     # A generator, so that a filter on the counts works on these values: pushed
     # below, it would measure the text again for every mention of a count.
@@ -101,7 +107,8 @@ def votes() -> dict[str, Column]:
         share = sum((F.col(p) for p in parts[1:]), F.col(parts[0])) / per_word
         out[rule] = F.when(share >= bad, 0).when(share <= good, 1)
     stops = F.col("n_stops") / per_word
-    out["stops"] = F.when(F.col("n_words") < 20, None).when(stops < FEW_STOPS, 0).when(stops.between(*STOPS), 1)
+    latin = F.col("n_bytes") <= LATIN_BYTES * (F.col("word_chars") + F.col("n_words"))
+    out["stops"] = F.when(F.col("n_words") < 20, None).when((stops < FEW_STOPS) & latin, 0).when(stops.between(*STOPS), 1)
     return out
 
 
