@@ -269,7 +269,7 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", output: st
     host share one wrapper.  A column named ``output`` is replaced.
     """
     pages = pages.drop(output)
-    host = unused_name(pages, "_host")
+    host, tree_of, facts_of = (unused_name(pages, n) for n in ("_host", "_model", "_facts"))
     pages = pages.withColumn(host, host_of(F.col(url)))
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -317,17 +317,18 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", output: st
     slots = matched.mapInArrow(aligned, kind).where("at is not null").groupBy("host", "model", "at").agg(*total)
     facts = F.struct("at", "pages", (F.col("low") == F.col("high")).alias("same"), F.bit_count("texts").alias("texts"), "chars")
     # One row per host, with a fact for each slot of its model.
-    wrappers = stored(slots.groupBy("host", "model").agg(F.sort_array(F.collect_list(facts)).alias("facts")), "page-wrappers").withColumnRenamed("host", host)
+    wrappers = stored(slots.groupBy("host", "model").agg(F.sort_array(F.collect_list(facts)).alias("facts")), "page-wrappers")
+    wrappers = wrappers.withColumnsRenamed({"host": host, "model": tree_of, "facts": facts_of})
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}
         for batch in batches:
             texts = []
-            for name, model, source in zip(batch.column(host).to_pylist(), batch.column("model"), batch.column(html), strict=True):
+            for name, model, source in zip(batch.column(host).to_pylist(), batch.column(tree_of), batch.column(html), strict=True):
                 if name not in known:
                     if len(known) > 1000:
                         known.clear()
-                    tree, facts = slots_of(model.as_py()), batch.column("facts")[len(texts)].as_py()
+                    tree, facts = slots_of(model.as_py()), batch.column(facts_of)[len(texts)].as_py()
                     weights, shared = [0] * len(tree), shared_slots(tree, facts)
                     for f in facts:
                         weights[f["at"]] = 0 if f["at"] in shared else f["chars"]

@@ -193,15 +193,15 @@ def drop_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> Data
     the four names are replaced.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    row = unused_name(docs, "_row")
+    row, holes = unused_name(docs, "_row"), unused_name(docs, "_cuts")
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
     cuts = repeated_stretches(rows.select(F.col(row).alias("row"), F.coalesce(text, F.lit("")).alias("text")), "text", "row", length)
-    cuts = cuts.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("start", "end")).alias("_cuts"))
+    cuts = cuts.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("start", "end")).alias(holes))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, removed, spans = [], [], [], []
-            for body, found in zip(batch.column(text).cast(pa.binary()), batch.column("_cuts"), strict=True):
+            for body, found in zip(batch.column(text).cast(pa.binary()), batch.column(holes), strict=True):
                 body, at, parts, gone, runs = body.as_py() or b"", 0, [], 0, 0
                 end = -1
                 for start, stop in sorted((c["start"], c["end"]) for c in found.as_py() or ()):
