@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.storage import stored
@@ -100,17 +100,16 @@ def repeated_stretches(rows: DataFrame, text: str, row: str, length: int) -> Dat
 
     names = ["name", "stretch", "row", "place", "first", "last"]
     sampled = rows.select(row, text).mapInArrow(sample, "name long, stretch long, row long, place int, first int, last int")
-    named, sorted_ = Window.partitionBy("name"), Window.partitionBy("name").orderBy("stretch")
-    before, after = F.lag("stretch").over(sorted_), F.lead("stretch").over(sorted_)
-    shared = (
-        sampled.withColumns({"before": before, "after": after})
-        .where("before is not null or after is not null")
-        .withColumns({"whole": F.coalesce(F.col("before") == F.col("stretch"), F.lit(False)) | F.coalesce(F.col("after") == F.col("stretch"), F.lit(False))})
-        # The first of each different stretch stands for it in the comparison of ends.
-        .withColumn("stands", F.col("before").isNull() | (F.col("before") != F.col("stretch")))
-        .withColumn("crowd", F.sum(F.col("stands").cast("int")).over(named))
-        .where("whole or crowd > 1")
-        .select("name", "row", "place", "first", "last", "whole", (F.col("stands") & (F.col("crowd") > 1)).alias("compare"), "crowd")
+    sampled = stored(sampled, "samples")
+    # Counted by name and stretch, then joined: a name may be that of any share of
+    # the samples, and the join can split it.  The least sample of each different
+    # stretch stands for it in the comparison of ends.
+    stretches = stored(sampled.groupBy("name", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place")).alias("least")), "stretches")
+    crowds = stored(stretches.groupBy("name").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1"), "crowds")
+    known = stored(stretches.join(crowds, "name", "left").where("n > 1 or crowd is not null"), "shared-stretches")
+    shared = sampled.join(known, ["name", "stretch"]).select(
+        "name", "row", "place", "first", "last", (F.col("n") > 1).alias("whole"),
+        (F.col("crowd").isNotNull() & (F.struct("row", "place") == F.col("least"))).alias("compare"), "crowd",
     )
     shared = stored(shared, "shared-samples")
     wholes = shared.where("whole").select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
