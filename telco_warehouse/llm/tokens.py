@@ -32,7 +32,7 @@ MAX_BITS = 18
 #: Ids between two bit offsets of a block.
 STRIDE = 512
 #: Ids after which a block is closed, at the end of a document.
-BLOCK_IDS = 500_000
+BLOCK_IDS = 1_000_000
 #: ASCII marks that a tokenizer of words cuts off the end of a word as one piece.
 MARKS = b".,!?%#*$&|;:()\""
 
@@ -66,11 +66,11 @@ class Encoder:
     once and remembered.  Others encode whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int | None, max_words: int = 350_000):
+    def __init__(self, definition: str, end_id: int | None, max_words: int = 500_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.cut = self.tokenizer.model.tokenize
         self.end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-        self.words, self.pieces = _Memory(self._word, max_words), _Memory(self._piece, max_words)
+        self.words = _Memory(self._word, max_words)
         parts = json.loads(definition)
         steps = [s["type"] for s in (parts["normalizer"] or {}).get("normalizers", [])]
         cuts = [s["type"] for s in (parts["pre_tokenizer"] or {}).get("pretokenizers", [])]
@@ -84,25 +84,27 @@ class Encoder:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _piece(self, piece: str) -> bytes:
-        """The ids of one run of letters or of marks."""
-        text = piece if piece.isascii() else piece.translate(self.bytes_as_text)
-        return b"".join([self.id_bytes[t.id] for t in self.cut(text)])
-
     def _word(self, word: bytes) -> bytes:
         letters = word.rstrip(MARKS)
-        run = letters.decode().lower()
-        # Latin letters only: beyond them, lower case and composed forms may depend on neighbours.
-        if not letters.isalpha() and not (run.isalpha() and max(run) < "ɐ"):
-            return self._whole([word.decode()])[0]
-        return self.pieces[run] if len(letters) == len(word) else self.pieces[run] + self.pieces[word[len(letters) :].decode()]
+        if letters.isalpha():  # ASCII letters
+            text = letters.decode().lower()
+        elif letters:
+            text = letters.decode().lower()
+            # Latin letters only: beyond them, lower case and composed forms may depend on neighbours.
+            if not text.isalpha() or max(text) >= "ɐ":
+                return self._whole([word.decode()])[0]
+            text = text.translate(self.bytes_as_text)
+        else:
+            text = word.decode()
+        if 0 < len(letters) < len(word):  # a run of letters and one of marks
+            return self.words[letters] + self.words[word[len(letters) :]]
+        return b"".join([self.id_bytes[t.id] for t in self.cut(text)])
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """Per UTF-8 text its ids and the end id, each in four bytes, lowest first."""
         if not self.by_word:
             return [ids + self.end for ids in self._whole([t.decode() for t in texts])]
         self.words.tidy()
-        self.pieces.tidy()
         known = self.words.__getitem__
         # Case is lost anyway, but a special token must be spelled as it is.
         return [b"".join(map(known, (t if b"<|" in t else t.lower()).split())) + self.end for t in texts]
@@ -237,11 +239,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, doc_id: str =
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                part = np.bincount(np.frombuffer(ids.as_buffer(), f"<u{width}"))
-                if len(part) > len(total):
-                    total = np.pad(total, (0, len(part) - len(total)))
-                total[: len(part)] += part
+            part = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), f"<u{width}"))
+            if len(part) > len(total):
+                total = np.pad(total, (0, len(part) - len(total)))
+            total[: len(part)] += part
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
