@@ -81,7 +81,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.char_length(F.regexp_replace(body, pattern, "")).cast("long")
 
     def number_of(chars: str) -> Column:
-        return (F.char_length(body) - F.char_length(F.translate(body, chars, ""))).cast("long")
+        """How many of ``chars`` the text has, by the bytes that go with each."""
+        gone = [(F.octet_length(body) - F.octet_length(F.replace(body, F.lit(c), F.lit("")))) / len(c.encode()) for c in chars]
+        return sum(gone[1:], gone[0]).cast("long")
 
     counts = F.struct(
         n.cast("long").alias("n_words"),
