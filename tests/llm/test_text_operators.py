@@ -99,13 +99,13 @@ def test_crowded_cells_are_split_without_losing_links(spark):
     assert len({find(x) for x in {*near, *far}}) == len(set(far)) + 1
 
 
-@pytest.mark.parametrize("window", [5, 13])
-def test_benchmark_words_match_brute_force(spark, corpus, window):
+@pytest.mark.parametrize(("window", "block"), [(5, 200_000), (13, 200_000), (5, 8)])
+def test_benchmark_words_match_brute_force(spark, corpus, window, block):
     texts = texts_of(corpus)
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.translate(LOWER))
-    items = [("b", " ".join(words(texts[2])[10:40])), ("a", "word"), ("c", None), ("d", "..."), ("b", "ha ha ha ha ha ha")]
+    items = [("b", " ".join(words(texts[2])[10:40])), ("a", "word"), ("c", None), ("d", "..."), ("b", "ha ha ha ha ha ha"), ("e", " ".join(words(texts[2])[20:50]))]
     table = spark.createDataFrame(items, "item_id string, text string")
-    got = {r["doc_id"]: r for r in benchmark.benchmark_matches(corpus, table, "doc_id", window=window).collect()}
+    got = {r["doc_id"]: r for r in benchmark.benchmark_matches(corpus, table, "doc_id", window=window, block=block).collect()}
     phrases = [(i, tuple(w[n : n + window])) for i, t in items if t and (w := words(t)) for n in range(max(1, len(w) - window + 1))]
     for doc, text in texts.items():
         own, hit, found = words(text), set(), set()
@@ -144,4 +144,5 @@ def test_empty_tables_stay_empty(nothing, spark):
     assert quality.keep_good(nothing).count() == 0
     assert simhash.keep_one_of_each(nothing).count() == 0
     assert benchmark.drop_contaminated(nothing, item).count() == 0
+    assert benchmark.benchmark_matches(lines.drop_common_lines(nothing), item, "doc_id").count() == 0
     assert repeats.drop_repeats(nothing).count() == 0
