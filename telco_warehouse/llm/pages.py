@@ -5,8 +5,9 @@ a tree of slots (elements of the same kind under one parent are one slot), and
 the trees of a host are aligned with its most common one by simple tree
 matching.  A slot with the same text on pages that differ elsewhere belongs to
 the template, while copies of a page say nothing about it; the slots that vary
-hold content.  The article is what an ``article`` or ``main`` element holds or,
-without one, all that varies outside menus, adverts and the like.
+hold content.  The article is what ``article`` elements or a ``main`` element
+hold, with its headline, or, without one, all that varies outside menus,
+adverts and the like.
 
 Pages meet only in one row per host and layout, so a host may have any number
 of pages; each page is then read again with its host's wrapper beside it.
@@ -43,8 +44,11 @@ NO_ARTICLE = set("aside button dialog footer form head header menu nav select ti
 NO_ARTICLE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login masthead "
     "menu nav navbar navigation newsletter notice notices notification pagination pager popup promo related search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget widgets".split()
+    "signup social sponsor sponsored subscribe teaser teasers toolbar widget widgets".split()
 )
+#: Names of an article's own sections that hold one of these words.
+ARTICLE_NAMES = re.compile(r"\brelated[-_ ]?(?:works?|research|literature|studies)\b")
+HEADLINES = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose text is prose even if all pages of a host share it.
 PROSE = set("article blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li main p pre td".split())
 #: A slot's text counts as part of the template if at least this many pages share it ...
@@ -95,9 +99,10 @@ class Page:
                         break
                     if open_tags[d][0] not in INLINE and closes != "p" or open_tags[d][0] in ("td", "article", "div", "section"):
                         break
-            names = re.split(r"[^a-z0-9]+", " ".join(a or b or c for a, b, c in NAMED.findall(m[4])).lower()) if "=" in m[4] else []
+            told = " ".join(a or b or c for a, b, c in NAMED.findall(m[4])).lower() if "=" in m[4] else ""
+            names = re.split(r"[^a-z0-9]+", ARTICLE_NAMES.sub("", told)) if told else []
             dull = tag in NO_ARTICLE or not NO_ARTICLE_WORDS.isdisjoint(names)
-            slot = open_tags[-1][1]
+            slot = self.headline_parent(open_tags) if tag in HEADLINES else open_tags[-1][1]
             if tag not in INLINE or dull:
                 # Telling names first, so that they are never left out.
                 told = sorted({n for n in names if n.isalpha()}, key=lambda n: (n not in NO_ARTICLE_WORDS, n))
@@ -112,6 +117,17 @@ class Page:
         if at < len(source):
             self.pieces.append((open_tags[-1][1], source[at:]))
 
+    def headline_parent(self, open_tags: list[tuple[str, int]]) -> int:
+        """The slot for a headline: that around the header, if it stands in the
+        header of an article."""
+        for d in range(len(open_tags) - 1, 0, -1):
+            tag, slot = open_tags[d]
+            if tag == "header":
+                return open_tags[d - 1][1] if any(t == "article" for t, _ in open_tags[:d]) else open_tags[-1][1]
+            if tag in NO_ARTICLE or has_dull_name(self.slots[slot][1]):
+                break
+        return open_tags[-1][1]
+
     def sizes(self) -> list[int]:
         """The length of each slot's text."""
         out = [0] * len(self.slots)
@@ -196,19 +212,27 @@ def dull_slots(slots: list[tuple[int, str]], weights: list[int]) -> list[bool]:
     return dull
 
 
-def article_slot(slots: list[tuple[int, str]], weights: list[int], dull: list[bool]) -> tuple[int, set[int]]:
-    """The slot of the article, and slots in it whose own text is not part of it.
+def article_slots(slots: list[tuple[int, str]], weights: list[int], dull: list[bool]) -> tuple[list[int], set[int]]:
+    """The slots of the article, the heaviest first, and slots in them whose
+    own text is not part of it.
 
-    An ``article`` or ``main`` element counts whole.  Without one it is the
-    page, less the elements without weight beside those with most of it.
+    All ``article`` elements with weight count whole, and so does a main
+    headline beside them in ``main``; else the heaviest ``main`` element.
+    Without any it is the page, less the elements without weight beside those
+    with most of it.
     """
     total = [0 if d else w for w, d in zip(weights, dull, strict=True)]
     for i in range(len(slots) - 1, 0, -1):
         total[slots[i][0]] += total[i]
+    tags, in_main = [label.partition(".")[0] for _, label in slots], [False] * len(slots)
+    for i, (parent, _) in enumerate(slots[1:], 1):
+        in_main[i] = in_main[parent] or tags[i] == "main"
     for tag in ("article", "main"):
-        named = [i for i, (_, label) in enumerate(slots) if label.partition(".")[0] == tag and not dull[i]]
+        named = sorted((i for i, t in enumerate(tags) if t == tag and not dull[i]), key=lambda i: (-total[i], i))
         if named:
-            return max(named, key=lambda i: (total[i], -i)), set()
+            more = [i for i in named[1:] if total[i]] if tag == "article" else []
+            heads = [i for i, t in enumerate(tags) if t == "h1" and in_main[i] and total[i] and not dull[i]]
+            return [named[0], *more, *heads], set()
     prose = [label.partition(".")[0] in PROSE for _, label in slots]
     beside, at = set(), 0
     while heavy := [i for i, (parent, _) in enumerate(slots) if parent == at and total[i] >= 0.7 * total[0] > 0 and not prose[i]]:
@@ -219,7 +243,7 @@ def article_slot(slots: list[tuple[int, str]], weights: list[int], dull: list[bo
     for i, (parent, _) in enumerate(slots):
         if parent in beside:
             beside.add(i)
-    return 0, beside
+    return [0], beside
 
 
 def shared_slots(slots: list[tuple[int, str]], facts: list[dict]) -> set[int]:
@@ -241,7 +265,7 @@ def has_dull_name(label: str) -> bool:
     return not NO_ARTICLE_WORDS.isdisjoint(label.split(".")[1:])
 
 
-def article_text(page: Page, model: list[tuple[int, str]], dull: list[bool], article: int, shared: set[int], template: set[int]) -> str:
+def article_text(page: Page, model: list[tuple[int, str]], dull: list[bool], article: list[int], shared: set[int], template: set[int]) -> str:
     """The page's text in the slots that match the host's article, without the
     template's own words and dull elements inside it.  Elements that the model
     lacks stay."""
@@ -249,14 +273,14 @@ def article_text(page: Page, model: list[tuple[int, str]], dull: list[bool], art
     inside = [False] * len(page.slots)
     sizes = page.sizes()
     own_dull = dull_slots(page.slots, sizes)
-    if article not in pairs.values():  # a page of another kind
-        own, beside = article_slot(page.slots, [0 if pairs.get(i) in shared else n for i, n in enumerate(sizes)], own_dull)
-    else:
-        beside = set()
-        own = next(i for i, j in pairs.items() if j == article)
+    own, beside = article_slots(page.slots, [0 if pairs.get(i) in shared else n for i, n in enumerate(sizes)], own_dull)
+    if article[0] in pairs.values():  # else a page of another kind
+        # An article that the model lacks stays too.
+        extra = [i for i in own if i and i not in pairs and page.slots[i][1].partition(".")[0] in ("article", "h1")]
+        own, beside = [*(i for i, j in pairs.items() if j in article), *extra], set()
         own_dull = [dull[pairs[i]] if i in pairs else d for i, d in enumerate(own_dull)]
     for i, (parent, _) in enumerate(page.slots):
-        inside[i] = i == own or (parent >= 0 and inside[parent] and not own_dull[i])
+        inside[i] = i in own or (parent >= 0 and inside[parent] and not own_dull[i])
     kept = [text for slot, text in page.pieces if inside[slot] and (text == " " or not (slot in beside or pairs.get(slot) in template))]
     return " ".join(markup.unescape("".join(kept)).split())
 
@@ -335,7 +359,7 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", output: st
                     sure = {f["at"] for f in facts if f["pages"] >= TEMPLATE_PAGES and f["texts"] >= TEMPLATE_TEXTS}
                     fixed = {i for i in shared & sure if tree[i][1].partition(".")[0] not in PROSE}
                     dull = dull_slots(tree, weights)
-                    article, beside = article_slot(tree, weights, dull)
+                    article, beside = article_slots(tree, weights, dull)
                     known[name] = tree, dull, article, shared, fixed | beside
                 texts.append(article_text(Page(source.as_py() or ""), *known[name]))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.string())], names=[*others, output])

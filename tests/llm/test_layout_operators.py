@@ -131,6 +131,23 @@ def test_names_of_outer_elements_do_not_exclude_the_article(spark):
         assert got[host] == [f"Title {i} Story {i} of some length" for i in range(12)]
 
 
+def test_all_parts_of_an_article_stay(spark):
+    # Made-up pages.
+    body = "<body><nav>Home</nav>{}<footer>About us</footer></body>"
+    story = "<p>Story {i} with many different words</p>"
+    kinds = {
+        "section.org": f"<article>{story}<section class='related-work'><p>Others tried {{i}}</p></section><div class='related-posts'>More {{i}}</div></article>",
+        "two.org": f"<article class='lead'><p>Lead {{i}}</p></article><article class='body'>{story}</article>",
+        "main.org": f"<main><h1>Title {{i}}</h1><div>Follow us</div><article>{story}</article></main>",
+        "header.org": f"<header><h2>Site</h2></header><article><header><h1>Title {{i}}</h1>By someone</header>{story}</article>",
+    }
+    got = texts_of_pages(spark, {host: [body.replace("{}", page).replace("{i}", str(i)) for i in range(12)] for host, page in kinds.items()})
+    story = "Story 7 with many different words"
+    assert {host: texts[7] for host, texts in got.items()} == {
+        "section.org": f"{story} Others tried 7", "two.org": f"Lead 7 {story}", "main.org": f"Title 7 {story}", "header.org": f"Title 7 {story}",
+    }
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     # Made-up pages.
     copy = "<body><nav>Home</nav><div class='text'>The same long story on every copy of this page</div>{}</body>"
