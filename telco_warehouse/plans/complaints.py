@@ -226,28 +226,35 @@ def repeat_complainers(complaint: DataFrame, span_days: int = 30, at_least: int
     ``span_days``-day span, and their largest such burst.
 
     Complaints are first counted per (sid, creation time) - a partial
-    aggregation, so repeated times collapse on the map side.  Time is then
-    cut into buckets ``span_days`` long: the window [t, t + span] of an
-    anchor in bucket b reaches at most into bucket b + 1, so each (sid, b)
-    group holds its own distinct times as anchors plus bucket b + 1's as
-    extra members.  A group therefore holds at most two buckets' worth of
-    distinct timestamps of one subscriber, however many complaints it files.
+    aggregation, so repeated times collapse on the map side.  The complaints
+    in [t, t + span] are those up to t + span less those before t.  Both are
+    running totals per subscriber, made of a total per day and the running
+    total within a day, so even a subscriber who files a large part of all
+    complaints is spread over as many tasks as they have days.
     """
-    span_us = span_days * 86_400_000_000
+    day_us, span_us = 86_400_000_000, span_days * 86_400_000_000
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     base = (
         complaint.where(F.col("sid").isNotNull() & F.col("sys_cre_date").isNotNull())
-        .groupBy("sid", F.timestamp_diff("MICROSECOND", epoch, F.col("sys_cre_date")).alias("t"))
+        .groupBy("sid", F.timestamp_diff("MICROSECOND", epoch, F.col("sys_cre_date")).alias("start"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    bucketed = base.withColumn("bucket", F.floor(F.col("t") / F.lit(span_us)))
-    anchors = bucketed.withColumn("anchor", F.lit(True))
-    spill = bucketed.withColumn("bucket", F.col("bucket") - 1).withColumn("anchor", F.lit(False))
-    w = Window.partitionBy("sid", "bucket").orderBy("t").rangeBetween(0, span_us)
+    # Every time appears twice: where its span starts, with its complaints, and where it ends.
+    ends = F.array(
+        F.struct(F.col("start").alias("t"), F.col("n").alias("filed"), F.lit(-1).alias("sign")),
+        F.struct((F.col("start") + span_us).alias("t"), F.lit(0).cast("long").alias("filed"), F.lit(1).alias("sign")),
+    )
+    marks = base.select("sid", "start", F.inline(ends)).withColumn("day", F.floor(F.col("t") / F.lit(day_us)))
+    earlier_days = Window.partitionBy("sid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = marks.groupBy("sid", "day").agg(F.sum("filed").alias("of_day"))
+    days = days.select("sid", "day", F.coalesce(F.sum("of_day").over(earlier_days), F.lit(0)).alias("before_day"))
+    in_day = Window.partitionBy("sid", "day").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
+    up_to = F.col("before_day") + F.col("in_day") - F.when(F.col("sign") < 0, F.col("filed")).otherwise(0)
     bursts = (
-        anchors.unionByName(spill)
-        .withColumn("burst", F.sum("n").over(w))
-        .where(F.col("anchor"))
+        marks.withColumn("in_day", F.sum("filed").over(in_day))
+        .join(days, ["sid", "day"])
+        .groupBy("sid", "start")
+        .agg(F.sum(F.col("sign") * up_to).alias("burst"))
         .groupBy("sid")
         .agg(F.max("burst").cast("bigint").alias("max_in_30_days"))
     )

@@ -6,11 +6,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from support import spark_rows
 
 from telco_warehouse import jobs, schemas
+from telco_warehouse.operators import storage
 from telco_warehouse.operators.versions import compact, keyed_upsert
 from telco_warehouse.plans import details, feeds, reports
 from telco_warehouse.sources import files
@@ -335,3 +337,13 @@ def test_only_one_of_two_writers_commits(spark):
     first.write("one", rows)
     with pytest.raises(RuntimeError, match="another run"):
         second.write("two", rows)
+
+
+def test_intermediate_tables_go_on_request(spark, monkeypatch):
+    monkeypatch.setattr(storage, "_written", [])
+    tables = [storage.stored(spark.range(n), "numbers") for n in (0, 5)]
+    assert [t.count() for t in tables] == [0, 5]
+    folders = {Path(unquote(urlparse(f).path)).parent for f in tables[1].inputFiles()}
+    assert all(f.exists() for f in folders)
+    assert (storage.remove_stored(spark), storage.remove_stored(spark)) == (2, 0)
+    assert not any(f.exists() for f in folders)
