@@ -29,3 +29,16 @@ def test_first_build_writes_details_once(spark, odd):
         staging = spec.name + jobs.STAGING_SUFFIX
         assert f"/{staging}/" in wh.path(spec.name) != wh.path(staging)
         assert wh.read(staging).isEmpty() and not wh.read(spec.name).isEmpty()
+
+
+def test_late_rows_leave_stored_tables_in_place(spark, sf0001):
+    wh = Warehouse.fresh(spark, "late_in_place")
+    jobs.initial_warehouse_build(wh, jobs.source_frames(spark, sf0001))
+    feeds = jobs.feed_frames(spark, sf0001)
+    names = ("subscriber", "address", "complaint", "staff", "subscriber_details", "complaint_details")
+    paths = {n: wh.path(n) for n in names}
+    on_time = feeds | {"address_delta": feeds["address_delta"].where("dayofweek(batch_date) != 2")}
+    for delivery in (on_time, feeds):
+        jobs.run_daily(wh, delivery)
+        assert {n: wh.path(n) for n in names} == paths
+        assert {wh.delta_count(n) for n in names} == {1}
