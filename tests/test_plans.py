@@ -3,10 +3,14 @@ per key is limited before the shuffle, and no Python runs per row."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
+from support import normalized, spark_rows
 
 from telco_warehouse import queries, schemas
 from telco_warehouse.operators.versions import latest_per_key
+from telco_warehouse.plans import details
 
 
 def plan_text(df) -> str:
@@ -61,3 +65,16 @@ def test_compaction_shuffles_once(spark, tmp_path):
     plan = plan_text(compact(final, staging, "complaintid", "com_upd_date"))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "LeftAnti" in plan and "WindowGroupLimit" in plan
+
+
+def test_complaints_pass_many_names_unsorted(spark, monkeypatch):
+    noon = dt.datetime(2023, 1, 1, 12)
+    complaint = spark.createDataFrame([(10, 1, noon), (11, 2, noon), (12, None, noon)], "cmp_id bigint, sid bigint, sys_upd_date timestamp_ntz")
+    for column in ("regarding", "descr", "status", "sys_cre_date"):
+        complaint = complaint.withColumn(column, F.lit("x"))
+    subscriber = spark.createDataFrame([(1, "Ada"), (3, "Bo")], "sid bigint, name string")
+    monkeypatch.setattr(details, "is_bounded", lambda df: False)
+    found = details.complaint_details(complaint, subscriber)
+    plan = plan_text(found)
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert spark_rows(found.select("complaintid", "subscribername")) == normalized([(10, "Ada")])
