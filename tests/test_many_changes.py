@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
+import pytest
 from support import normalized, spark_rows
 
 from telco_warehouse import warehouse
@@ -17,6 +19,21 @@ DAY = dt.date(2023, 1, 2)
 VERSIONED = "k bigint, v timestamp_ntz, x string"
 
 
+@contextmanager
+def no_broadcasts(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_without_a_key_stay_out_of_the_join(spark):
     big = spark.range(2000).selectExpr("if(id = 7, null, id) AS k", "id")
     keys = spark.createDataFrame([(3,), (3,), (1999,), (5000,), (None,)], "k int")
@@ -43,6 +60,27 @@ def test_only_candidates_that_win_are_changes(spark):
         assert spark_rows(merged) == normalized([*changes, (2, NOON, "newer"), (3, NOON, "untouched")])
 
 
+def test_candidates_are_shuffled_once(spark):
+    final = spark.createDataFrame([(1, NOON, "old")], VERSIONED)
+    candidates = spark.createDataFrame([(1, NOON, "tie", DAY)], VERSIONED + ", batch_date date")
+    with no_broadcasts(spark):
+        plan = physical_plan(winning_candidates(final, candidates, "k", "v"))
+    assert plan.count("Exchange hashpartitioning") == 2  # candidates, and the final table's versions
+
+
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_rows_near_some_keys_are_merged_like_all(spark, monkeypatch, limit):
+    monkeypatch.setattr(warehouse, "MAX_MERGED_ROWS", limit)
+    wh = Warehouse.fresh(spark, "near_keys")
+    wh.write("t", spark.createDataFrame([(i, "old") for i in range(5)], "k int, x string"))
+    for text in ("new", "newest"):
+        rows = spark.createDataFrame([(1, text), (2, text), (9, text)], "k int, x string")
+        wh.commit({}, changes={"t": wh.stage_change("t", rows, "k")})
+    keys = spark.createDataFrame([(1,), (3,), (9,), (9,), (20,)], "k int")
+    for small in (True, False):
+        assert spark_rows(wh.read_near("t", keys, "k", small)) == normalized([(1, "newest"), (3, "old"), (9, "newest")])
+
+
 def test_table_with_many_changed_rows(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_MERGED_ROWS", 1)
     wh = Warehouse.fresh(spark, "many_changes")
