@@ -9,7 +9,7 @@ import pytest
 from support import normalized, spark_rows
 
 from telco_warehouse import warehouse
-from telco_warehouse.operators.joins import split_by_keys
+from telco_warehouse.operators.joins import split_by_keys, split_unmatched, without_keys
 from telco_warehouse.operators.versions import keyed_upsert
 from telco_warehouse.plans.replay import merge_newest, winning_candidates
 from telco_warehouse.warehouse import Warehouse
@@ -42,6 +42,14 @@ def test_rows_without_a_key_stay_out_of_the_join(spark):
     assert near.count() < 10 and apart.count() + near.count() == 2000
 
 
+def test_whole_rows_with_a_match_stay_out_of_the_join(spark):
+    big = spark.range(2000).selectExpr("if(id = 7, null, id) AS k", "id")
+    keys = spark.range(1000).selectExpr("if(id = 8, null, id) AS k")
+    apart, doubtful = split_unmatched(big, keys, "k")
+    assert doubtful.count() < 10
+    assert sorted(r["id"] for r in without_keys(big, keys, "k").collect()) == [7, 8, *range(1000, 2000)]
+
+
 def test_upsert_of_many_keys(spark):
     current = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, x int")
     incoming = spark.createDataFrame([("b", 4), ("c", 5)], "k string, x int")
