@@ -10,7 +10,7 @@ from support import normalized, spark_rows
 
 from telco_warehouse import warehouse
 from telco_warehouse.operators.joins import split_by_keys, split_unmatched, without_keys
-from telco_warehouse.operators.versions import keyed_upsert
+from telco_warehouse.operators.versions import keyed_upsert, superseding_rows
 from telco_warehouse.plans.replay import merge_newest, winning_candidates
 from telco_warehouse.warehouse import Warehouse
 
@@ -76,6 +76,17 @@ def test_candidates_are_shuffled_once(spark):
     assert plan.count("Exchange hashpartitioning") == 2  # candidates, and the final table's versions
 
 
+def test_rebuilt_rows_are_compared_without_shuffling_final_ones(spark):
+    final = spark.createDataFrame([(1, NOON, "same"), (2, NOON, "old"), (3, NOON, "newer"), (4, NOON, None)], VERSIONED)
+    late = dt.datetime(2022, 1, 1)
+    rows = [(1, NOON, "same"), (2, NOON, "new"), (3, late, "late"), (4, NOON, ""), (5, late, None)]
+    with no_broadcasts(spark):
+        changed = superseding_rows(final, spark.createDataFrame(rows, VERSIONED), "k", "v")
+        plan = physical_plan(changed)
+    assert spark_rows(changed) == normalized([(2, NOON, "new"), (4, NOON, ""), (5, late, None)])
+    assert plan.count("Exchange hashpartitioning") == 2  # whole rebuilt rows, and marks of the final ones
+
+
 @pytest.mark.parametrize("limit", [1, 1000])
 def test_rows_near_some_keys_are_merged_like_all(spark, monkeypatch, limit):
     monkeypatch.setattr(warehouse, "MAX_MERGED_ROWS", limit)
