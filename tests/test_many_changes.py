@@ -8,10 +8,10 @@ from contextlib import contextmanager
 import pytest
 from support import normalized, spark_rows
 
-from telco_warehouse import warehouse
+from telco_warehouse import schemas, warehouse
 from telco_warehouse.operators.joins import split_by_keys, split_unmatched, without_keys
 from telco_warehouse.operators.versions import keyed_upsert, superseding_rows
-from telco_warehouse.plans.replay import merge_newest, winning_candidates
+from telco_warehouse.plans.replay import FolderReplay, merge_newest, winning_candidates
 from telco_warehouse.warehouse import Warehouse
 
 NOON = dt.datetime(2023, 1, 1, 12)
@@ -111,3 +111,17 @@ def test_table_with_many_changed_rows(spark, monkeypatch):
     assert not wh.needs_folding("t")  # four changed rows on a base of five
     wh.commit({}, changes={"t": wh.stage_change("t", rows, "k")})
     assert wh.needs_folding("t")
+
+
+def test_complaints_of_all_folders_are_ordered_once(spark):
+    first, second = DAY, DAY + dt.timedelta(days=3)
+    rows = [(1, 7, "a", None, "Open", None, NOON, NOON, first), (1, 7, "a", None, "Closed", None, NOON, None, second),
+            (2, 8, "b", None, "Open", None, NOON, NOON, first)]
+    feed = spark.createDataFrame(rows, schemas.COMPLAINT_FEED.schema)
+    run = FolderReplay(None, {"complaint_delta": feed})
+    kept = run.complaint_rows.persist()
+    changes = run.landing_changes("complaint")
+    assert "InMemoryTableScan" in physical_plan(changes)
+    assert spark_rows(changes) == normalized([r[:-1] for r in rows[1:]])
+    assert spark_rows(kept.select("cmp_id", "until", "alone")) == normalized([(1, second, False), (1, None, False), (2, None, True)])
+    kept.unpersist()
